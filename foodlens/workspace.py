@@ -47,3 +47,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder; survives lost executors."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, job: str, name: str = "result") -> DataFrame:
+    """Write ``df`` once to a fresh run folder and return it read back.
+
+    Later sinks and the caller then reuse the written files instead of recomputing the plan.
+    """
+    path = location(df.sparkSession, job, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
