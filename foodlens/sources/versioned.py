@@ -39,9 +39,14 @@ def current(spark: SparkSession, root: str) -> str | None:
     return vs[-1] if vs else None
 
 
+def new_stamp() -> str:
+    """Version names sort by creation time; the suffix keeps concurrent writers apart."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the newest version of the table at ``root``; returns its path."""
-    path = f"{root.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/v={new_stamp()}"
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
