@@ -8,7 +8,7 @@ from foodlens import workspace
 from foodlens.functions import codec
 from foodlens.operators import enrich as ops
 from foodlens.sources import listing_csv, topic, versioned
-from foodlens.sources.tables import Tables
+from foodlens.sources.tables import open_tables
 
 
 def enrich_listings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -17,7 +17,7 @@ def enrich_listings(spark: SparkSession, tables_dir: str, output: str | None = N
     Restaurants and rejects are written as new versions under ``output``; a re-run after a
     stop writes a complete new version, which replaces the old one for readers.
     """
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     restaurants, rejects = ops.enrich(t.search_rows, t.shop_pages)
     out = output or workspace.location(spark, "enrich_listings", "output")
     written = versioned.replace(restaurants, f"{out}/restaurants")
@@ -36,7 +36,7 @@ def publish_restaurant_messages(spark: SparkSession, tables_dir: str, topic_fold
 
 def export_listings_csv(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write one headed CSV per listing file and return the folder read back."""
-    rows = Tables(spark, tables_dir).search_rows
+    rows = open_tables(spark, tables_dir).search_rows
     out = output or workspace.location(spark, "export_listings_csv", "csv")
     path = listing_csv.export_per_file(rows, out)
     return listing_csv.read_exported(spark, path)

@@ -12,7 +12,7 @@ from foodlens import workspace
 from foodlens.functions.province import gazetteer_slugs
 from foodlens.operators import insights as ops
 from foodlens.sources.index import Store, append_index
-from foodlens.sources.tables import Tables
+from foodlens.sources.tables import open_tables
 
 # --- reference SQL -----------------------------------------------------------------------
 
@@ -114,7 +114,7 @@ FROM l GROUP BY city
 # --- jobs ---------------------------------------------------------------------------------
 
 def _index_and_slugs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return t.restaurant_index, gazetteer_slugs(t.provinces)
 
 
@@ -128,7 +128,7 @@ def city_insights(spark: SparkSession, tables_dir: str, insights: Store | None =
     index, slugs = _index_and_slugs(spark, tables_dir)
     result = ops.city_insights(index, slugs)
     run = workspace.location(spark, "city_insights", "result")
-    result.coalesce(1).write.mode("overwrite").parquet(run)
+    result.coalesce(1).write.parquet(run)
     written = spark.read.parquet(run)
     store = insights or Store(root=workspace.location(spark, "city_insights", "tables", run_id="shared"))
     append_index(written, store, insights_name)
@@ -161,7 +161,7 @@ def top_rated_per_city(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
 
 
 def listing_summary_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return ops.listing_summary_by_city(t.search_rows, gazetteer_slugs(t.provinces))
 
 
@@ -171,5 +171,5 @@ def approx_distinct_links_by_city(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def approx_review_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return ops.approx_review_count_quantiles(t.search_rows, gazetteer_slugs(t.provinces))

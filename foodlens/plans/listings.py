@@ -8,7 +8,7 @@ from foodlens import workspace
 from foodlens.functions.province import gazetteer_names, gazetteer_slugs
 from foodlens.functions.text import FOLD_FROM, FOLD_TO
 from foodlens.operators import listings as ops
-from foodlens.sources.tables import Tables
+from foodlens.sources.tables import open_tables
 
 # --- reference SQL -----------------------------------------------------------------------
 
@@ -97,46 +97,46 @@ SELECT pos, replace(trim({_FOLD.format(col='name')}), ' ', '-') AS slug_built FR
 # --- jobs ---------------------------------------------------------------------------------
 
 def fold_accent_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.fold_names(Tables(spark, tables_dir).search_rows)
+    return ops.fold_names(open_tables(spark, tables_dir).search_rows)
 
 
 def build_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.build_gazetteer(Tables(spark, tables_dir).provinces)
+    return ops.build_gazetteer(open_tables(spark, tables_dir).provinces)
 
 
 def detect_link_province_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return ops.detect_province_exact(t.search_rows, gazetteer_slugs(t.provinces))
 
 
 def find_restaurants_by_name(spark: SparkSession, tables_dir: str, q: str = "banh mi") -> DataFrame:
-    return ops.find_by_name(Tables(spark, tables_dir).search_rows, q)
+    return ops.find_by_name(open_tables(spark, tables_dir).search_rows, q)
 
 
 def address_link_province_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return ops.address_link_mismatch(t.search_rows, gazetteer_slugs(t.provinces), gazetteer_names(t.provinces))
 
 
 def listing_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.file_profile(Tables(spark, tables_dir).search_rows)
+    return ops.file_profile(open_tables(spark, tables_dir).search_rows)
 
 
 def unreviewed_links_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.unreviewed_links_per_file(Tables(spark, tables_dir).search_rows)
+    return ops.unreviewed_links_per_file(open_tables(spark, tables_dir).search_rows)
 
 
 def link_rating_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.rating_conflicts(Tables(spark, tables_dir).search_rows)
+    return ops.rating_conflicts(open_tables(spark, tables_dir).search_rows)
 
 
 def most_listed_links(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    return ops.most_listed_links(Tables(spark, tables_dir).search_rows, k)
+    return ops.most_listed_links(open_tables(spark, tables_dir).search_rows, k)
 
 
 def validate_listing_rows(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Reason per listing row; rows that are not 'ok' go to ``<output>/quarantine`` with their values."""
-    checked = ops.validate_listings(Tables(spark, tables_dir).search_rows)
+    checked = ops.validate_listings(open_tables(spark, tables_dir).search_rows)
     out = output or workspace.location(spark, "validate_listing_rows", "output")
     checked.write.mode("overwrite").parquet(f"{out}/checked")
     written = spark.read.parquet(f"{out}/checked")
@@ -146,7 +146,7 @@ def validate_listing_rows(spark: SparkSession, tables_dir: str, output: str | No
 
 def plan_page_fetches(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Fetch plan per distinct link; rejected links are written to ``<output>/rejects``."""
-    plan = ops.plan_fetches(Tables(spark, tables_dir).search_rows)
+    plan = ops.plan_fetches(open_tables(spark, tables_dir).search_rows)
     out = output or workspace.location(spark, "plan_page_fetches", "output")
     plan.write.mode("overwrite").parquet(f"{out}/plan")
     written = spark.read.parquet(f"{out}/plan")
@@ -155,9 +155,9 @@ def plan_page_fetches(spark: SparkSession, tables_dir: str, output: str | None =
 
 
 def union_listing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return ops.union_listing_sources(t.search_rows, t.restaurant_index)
 
 
 def group_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.group_duplicates(Tables(spark, tables_dir).search_rows)
+    return ops.group_duplicates(open_tables(spark, tables_dir).search_rows)

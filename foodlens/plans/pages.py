@@ -9,16 +9,16 @@ from foodlens.functions import province
 from foodlens.operators import brands, extract
 from foodlens.schemas import BRAND_MARKER
 from foodlens.sources import listing_csv, versioned
-from foodlens.sources.tables import Tables
+from foodlens.sources.tables import open_tables
 
 
 def parsed_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.parse_search_pages(Tables(spark, tables_dir).search_pages)
+    return extract.parse_search_pages(open_tables(spark, tables_dir).search_pages)
 
 
 def store_details_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Details of every stored page, one row per distinct url, with its http_status."""
-    parsed = extract.parse_shop_pages(Tables(spark, tables_dir).shop_pages)
+    parsed = extract.parse_shop_pages(open_tables(spark, tables_dir).shop_pages)
     details = extract.store_details(parsed).join(parsed.select("url", "http_status"), "url")
     return details.dropDuplicates(["url"])
 
@@ -36,20 +36,20 @@ def extract_store_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_branch_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return brands.branch_edges(Tables(spark, tables_dir).shop_pages)
+    return brands.branch_edges(open_tables(spark, tables_dir).shop_pages)
 
 
 def join_branch_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = Tables(spark, tables_dir).shop_pages
+    pages = open_tables(spark, tables_dir).shop_pages
     return brands.join_branches(brands.branch_edges(pages), brands.page_details(pages))
 
 
 def rollup_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return brands.rollup_from_pages(Tables(spark, tables_dir).shop_pages)
+    return brands.rollup_from_pages(open_tables(spark, tables_dir).shop_pages)
 
 
 def brand_branch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     rolled = brands.rollup_from_pages(t.shop_pages)
     return brands.branch_counts(rolled, province.gazetteer_slugs(t.provinces))
 
@@ -66,7 +66,7 @@ def store_page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct listing link with its stored page (NULL when none), each page once."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     links = t.search_rows.select(F.col("link").alias("url")).filter(F.col("url").isNotNull()).distinct()
     pages = t.shop_pages.select("url", "http_status", "html").dropDuplicates(["url"])
     return links.join(pages, "url", "left")
@@ -74,7 +74,7 @@ def attach_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_demand_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per province of the search: saved pages, extracted result blocks and the largest total."""
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     slugs = province.gazetteer_slugs(t.provinces)
     parsed = extract.parse_search_pages(t.search_pages)
     segment = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^/?#]*)", 1)
@@ -105,7 +105,7 @@ def crawl_search_pages(spark: SparkSession, tables_dir: str, output: str | None
 def concat_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extracted listings and saved listing rows stacked over the union of their columns."""
     extracted = extract_search_listings(spark, tables_dir)
-    saved = Tables(spark, tables_dir).search_rows
+    saved = open_tables(spark, tables_dir).search_rows
     return extracted.unionByName(saved, allowMissingColumns=True).select(
         "page_id", "pos", "hit_id", "source_file", "line_no", "name", "rating", "address", "review_count", "link"
     )

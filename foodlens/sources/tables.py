@@ -22,16 +22,40 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the named tables of one folder."""
+    """Lazy access to the named tables of one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``sources`` overrides single tables with any Spark data source: name -> (format, location,
+    options), e.g. the restaurant index behind a search-index connector.  Declared schemas
+    apply either way.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str,
+                 sources: dict[str, tuple[str, str, dict[str, str]]] | None = None):
         self.spark = spark
         self.folder = folder
+        self.sources = dict(sources or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.TABLE_SCHEMAS:
             raise AttributeError(name)
+        if name in self.sources:
+            fmt, location, options = self.sources[name]
+            reader = self.spark.read.format(fmt).options(**options).schema(schemas.TABLE_SCHEMAS[name])
+            return reader.load(location)
         return read_table(self.spark, self.folder, name)
 
     def path(self, name: str) -> str:
+        if name in self.sources:
+            return self.sources[name][1]
         return table_path(self.folder, name)
+
+    def stream_path(self, name: str) -> str:
+        """Where a stream over ``name`` reads files: the override location, or the table's files."""
+        if name in self.sources:
+            return self.sources[name][1]
+        return f"{self.folder.rstrip('/')}/{name}*.parquet"
+
+
+def open_tables(spark: SparkSession, where: "str | Tables") -> Tables:
+    """A ``Tables`` for a folder path, or the given ``Tables`` itself."""
+    return where if isinstance(where, Tables) else Tables(spark, where)

@@ -27,7 +27,7 @@ from foodlens.operators import insights, scoring
 from foodlens.plans import feed as feed_sql
 from foodlens.sources import topic as topics
 from foodlens.sources import versioned
-from foodlens.sources.tables import Tables
+from foodlens.sources.tables import open_tables
 from foodlens.streaming.sinks import BatchTable, run_batches
 
 DECODED_COLUMNS = ["msg_offset", *schemas.RESTAURANT_COLUMNS]
@@ -39,7 +39,7 @@ class Job:
     def __init__(self, spark: SparkSession, name: str, tables_dir: str, topic: str | None = None,
                  root: str | None = None, table: str = "feed_messages"):
         self.spark = spark
-        self.topic = topic or f"{tables_dir.rstrip('/')}/{table}*.parquet"
+        self.topic = topic or open_tables(spark, tables_dir).stream_path(table)
         self.root = (root or workspace.location(spark, name, "run")).rstrip("/")
 
     def checkpoint(self, name: str = "main") -> str:
@@ -96,7 +96,7 @@ def stream_city_counts_per_hour(spark: SparkSession, tables_dir: str, topic: str
                                 lateness: str = "10 minutes") -> DataFrame:
     """Valid messages per province and hour of arrival; windows stay open for ``lateness``."""
     job = Job(spark, "stream_city_counts_per_hour", tables_dir, topic, root)
-    slugs = province.gazetteer_slugs(Tables(spark, tables_dir).provinces)
+    slugs = province.gazetteer_slugs(open_tables(spark, tables_dir).provinces)
     decoded = _decoded(_feed_stream(job)).filter("valid")
     counts = decoded.withWatermark("arrived_at", lateness).groupBy(
         F.window("arrived_at", "1 hour").start.alias("window_start"),
@@ -231,7 +231,7 @@ def stream_city_insights(spark: SparkSession, tables_dir: str, topic: str | None
                          trigger: dict | None = None) -> DataFrame:
     """The flagship province totals, kept current from the message stream; bad messages to rejects."""
     job = Job(spark, "stream_city_insights", tables_dir, topic, root)
-    slugs = province.gazetteer_slugs(Tables(spark, tables_dir).provinces)
+    slugs = province.gazetteer_slugs(open_tables(spark, tables_dir).provinces)
 
     def partial(batch: DataFrame) -> DataFrame:
         decoded = _decoded(batch).filter("valid").select(*schemas.RESTAURANT_COLUMNS)
@@ -248,7 +248,7 @@ def stream_comment_sentiment_by_city(spark: SparkSession, tables_dir: str, model
     from foodlens.plans.comments import acceptance_model_path
 
     job = Job(spark, "stream_comment_sentiment_by_city", tables_dir, topic, root)
-    slugs = province.gazetteer_slugs(Tables(spark, tables_dir).provinces)
+    slugs = province.gazetteer_slugs(open_tables(spark, tables_dir).provinces)
     model = PipelineModel.load(model_path or acceptance_model_path(spark))
 
     def partial(batch: DataFrame) -> DataFrame:
@@ -272,7 +272,7 @@ def index_stream_city_insights(spark: SparkSession, tables_dir: str, index_folde
     batch's totals are a partial sum and the table is their sum.
     """
     job = Job(spark, "index_stream_city_insights", tables_dir, index_folder, root, table="restaurant_index")
-    slugs = province.gazetteer_slugs(Tables(spark, tables_dir).provinces)
+    slugs = province.gazetteer_slugs(open_tables(spark, tables_dir).provinces)
     stream = topics.read_stream(spark, job.topic, schemas.RESTAURANT_INDEX, max_files_per_trigger=max_files_per_trigger)
     return _partial_totals(job, stream, lambda b: insights.city_insights(b, slugs), ["city"], INSIGHT_SUMS,
                            INSIGHT_PARTIALS, trigger)
