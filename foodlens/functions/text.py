@@ -1,7 +1,8 @@
 """Text expressions over Vietnamese names and review comments.
 
-Every function here returns a native Spark ``Column``; nothing runs row by row in Python, so
-whole-stage code generation covers the projections that use them.
+Every function here returns a Spark ``Column``.  All but ``nfc`` are native expressions covered
+by whole-stage code generation; ``nfc`` is an Arrow-batched pandas UDF, because Spark has no
+built-in Unicode normalisation.
 """
 
 from __future__ import annotations

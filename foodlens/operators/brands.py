@@ -28,11 +28,6 @@ def branch_edges(pages: DataFrame) -> DataFrame:
     return extract.branch_links(parsed).dropDuplicates(["link", "branch_pos"])
 
 
-def page_details(pages: DataFrame) -> DataFrame:
-    """Extracted details per distinct page url."""
-    return extract.store_details(extract.parse_shop_pages(pages)).dropDuplicates(["url"])
-
-
 def join_branches(edges: DataFrame, details: DataFrame) -> DataFrame:
     """Each branch with its own store details; a branch without a stored page reads as empty."""
     d = details.withColumnRenamed("url", "branch_link")
@@ -78,19 +73,26 @@ def rollup(branches: DataFrame, brand_links: DataFrame) -> DataFrame:
     )
 
 
-def rollup_from_pages(pages: DataFrame) -> DataFrame:
-    """Roll every distinct brand page of ``pages`` up from its branches' stored pages.
-
-    The pages are parsed once; the parsed texts are written to the shared folder because both
-    the branch edges and the branch details read them.
-    """
-    parsed = workspace.materialize(extract.parse_shop_pages(pages), "rollup_brands", "parsed_pages")
-    details = extract.store_details(parsed).dropDuplicates(["url"])
-    edges = extract.branch_links(parsed.filter(F.col("url").contains(BRAND_MARKER))).dropDuplicates(
+def parsed_once(pages: DataFrame, job: str) -> DataFrame:
+    """Parse pages once and keep the parsed texts in the shared folder, for jobs that read them twice."""
+    return workspace.materialize(extract.parse_shop_pages(pages), job, "parsed_pages")
+
+
+def edges_of(parsed: DataFrame) -> DataFrame:
+    return extract.branch_links(parsed.filter(F.col("url").contains(BRAND_MARKER))).dropDuplicates(
         ["link", "branch_pos"]
     )
-    links = brand_pages(pages).select(F.col("url").alias("link")).distinct()
-    return rollup(join_branches(edges, details), links)
+
+
+def details_of(parsed: DataFrame) -> DataFrame:
+    return extract.store_details(parsed).dropDuplicates(["url"])
+
+
+def rollup_from_pages(pages: DataFrame) -> DataFrame:
+    """Roll every distinct brand page of ``pages`` up from its branches' stored pages."""
+    parsed = parsed_once(pages, "rollup_brands")
+    links = parsed.filter(F.col("url").contains(BRAND_MARKER)).select(F.col("url").alias("link")).distinct()
+    return rollup(join_branches(edges_of(parsed), details_of(parsed)), links)
 
 
 def branch_counts(rolled: DataFrame, slugs: list[str]) -> DataFrame:

@@ -18,10 +18,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from foodlens import workspace
-from foodlens.operators import brands, extract
+from foodlens.operators import brands
 from foodlens.operators.listings import plan_fetches
-from foodlens.schemas import BRAND_MARKER, DETAIL_COLUMNS, LISTING_COLUMNS, NO_DATA, SCORE_COLUMNS
+from foodlens.schemas import DETAIL_COLUMNS, LISTING_COLUMNS, NO_DATA, SCORE_COLUMNS
 
 
 def placeholder() -> list:
@@ -34,11 +33,9 @@ def link_details(plan: DataFrame, pages: DataFrame) -> DataFrame:
     Pages are parsed once and the parsed texts written to the shared folder, because both the
     store details and the brand edges read them.
     """
-    parsed = workspace.materialize(extract.parse_shop_pages(pages), "enrich", "parsed_pages")
-    details = extract.store_details(parsed).dropDuplicates(["url"])
-    edges = extract.branch_links(parsed.filter(F.col("url").contains(BRAND_MARKER))).dropDuplicates(
-        ["link", "branch_pos"]
-    )
+    parsed = brands.parsed_once(pages, "enrich_listings")
+    details = brands.details_of(parsed)
+    edges = brands.edges_of(parsed)
 
     fetch = plan.filter((F.col("other_rows") > 0) & F.col("has_scheme"))
     stores = fetch.filter(~F.col("is_brand")).select("link")

@@ -236,16 +236,20 @@ def search_listings(parsed: DataFrame) -> DataFrame:
     )
 
 
+def result_total(first_line: Column) -> Column:
+    """The result count of a count line such as '1.234 kết quả'; NULL when it is not an integer."""
+    digits = F.translate(F.replace(first_line, F.lit(" kết quả"), F.lit("")), ",.", "")
+    return F.when(digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("bigint"))
+
+
 def result_counts(parsed: DataFrame) -> DataFrame:
     """Total results from the count line, and the extra pages the crawler would scroll."""
-    digits = F.translate(F.replace(F.col("first_line"), F.lit(" kết quả"), F.lit("")), ",.", "")
-    total = F.when(digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("bigint"))
-    return parsed.select("page_id", total.alias("total")).withColumn(
+    return parsed.select("page_id", result_total(F.col("first_line")).alias("total")).withColumn(
         "extra_pages", (F.floor(F.col("total") / 12) - 2).cast("bigint")
     )
 
 
-def store_details(parsed: DataFrame) -> DataFrame:
+def store_details(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Packed comments, five scores and price text of each parsed page."""
     rd = F.col("rd")
     kept = F.filter(F.slice(rd, 1, F.greatest(F.size(rd) - 2, F.lit(0))), lambda x: x.isNotNull())
@@ -256,7 +260,8 @@ def store_details(parsed: DataFrame) -> DataFrame:
     price = F.when(~F.col("has_price"), F.lit(NO_DATA)).otherwise(
         F.array_join(F.slice(spans, 1, F.greatest(F.size(spans) - 1, F.lit(0))), " ")
     )
-    return parsed.select("url", text.pack_comments(kept).alias("comments"), *scores, price.alias("price_range"))
+    return parsed.select("url", *(keep or []), text.pack_comments(kept).alias("comments"), *scores,
+                         price.alias("price_range"))
 
 
 def branch_links(parsed: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:

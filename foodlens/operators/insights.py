@@ -64,9 +64,17 @@ def city_insights(index: DataFrame, slugs: list[str],
 
 def city_insights_normalized(index: DataFrame, slugs: list[str],
                              keywords: dict[str, list[str]] = CATEGORY_KEYWORDS) -> DataFrame:
-    """As city_insights, with names brought to NFC first so decomposed accents still match."""
-    rows = rated_restaurants(index, slugs)
-    return sum_categories_by_city(rows, name=text.nfc(F.col("name")), keywords=keywords)
+    """As city_insights, with names brought to NFC first so decomposed accents still match.
+
+    NFC runs in Python (Arrow batches), so rows are first counted per (province, name) with
+    partial aggregation: Python sees each distinct name of a province once, however many
+    copies the index holds.
+    """
+    per_name = rated_restaurants(index, slugs).groupBy("city", "name").agg(F.count(F.lit(1)).alias("n"))
+    flags = category_flags(text.nfc(F.col("name")), keywords)
+    return per_name.groupBy("city").agg(
+        *[F.sum(F.when(f, F.col("n")).otherwise(0)).cast("bigint").alias(f"sum_{k}") for k, f in flags.items()]
+    )
 
 
 def count_by_city(index: DataFrame, slugs: list[str]) -> DataFrame:

@@ -19,8 +19,7 @@ def parsed_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_details_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Details of every stored page, one row per distinct url, with its http_status."""
     parsed = extract.parse_shop_pages(open_tables(spark, tables_dir).shop_pages)
-    details = extract.store_details(parsed).join(parsed.select("url", "http_status"), "url")
-    return details.dropDuplicates(["url"])
+    return extract.store_details(parsed, keep=["http_status"]).dropDuplicates(["url"])
 
 
 def extract_search_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +39,8 @@ def extract_branch_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_branch_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = open_tables(spark, tables_dir).shop_pages
-    return brands.join_branches(brands.branch_edges(pages), brands.page_details(pages))
+    parsed = brands.parsed_once(open_tables(spark, tables_dir).shop_pages, "join_branch_details")
+    return brands.join_branches(brands.edges_of(parsed), brands.details_of(parsed))
 
 
 def rollup_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,8 +78,8 @@ def search_demand_by_province(spark: SparkSession, tables_dir: str) -> DataFrame
     parsed = extract.parse_search_pages(t.search_pages)
     segment = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^/?#]*)", 1)
     city = F.when(segment.isin(*slugs), segment).otherwise(F.lit("unknown"))
-    counts = extract.result_counts(parsed)
-    pages = parsed.select("page_id", city.alias("city"), F.size("blocks").alias("results")).join(counts, "page_id")
+    pages = parsed.select(city.alias("city"), F.size("blocks").alias("results"),
+                          extract.result_total(F.col("first_line")).alias("total"))
     return pages.groupBy("city").agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum("results").cast("bigint").alias("results"),
