@@ -29,6 +29,7 @@ SHOP_PARSED = (
 
 def _dom_builder():
     """A tolerant tree builder: void elements, unclosed tags and stray end tags are handled."""
+    import re
     from html.parser import HTMLParser
 
     void = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
@@ -69,10 +70,7 @@ def _dom_builder():
         def __init__(self, html):
             super().__init__(convert_charrefs=True)
             self.html = html
-            self.line_starts = [0]
-            for i, ch in enumerate(html):
-                if ch == "\n":
-                    self.line_starts.append(i + 1)
+            self.line_starts = [0] + [m.end() for m in re.finditer("\n", html)]
             self.root = Node("#root", {}, 0)
             self.stack = [self.root]
 
@@ -212,14 +210,27 @@ def _shop_parser():
     return run
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an under-split page scan at least one partition per core before parsing.
+
+    A large page table scans into far more splits than there are cores and is returned
+    unchanged (no shuffle of HTML).  A small one stored as a single row group would otherwise
+    be parsed by one Python worker.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def parse_search_pages(pages: DataFrame) -> DataFrame:
     """Search pages (page_id, url, html) reduced to the count line and the result blocks."""
-    return pages.select("page_id", "url", "html").mapInPandas(_search_parser(), SEARCH_PARSED)
+    return spread(pages.select("page_id", "url", "html")).mapInPandas(_search_parser(), SEARCH_PARSED)
 
 
 def parse_shop_pages(pages: DataFrame) -> DataFrame:
     """Store and brand pages (url, http_status, html) reduced to their raw texts."""
-    return pages.select("url", "http_status", "html").mapInPandas(_shop_parser(), SHOP_PARSED)
+    return spread(pages.select("url", "http_status", "html")).mapInPandas(_shop_parser(), SHOP_PARSED)
 
 
 # --- rules over the parsed texts ---------------------------------------------------------
