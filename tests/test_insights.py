@@ -77,3 +77,21 @@ def test_quantiles_within_rank_bound(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == got[c][col]]
             assert any(abs(r - target) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_normalized_flags_edge_cases(spark):
+    from foodlens.operators.insights import city_insights, city_insights_normalized
+
+    # made-up index rows: decomposed accents, a stacked extra mark, and look-alikes that must not match
+    names = ["Bánh Mì", "Phở Bò", "Cà Phê", "Téa", "Bánh mì́", "LẨU",
+             "Beefsteak"]
+    cols = "doc_id string, name string, rating string, address string, review_count bigint, link string, " \
+           "comments string, score_location string, score_quality string, score_space string, score_service string, " \
+           "score_price string, price_range string"
+    rows = [(str(i), n, "7.0", "a", 1, "https://x.test/hue/q", "c", "1", "1", "1", "1", "1", "p")
+            for i, n in enumerate(names)]
+    df = spark.createDataFrame(rows, cols)
+    norm = city_insights_normalized(df, ["hue"]).collect()[0]
+    plain = city_insights(df, ["hue"]).collect()[0]
+    assert (norm.sum_cafe, norm.sum_lau_nuong, norm.sum_pho, norm.sum_banh_mi) == (1, 1, 1, 2)
+    assert (plain.sum_cafe, plain.sum_lau_nuong, plain.sum_pho, plain.sum_banh_mi) == (1, 0, 0, 1)

@@ -103,23 +103,68 @@ def test_store_details_one_per_url(spark, scale):
     assert df.count() == n == df.select("url").distinct().count()
 
 
+_SCORES = ["score_location", "score_quality", "score_space", "score_service", "score_price"]
+_NUM = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
+
+# Enrichment restated in SQL over the extracted page details and branch edges (the HTML
+# parsing is checked separately); planning, placeholders, roll-up and the join are independent.
+ENRICH_SQL = f"""
+WITH plan AS (
+  SELECT link, count(*) FILTER (WHERE review_count = 0) AS zero_rows,
+         count(*) FILTER (WHERE review_count IS DISTINCT FROM 0) AS other_rows
+  FROM search_rows WHERE link IS NOT NULL GROUP BY link),
+fetched_links AS (SELECT link FROM plan WHERE other_rows > 0 AND regexp_matches(link, '^[A-Za-z][A-Za-z0-9+.-]*://')),
+stores AS (
+  SELECT f.link, coalesce(d.comments, '') AS comments,
+         {", ".join(f"coalesce(d.{c}, 'no data') AS {c}" for c in _SCORES)},
+         coalesce(d.price_range, 'no data') AS price_range
+  FROM fetched_links f LEFT JOIN details d ON d.url = f.link WHERE NOT contains(f.link, 'thuong-hieu')),
+br AS (
+  SELECT e.link, e.branch_pos, coalesce(d.comments, '') AS comments,
+         {", ".join(f"coalesce(d.{c}, 'no data') AS {c}" for c in _SCORES)},
+         coalesce(d.price_range, 'no data') AS price_range
+  FROM edges e LEFT JOIN details d ON d.url = e.branch_link),
+used AS (
+  SELECT * FROM br WHERE comments <> 'no data' AND price_range <> 'no data'
+    AND {" AND ".join(f"{c} <> 'no data' AND regexp_full_match({c}, {_NUM})" for c in _SCORES)}),
+roll AS (
+  SELECT link, string_agg(comments, '<sep>' ORDER BY branch_pos) AS comments,
+         {", ".join(f"avg(CAST({c} AS DOUBLE)) AS {c}" for c in _SCORES)},
+         arg_max(price_range, branch_pos) AS price_range
+  FROM used GROUP BY link),
+brands AS (
+  SELECT f.link, coalesce(r.comments, 'no data') AS comments,
+         {", ".join(f"r.{c} AS {c}" for c in _SCORES)},
+         coalesce(r.price_range, 'no data') AS price_range
+  FROM fetched_links f LEFT JOIN roll r USING (link) WHERE contains(f.link, 'thuong-hieu')),
+placeholders AS (
+  SELECT link, 'no data' AS comments, {", ".join(f"'no data' AS {c}" for c in _SCORES)}, 'no data' AS price_range
+  FROM plan WHERE zero_rows > 0 AND link NOT IN (SELECT link FROM stores UNION ALL SELECT link FROM brands))
+SELECT s.hit_id, s.name, s.rating, s.address, s.review_count, s.link, d.comments,
+       {", ".join(f"d.{c}" for c in _SCORES)}, d.price_range
+FROM search_rows s JOIN (
+  SELECT link, comments, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _SCORES)}, price_range FROM stores
+  UNION ALL SELECT link, comments, {", ".join(f"coalesce(CAST({c} AS VARCHAR), 'no data') AS {c}" for c in _SCORES)},
+                   price_range FROM brands
+  UNION ALL SELECT * FROM placeholders) d USING (link)
+"""
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_enrich_contract(spark, scale):
+def test_enrich_matches_sql_over_details(spark, scale):
     folder = os.path.join(data_root(), scale)
-    out = enrich_jobs.enrich_listings(spark, folder)
     con = duck(folder)
-    rows = out.toPandas()
-    assert rows.hit_id.is_unique
-    plan = jobs_plan = {r.link: r for r in __import__("foodlens.plans.listings", fromlist=["x"]).plan_page_fetches(spark, folder).collect()}
-    for r in rows.itertuples():
-        p = jobs_plan[r.link]
-        if p.action in ("store", "brand"):
-            continue
-        assert (r.comments, r.score_location, r.price_range) == ("no data",) * 3
-    expected = con.execute("SELECT count(*) FROM search_rows WHERE link IS NOT NULL").fetchone()[0]
-    rejected = sum(1 for p in plan.values() if p.action == "reject" and p.zero_rows == 0)
-    assert len(rows) <= expected
-    assert rejected == 0 or len(rows) < expected
+    con.register("details", jobs.extract_store_details(spark, folder).toPandas())
+    con.register("edges", jobs.extract_branch_links(spark, folder).toPandas())
+    want = con.execute(ENRICH_SQL).df()
+    got = enrich_jobs.enrich_listings(spark, folder).toPandas()
+    cols = list(got.columns)
+    assert cols == list(want.columns)
+    from tests.oracle import rows_of
+
+    g, w = rows_of(got, cols), rows_of(want, cols)
+    assert len(g) == len(w)
+    assert g == w
 
 
 def test_export_round_trip(spark):
