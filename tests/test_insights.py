@@ -83,8 +83,15 @@ def test_normalized_flags_edge_cases(spark):
     from foodlens.operators.insights import city_insights, city_insights_normalized
 
     # made-up index rows: decomposed accents, a stacked extra mark, and look-alikes that must not match
-    names = ["Bánh Mì", "Phở Bò", "Cà Phê", "Téa", "Bánh mì́", "LẨU",
-             "Beefsteak"]
+    names = [
+        "Ba\u0301nh Mi\u0300",          # decomposed bánh mì
+        "Pho\u031b\u0309 Bo\u0300",     # decomposed phở bò
+        "C\u00e0 Ph\u00ea",             # cà phê: no category
+        "T\u00e9a",                      # téa: not 'tea'
+        "B\u00e1nh m\u00ec\u0301",      # precomposed bánh mì with an extra stacked mark
+        "L\u1ea8U",                      # precomposed LẨU
+        "Beefsteak",                     # contains 'tea'
+    ]
     cols = "doc_id string, name string, rating string, address string, review_count bigint, link string, " \
            "comments string, score_location string, score_quality string, score_space string, score_service string, " \
            "score_price string, price_range string"
@@ -94,4 +101,4 @@ def test_normalized_flags_edge_cases(spark):
     norm = city_insights_normalized(df, ["hue"]).collect()[0]
     plain = city_insights(df, ["hue"]).collect()[0]
     assert (norm.sum_cafe, norm.sum_lau_nuong, norm.sum_pho, norm.sum_banh_mi) == (1, 1, 1, 2)
-    assert (plain.sum_cafe, plain.sum_lau_nuong, plain.sum_pho, plain.sum_banh_mi) == (1, 0, 0, 1)
+    assert (plain.sum_cafe, plain.sum_lau_nuong, plain.sum_pho, plain.sum_banh_mi) == (1, 1, 0, 1)

@@ -43,9 +43,9 @@ def test_fold_examples(spark):
 
     from foodlens.functions import text
 
-    df = spark.createDataFrame([("Đắk Lắk",), ("École Über Niño",), ("Bánh",), (None,), ("    Hồ Chí Minh",), ("Hà  Nội",)], "s string")
+    df = spark.createDataFrame([("Đắk Lắk",), ("École Über Niño",), ("Ba\u0301nh",), (None,), ("    Hồ Chí Minh",), ("Hà  Nội",)], "s string")
     got = [tuple(r) for r in df.select(text.fold_accents("s"), text.slugify("s")).collect()]
-    assert got == [("dak lak", "dak-lak"), ("ecole über niño", "ecole-über-niño"), ("bánh", "bánh"),
+    assert got == [("dak lak", "dak-lak"), ("ecole über niño", "ecole-über-niño"), ("ba\u0301nh", "ba\u0301nh"),
                    (None, None), ("    ho chi minh", "ho-chi-minh"), ("ha  noi", "ha--noi")]
     again = df.select(text.fold_accents(text.fold_accents("s")).alias("a"), text.fold_accents("s").alias("b"),
                       F.col("s"))
