@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from foodlens.schemas import BRAND_MARKER, NO_DATA
 
-# The gazetteer is a fixed reference table; anything larger is a wrong input, not a gazetteer.
+# The gazetteer is a small fixed table; anything larger is a wrong input, not a gazetteer.
 MAX_GAZETTEER_ROWS = 1000
 
 

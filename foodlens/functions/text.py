@@ -100,7 +100,7 @@ def split_packed_loose(col: Column | str) -> Column:
     """Clean packed comments, then split on the bare letters 'sep'.
 
     Cleaning turns '<sep>' into ' sep ', so the pieces keep their padding and a word such as
-    'september' is cut as well; this is how the stored predictions were made.
+    'september' is cut as well.  ``split_packed_exact`` keeps such words whole.
     """
     return F.split(strip_punctuation(col), "sep", -1)
 

@@ -1,8 +1,7 @@
 """Brand (chain) pages: branch links, branch details and the per-brand roll-up.
 
-A brand page lists its branches; each branch is a store page of its own.  The reference crawler
-walked this with nested loops and one request per branch.  Here it is two joins and one
-aggregation: edges (brand, position, branch link) join the extracted store details on the
+A brand page lists its branches; each branch is a store page of its own.  The roll-up is two
+joins and one aggregation, with no per-brand loop: edges (brand, position, branch link) join the extracted store details on the
 branch link, then group by brand.  Order inside a brand always comes from ``branch_pos``,
 never from the order of rows in a group.
 """

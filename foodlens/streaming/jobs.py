@@ -7,8 +7,8 @@ it running.  The returned DataFrame is the job's final table, read from its outp
 
 Three kinds of state are used:
 
-* Structured Streaming aggregation state for windowed monitors (with a watermark where the
-  contract allows lateness to be bounded);
+* Structured Streaming aggregation state for windowed monitors (with a watermark where a
+  bound on lateness is part of the job's definition);
 * per-batch partial aggregates, summed when read, for totals that must also feed side
   outputs (rejects) from the same batch;
 * ``applyInPandasWithState`` for the per-link rating history.
@@ -180,10 +180,10 @@ def stream_fan_out_batches(spark: SparkSession, tables_dir: str, **kw) -> DataFr
 def stream_capped_batches(spark: SparkSession, tables_dir: str, cap: int = 10, topic: str | None = None,
                           root: str | None = None, trigger: dict | None = None,
                           max_files_per_trigger: int = 1) -> DataFrame:
-    """The legacy consumer mode: keep the first ``cap`` messages (by offset) of each micro-batch.
+    """Bounded-batch mode: keep the first ``cap`` messages (by offset) of each micro-batch.
 
-    The rest of each batch is discarded on purpose; this mode exists to reproduce the old
-    consumer's output, and the full ingest is ``ingest_and_score_feed``.
+    The rest of each batch is discarded on purpose; this is the sampling mode of a consumer that
+    can only afford ``cap`` messages per interval.  The full ingest is ``ingest_and_score_feed``.
     """
     job = Job(spark, "stream_capped_batches", tables_dir, topic, root)
     kept = job.table("raw")

@@ -39,6 +39,7 @@ def test_gazetteer_rebuilds_slugs(spark):
 
 
 def test_fold_examples(spark):
+    # made-up names
     from pyspark.sql import functions as F
 
     from foodlens.functions import text
@@ -55,6 +56,7 @@ def test_fold_examples(spark):
 
 
 def test_exact_province(spark):
+    # made-up links
     from foodlens.operators.listings import detect_province_exact
 
     slugs = ["hue", "da-nang", "ha-noi", "ho-chi-minh"]

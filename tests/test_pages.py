@@ -9,6 +9,7 @@ from foodlens.plans import pages as jobs
 from tests.conftest import data_root
 from tests.oracle import duck
 
+# Pages below are made up for the tests, following the site's markup.
 STORE = """<html><body>
 <div class="microsite-top-points"><span>7.0</span></div>
 <div class="microsite-top-points"><span>8.0</span></div>
@@ -72,6 +73,7 @@ def test_search_page_example(spark):
 
 
 def test_rollup_example(spark):
+    # made-up branches and details
     edges = spark.createDataFrame([("b", 0, "s0"), ("b", 1, "s1"), ("b", 2, "s2"), ("c", 0, "s2")],
                                   "link string, branch_pos int, branch_link string")
     details = spark.createDataFrame(
