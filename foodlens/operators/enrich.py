@@ -70,8 +70,44 @@ def enrich(rows: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     plan = plan_fetches(rows)
     details = link_details(plan, pages)
     with_link = rows.filter(F.col("link").isNotNull())
-    restaurants = with_link.join(details, "link", "inner").select("hit_id", *LISTING_COLUMNS, *DETAIL_COLUMNS)
+    restaurants = join_details(with_link.select("hit_id", *LISTING_COLUMNS), details)
     missing = with_link.join(details.select("link"), "link", "left_anti").withColumn("reason", F.lit("rejected_link"))
     null_links = rows.filter(F.col("link").isNull()).withColumn("reason", F.lit("no_link"))
     rejects = missing.unionByName(null_links)
     return restaurants, rejects
+
+
+def classify_links(df: DataFrame, link: str = "link") -> DataFrame:
+    """Adds ``is_brand``: the link contains the brand marker anywhere."""
+    from foodlens.operators.listings import is_brand
+
+    return df.withColumn("is_brand", is_brand(F.col(link)))
+
+
+def split_invalid_links(df: DataFrame, link: str = "link") -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected): links with a URL scheme, and the rest (NULL links included)."""
+    from foodlens.operators.listings import has_scheme
+
+    ok = F.coalesce(has_scheme(F.col(link)), F.lit(False))
+    return df.filter(ok), df.filter(~ok)
+
+
+def route_by_reviews(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(placeholders, to_fetch) per distinct link.
+
+    A link with a zero-review row gets seven 'no data' details; a link with any other row,
+    a NULL count included, is to be fetched.
+    """
+    plan = plan_fetches(listings)
+    placeholders = plan.filter(F.col("zero_rows") > 0).select("link", *placeholder())
+    return placeholders, plan.filter(F.col("other_rows") > 0).select("link")
+
+
+def keep_complete_branches(branches: DataFrame) -> DataFrame:
+    """Branches whose seven details are all real values and whose scores read as numbers."""
+    return branches.filter(brands.usable_branch())
+
+
+def join_details(listings: DataFrame, details: DataFrame) -> DataFrame:
+    """Every listing row with its link's detail (inner join); duplicate listing rows stay."""
+    return listings.join(details, "link", "inner").select(*listings.columns, *DETAIL_COLUMNS)

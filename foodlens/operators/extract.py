@@ -286,3 +286,25 @@ def empty_details(link: Column) -> list[Column]:
     """Details of a missing page, read as empty HTML."""
     return [F.lit("").alias("comments"), *[F.lit(NO_DATA).alias(c) for c in SCORE_COLUMNS],
             F.lit(NO_DATA).alias("price_range")]
+
+
+def attach_pages(urls: DataFrame, pages: DataFrame | None = None, fetch=None) -> DataFrame:
+    """(url, http_status, html) for every distinct URL, each page used once.
+
+    With stored ``pages`` the URLs are joined to them (missing pages are NULL).  With a
+    ``fetch(url) -> (status, html)`` function instead, the distinct URLs are fetched on the
+    executors in Arrow batches.
+    """
+    distinct = urls.select("url").filter(F.col("url").isNotNull()).distinct()
+    if fetch is None:
+        stored = pages.select("url", "http_status", "html").dropDuplicates(["url"])
+        return distinct.join(stored, "url", "left")
+
+    def run(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            got = [fetch(u) for u in pdf["url"]]
+            yield pd.DataFrame({"url": pdf["url"], "http_status": [g[0] for g in got], "html": [g[1] for g in got]})
+
+    return distinct.mapInPandas(run, "url string, http_status int, html string")

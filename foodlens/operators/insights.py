@@ -32,6 +32,11 @@ def decimal_value(col: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
+def flag(name: Column, words: list[str]) -> Column:
+    """1 when the cleaned, lower-cased name contains one of ``words``, else 0 (also for NULL)."""
+    return text.contains_any(text.name_for_matching(name), words).cast("int")
+
+
 def category_flags(name: Column, keywords: dict[str, list[str]] = CATEGORY_KEYWORDS) -> dict[str, Column]:
     cleaned = text.name_for_matching(name)
     return {cat: text.contains_any(cleaned, words) for cat, words in keywords.items()}

@@ -42,3 +42,14 @@ def load_documents(spark: SparkSession, path: str, table: str, report: str | Non
     written = versioned.replace(merged, table)
     versioned.write_version(counts, report or f"{table.rstrip('/')}_report")
     return written
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """One JSON document per line, non-ASCII text kept.
+
+    With a schema the documents are parsed into columns; without one each line stays an
+    opaque ``value`` string, to be parsed or validated later.
+    """
+    if schema is None:
+        return spark.read.text(path)
+    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)

@@ -43,5 +43,16 @@ def append_index(df: DataFrame, store: Store, name: str) -> None:
     df.write.format(store.format).options(**store.options).mode("append").save(store.location(name))
 
 
-def overwrite_table(df: DataFrame, store: Store, name: str) -> None:
-    df.write.format(store.format).options(**store.options).mode("overwrite").save(store.location(name))
+def upsert_index(spark: SparkSession, df: DataFrame, store: Store, name: str, id_col: str) -> DataFrame:
+    """Write documents by id: an existing id is replaced, other ids stay.
+
+    File stores get a new version of the table (nothing deleted); the result is read back.
+    A connector with its own document-id option can be given that option in ``store`` and
+    used with ``append_index`` instead.
+    """
+    from foodlens.sources import versioned
+
+    root = store.location(name)
+    current = versioned.read_current(spark, root)
+    merged = df if current is None else current.join(df.select(id_col), id_col, "left_anti").unionByName(df)
+    return versioned.replace(merged, root)

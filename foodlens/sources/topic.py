@@ -33,3 +33,24 @@ def read_stream(spark: SparkSession, topic: str, schema: T.StructType = schemas.
 def read_batch(spark: SparkSession, topic: str, schema: T.StructType = schemas.FEED_MESSAGES,
                format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     return spark.read.format(format).options(**(options or {})).schema(schema).load(topic)
+
+
+def publish_with(messages: DataFrame, send, batch_size: int = 500) -> None:
+    """Send messages through a caller-supplied function, from the executors.
+
+    ``send(values)`` receives lists of at most ``batch_size`` message texts and is called on the
+    executors, once per batch of each partition; it is how a broker client publishes.  The
+    function must be picklable and open its own connection.
+    """
+
+    def per_partition(rows):
+        batch = []
+        for row in rows:
+            batch.append(row["value"])
+            if len(batch) >= batch_size:
+                send(batch)
+                batch = []
+        if batch:
+            send(batch)
+
+    messages.select("value").foreachPartition(per_partition)

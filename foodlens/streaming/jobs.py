@@ -28,7 +28,7 @@ from foodlens.plans import feed as feed_sql
 from foodlens.sources import topic as topics
 from foodlens.sources import versioned
 from foodlens.sources.tables import open_tables
-from foodlens.streaming.sinks import BatchTable, run_batches
+from foodlens.streaming.sinks import BatchTable, count_per_interval, run_batches
 
 DECODED_COLUMNS = ["msg_offset", *schemas.RESTAURANT_COLUMNS]
 
@@ -85,7 +85,7 @@ def arrivals_per_10s(spark: SparkSession, tables_dir: str, topic: str | None = N
     per 10-second window.
     """
     job = Job(spark, "arrivals_per_10s", tables_dir, topic, root)
-    counts = _feed_stream(job).groupBy(F.window("arrived_at", "10 seconds").start.alias("window_start")).count()
+    counts = count_per_interval(_feed_stream(job), "arrived_at", "10 seconds")
     out = _update_mode(job, counts, "changes", trigger)
     schema = "window_start timestamp, count bigint, batch_id int"
     return _latest_rows(out.read(schema), ["window_start"])

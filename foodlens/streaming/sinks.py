@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -88,3 +88,8 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     if not trigger or trigger.get("availableNow"):
         query.awaitTermination()
     return query
+
+
+def count_per_interval(stream: DataFrame, time_col: str, interval: str = "10 seconds") -> DataFrame:
+    """Messages per tumbling interval of ``time_col``, aligned to the epoch."""
+    return stream.groupBy(F.window(time_col, interval).start.alias("window_start")).count()
