@@ -179,22 +179,30 @@ def group_duplicates(rows: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Connected components of rows linked through a shared key, labelled by their smallest hit_id.
 
     Rows and keys form a bipartite graph, so no pair of rows is ever materialised.  Each round
-    moves the smallest label one row-key-row hop: per key the minimum label of its rows, then
-    per row the minimum over its keys.  Labels only decrease, and the loop stops on the first
-    round that changes nothing.  Every round is checkpointed into the shared folder, so a lost
-    executor recomputes at most one round and the plan never grows.
+    moves the smallest label one row-key-row hop (per key the minimum label of its rows, then
+    per row the minimum over its keys) and then jumps pointers: a row takes its label's own
+    label, which halves the remaining distance along chains.  Labels are hit_ids of the same
+    component and only decrease; the loop stops on the first round that changes nothing.
+    Every round is checkpointed into the shared folder, so a lost executor recomputes at most
+    one round and the plan never grows.
     """
     edges = workspace.cut_lineage(duplicate_keys(rows))
     labels = workspace.cut_lineage(rows.select("hit_id", F.col("hit_id").alias("label")))
     for _ in range(max_rounds):
         key_min = edges.join(labels, "hit_id").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_min, "key").groupBy("hit_id").agg(F.min("key_label").alias("key_label"))
-        updated = labels.join(via_keys, "hit_id", "left").select(
+        hopped = labels.join(via_keys, "hit_id", "left").select(
+            "hit_id", "label", F.least("label", F.coalesce("key_label", "label")).alias("hop")
+        )
+        parents = hopped.select(F.col("hit_id").alias("hop"), F.col("hop").alias("parent_hop"))
+        jumped = hopped.join(parents, "hop", "left").select(
             "hit_id",
-            F.least("label", F.coalesce("key_label", "label")).alias("label"),
-            (F.coalesce(F.col("key_label"), F.col("label")) < F.col("label")).alias("changed"),
+            F.least("hop", F.coalesce("parent_hop", "hop")).alias("new_label"),
+            "label",
+        )
+        updated = workspace.cut_lineage(
+            jumped.select("hit_id", F.col("new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("changed"))
         )
-        updated = workspace.cut_lineage(updated)
         changed = updated.filter("changed").limit(1).count()
         labels = updated.select("hit_id", "label")
         if changed == 0:

@@ -128,3 +128,16 @@ def test_group_duplicates_chain(spark):
     df = spark.createDataFrame(rows, "hit_id bigint, name string, address string, link string")
     got = {r.hit_id: (r.group_id, r.group_size) for r in group_duplicates(df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
+
+
+def test_group_duplicates_long_chain(spark):
+    from foodlens.operators.listings import group_duplicates
+
+    # made-up chain: row i shares a link with row i+1 on even i, and a name+address on odd i
+    n = 200
+    rows = []
+    for i in range(n):
+        rows.append((n - i, f"N{(i + 1) // 2}", "A", f"https://x.test/{i // 2}"))
+    df = spark.createDataFrame(rows, "hit_id bigint, name string, address string, link string")
+    got = {r.hit_id: (r.group_id, r.group_size) for r in group_duplicates(df).collect()}
+    assert set(got.values()) == {(1, n)}
