@@ -76,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--model")
     parser.add_argument("--trigger")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"foodlens-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"foodlens-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     tables = Tables(spark, args.tables, parse_sources(args.source, args.option))
     result = _jobs()[args.job](spark, tables, args)
     print(json.dumps({"job": args.job, "columns": result.columns}))
