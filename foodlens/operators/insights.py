@@ -55,10 +55,15 @@ def rated_restaurants(index: DataFrame, slugs: list[str]) -> DataFrame:
     return with_city(index, slugs).na.drop("any").filter(F.col("rating") != UNRATED)
 
 
-def sum_categories_by_city(rows: DataFrame, name: Column | None = None,
-                           keywords: dict[str, list[str]] = CATEGORY_KEYWORDS) -> DataFrame:
-    flags = category_flags(name if name is not None else F.col("name"), keywords)
-    return rows.groupBy("city").agg(*[F.count_if(f).alias(f"sum_{k}") for k, f in flags.items()])
+def sum_categories_by_city(rows: DataFrame, keywords: dict[str, list[str]] = CATEGORY_KEYWORDS) -> DataFrame:
+    """Rows per province whose cleaned name holds each category's keywords.
+
+    The cleaned name is projected once, so the keyword tests share it and only (city, name)
+    reaches the aggregate.
+    """
+    cleaned = rows.select("city", text.name_for_matching(F.col("name")).alias("_nm"))
+    sums = [F.count_if(text.contains_any(F.col("_nm"), words)).alias(f"sum_{k}") for k, words in keywords.items()]
+    return cleaned.groupBy("city").agg(*sums)
 
 
 def city_insights(index: DataFrame, slugs: list[str],
