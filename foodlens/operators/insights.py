@@ -167,3 +167,37 @@ def approx_review_count_quantiles(rows: DataFrame, slugs: list[str], accuracy: i
     q = F.percentile_approx("review_count", [0.5, 0.9], accuracy)
     agg = rows.groupBy("city").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("city", "n", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"))
+
+
+# A price text such as '35.000đ - 90.000đ': two amounts in đồng with '.' as thousands mark.
+PRICE_PATTERN = r"^\s*([0-9][0-9.]*)\s*đ\s*-\s*([0-9][0-9.]*)\s*đ"
+
+
+def price_bounds(price: Column) -> tuple[Column, Column]:
+    """(low, high) amounts of a price text in đồng; NULL when the text is not a price range."""
+    ok = price.rlike(PRICE_PATTERN)
+
+    def amount(i: int) -> Column:
+        return F.when(ok, F.translate(F.regexp_extract(price, PRICE_PATTERN, i), ".", "").try_cast("bigint"))
+
+    return amount(1), amount(2)
+
+
+def price_range_by_city(index: DataFrame, slugs: list[str]) -> DataFrame:
+    """Per province: restaurants with a parsed price range, and their low and high prices.
+
+    Each link counts once: its lowest low and highest high over its documents.
+    """
+    low, high = price_bounds(F.col("price_range"))
+    rows = index.select("link", low.alias("low"), high.alias("high")).filter(
+        F.col("link").isNotNull() & F.col("low").isNotNull() & F.col("high").isNotNull()
+    )
+    rows = rows.withColumn("city", province.first_contained(F.col("link"), slugs)).filter(F.col("city").isNotNull())
+    per_link = rows.groupBy("city", "link").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return per_link.groupBy("city").agg(
+        F.count(F.lit(1)).alias("restaurants"),
+        F.min("low").alias("min_low"),
+        F.avg("low").alias("avg_low"),
+        F.avg("high").alias("avg_high"),
+        F.max("high").alias("max_high"),
+    )

@@ -173,3 +173,24 @@ def approx_distinct_links_by_city(spark: SparkSession, tables_dir: str) -> DataF
 def approx_review_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return ops.approx_review_count_quantiles(t.search_rows, gazetteer_slugs(t.provinces))
+
+
+PRICE_RANGE_BY_CITY_SQL = """
+WITH p AS (
+  SELECT link,
+    CAST(replace(regexp_extract(price_range, '^\\s*([0-9][0-9.]*)\\s*đ\\s*-\\s*([0-9][0-9.]*)\\s*đ', 1), '.', '') AS BIGINT) AS low,
+    CAST(replace(regexp_extract(price_range, '^\\s*([0-9][0-9.]*)\\s*đ\\s*-\\s*([0-9][0-9.]*)\\s*đ', 2), '.', '') AS BIGINT) AS high,
+    (SELECT arg_min(pr.slug, pr.pos) FROM provinces pr WHERE contains(r.link, pr.slug)) AS city
+  FROM restaurant_index r
+  WHERE link IS NOT NULL AND regexp_matches(price_range, '^\\s*([0-9][0-9.]*)\\s*đ\\s*-\\s*([0-9][0-9.]*)\\s*đ')),
+l AS (SELECT city, link, min(low) AS low, max(high) AS high FROM p WHERE city IS NOT NULL GROUP BY city, link)
+SELECT city, CAST(count(*) AS BIGINT) AS restaurants, min(low) AS min_low, avg(low) AS avg_low,
+       avg(high) AS avg_high, max(high) AS max_high
+FROM l GROUP BY city
+"""
+
+
+def price_range_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low and high prices per province over distinct indexed restaurants with a price range."""
+    index, slugs = _index_and_slugs(spark, tables_dir)
+    return ops.price_range_by_city(index, slugs)

@@ -15,6 +15,7 @@ CASES = [
     (jobs.mean_aspect_scores_by_city, jobs.MEAN_ASPECT_SCORES_BY_CITY_SQL),
     (jobs.top_rated_per_city, jobs.TOP_RATED_PER_CITY_SQL),
     (jobs.listing_summary_by_city, jobs.LISTING_SUMMARY_BY_CITY_SQL),
+    (jobs.price_range_by_city, jobs.PRICE_RANGE_BY_CITY_SQL),
 ]
 
 
@@ -102,3 +103,13 @@ def test_normalized_flags_edge_cases(spark):
     plain = city_insights(df, ["hue"]).collect()[0]
     assert (norm.sum_cafe, norm.sum_lau_nuong, norm.sum_pho, norm.sum_banh_mi) == (1, 1, 1, 2)
     assert (plain.sum_cafe, plain.sum_lau_nuong, plain.sum_pho, plain.sum_banh_mi) == (1, 1, 0, 1)
+
+
+def test_price_bounds(spark):
+    from foodlens.operators.insights import price_bounds
+
+    # made-up price texts
+    df = spark.createDataFrame([("35.000đ - 90.000đ",), ("35.000đ - 90.000đ 90.000đ",), ("no data",), ("",), (None,)], "p string")
+    low, high = price_bounds(df["p"])
+    assert [tuple(r) for r in df.select(low, high).collect()] == [
+        (35000, 90000), (35000, 90000), (None, None), (None, None), (None, None)]
