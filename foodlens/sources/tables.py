@@ -55,6 +55,12 @@ class Tables:
             return self.sources[name][1]
         return f"{self.folder.rstrip('/')}/{name}*.parquet"
 
+    def stream_source(self, name: str) -> tuple[str, str, dict[str, str]]:
+        """(format, location, options) of a stream over ``name``."""
+        if name in self.sources:
+            return self.sources[name]
+        return "parquet", self.stream_path(name), {}
+
 
 def open_tables(spark: SparkSession, where: "str | Tables") -> Tables:
     """A ``Tables`` for a folder path, or the given ``Tables`` itself."""

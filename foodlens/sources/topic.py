@@ -7,7 +7,7 @@ checkpoints which files it has seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from foodlens import schemas
@@ -18,15 +18,29 @@ def publish(messages: DataFrame, topic: str, format: str = "parquet", options: d
     messages.write.format(format).options(**(options or {})).mode("append").save(topic)
 
 
+FILE_FORMATS = ("parquet", "json", "csv", "text", "orc")
+
+
 def read_stream(spark: SparkSession, topic: str, schema: T.StructType = schemas.FEED_MESSAGES,
                 format: str = "parquet", options: dict[str, str] | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to a topic.  File topics take a declared schema; others take their own."""
+    """Subscribe to a topic.
+
+    File topics take the declared schema and read new files as they land.  A Kafka topic
+    (``format="kafka"``, with ``subscribe``, ``kafka.bootstrap.servers`` and any credentials in
+    ``options``) is mapped onto the message schema: its offset is ``msg_offset``, its timestamp
+    ``arrived_at`` and its value, as UTF-8 text, ``value``.
+    """
     reader = spark.readStream.format(format).options(**(options or {}))
-    if format in ("parquet", "json", "csv", "text", "orc"):
+    if format in FILE_FORMATS:
         reader = reader.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.load(topic)
+    if format == "kafka":
+        raw = reader.load()
+        return raw.select(F.col("offset").alias("msg_offset"), F.col("timestamp").alias("arrived_at"),
+                          F.col("value").cast("string").alias("value"))
     return reader.load(topic)
 
 

@@ -39,7 +39,9 @@ class Job:
     def __init__(self, spark: SparkSession, name: str, tables_dir: str, topic: str | None = None,
                  root: str | None = None, table: str = "feed_messages"):
         self.spark = spark
-        self.topic = topic or open_tables(spark, tables_dir).stream_path(table)
+        fmt, location, options = open_tables(spark, tables_dir).stream_source(table)
+        self.topic = topic or location
+        self.format, self.options = ("parquet", {}) if topic else (fmt, options)
         self.root = (root or workspace.location(spark, name, "run")).rstrip("/")
 
     def checkpoint(self, name: str = "main") -> str:
@@ -50,7 +52,7 @@ class Job:
 
 
 def _feed_stream(job: Job, max_files_per_trigger: int | None = None) -> DataFrame:
-    return topics.read_stream(job.spark, job.topic, schemas.FEED_MESSAGES,
+    return topics.read_stream(job.spark, job.topic, schemas.FEED_MESSAGES, job.format, job.options,
                               max_files_per_trigger=max_files_per_trigger)
 
 
@@ -273,7 +275,8 @@ def index_stream_city_insights(spark: SparkSession, tables_dir: str, index_folde
     """
     job = Job(spark, "index_stream_city_insights", tables_dir, index_folder, root, table="restaurant_index")
     slugs = province.gazetteer_slugs(open_tables(spark, tables_dir).provinces)
-    stream = topics.read_stream(spark, job.topic, schemas.RESTAURANT_INDEX, max_files_per_trigger=max_files_per_trigger)
+    stream = topics.read_stream(spark, job.topic, schemas.RESTAURANT_INDEX, job.format, job.options,
+                                max_files_per_trigger=max_files_per_trigger)
     return _partial_totals(job, stream, lambda b: insights.city_insights(b, slugs), ["city"], INSIGHT_SUMS,
                            INSIGHT_PARTIALS, trigger)
 
