@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from foodlens.functions import text
+from foodlens.operators.tables import spread
 from foodlens.schemas import NO_DATA, SCORE_COLUMNS, SITE_ROOT
 
 SEARCH_PARSED = (
@@ -210,19 +211,6 @@ def _shop_parser():
     return run
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give an under-split page scan at least one partition per core before parsing.
-
-    A large page table scans into far more splits than there are cores and is returned
-    unchanged (no shuffle of HTML).  A small one stored as a single row group would otherwise
-    be parsed by one Python worker.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def parse_search_pages(pages: DataFrame) -> DataFrame:
     """Search pages (page_id, url, html) reduced to the count line and the result blocks."""
     return spread(pages.select("page_id", "url", "html")).mapInPandas(_search_parser(), SEARCH_PARSED)
