@@ -55,7 +55,7 @@ def read_listings(spark: SparkSession, path: str, with_source_file: bool = False
         cols.append(v.alias(c))
     if not with_source_file:
         return df.select(*cols)
-    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.csv$", "")
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)\.csv(/[^/]+)?$", 1)
     stem = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return df.select(stem.alias("source_file"), *cols)
 
@@ -67,32 +67,40 @@ def write_listings(rows: DataFrame, root: str) -> str:
     return path
 
 
-def export_per_file(rows: DataFrame, root: str) -> str:
+def export_per_file(rows: DataFrame, root: str, partitions: int | None = None) -> str:
     """Write one ``<source_file>.csv`` per listing file, rows in ``line_no`` order.
 
-    Rows are hash-partitioned by file and sorted by line within each task, then written with
-    ``partitionBy`` so each file's rows land in one part file, which is renamed to the
-    file's own name.  The folder is a new version; nothing is deleted.
+    Rows are range-partitioned on (source_file, line_no), so no file has to fit in one task:
+    a large file spans several tasks, each writing an ordered, headed part.  A file written
+    by one task is renamed to ``<source_file>.csv``; a file written by several becomes the
+    folder ``<source_file>.csv/`` holding its parts in line order.  Either shape reads back
+    with ``read_exported``.  The output is a new version; nothing is deleted.
     """
     spark = rows.sparkSession
     path = f"{root.rstrip('/')}/v={versioned.new_stamp()}"
     staging = f"{path}/_parts"
-    ordered = rows.repartition("source_file").sortWithinPartitions("source_file", "line_no")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(n, "source_file", "line_no").sortWithinPartitions("source_file", "line_no")
     wire = ordered.select("source_file", *[F.col(c).alias(schemas.WIRE_NAMES[c]) for c in schemas.LISTING_COLUMNS])
     wire.write.partitionBy("source_file").options(**CSV_OPTIONS).csv(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(staging)
+    Path = jvm.org.apache.hadoop.fs.Path
+    base = Path(staging)
     fs = base.getFileSystem(conf)
     for folder in fs.listStatus(base):
         name = folder.getPath().getName()
         if not folder.isDirectory() or not name.startswith("source_file="):
             continue
-        parts = [s.getPath() for s in fs.listStatus(folder.getPath()) if s.getPath().getName().endswith(".csv")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file for {name}, found {len(parts)}")
-        stem = unquote(name[len("source_file="):])
-        fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(path, stem + ".csv"))
+        parts = sorted((s.getPath() for s in fs.listStatus(folder.getPath()) if s.getPath().getName().endswith(".csv")),
+                       key=lambda p: p.getName())
+        target = Path(path, unquote(name[len("source_file="):]) + ".csv")
+        if len(parts) == 1:
+            fs.rename(parts[0], target)
+        else:
+            fs.mkdirs(target)
+            for i, part in enumerate(parts):
+                fs.rename(part, Path(target, f"part-{i:05d}.csv"))
     return path
 
 
