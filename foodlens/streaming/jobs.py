@@ -340,7 +340,9 @@ def stream_rating_changes(spark: SparkSession, tables_dir: str, topic: str | Non
     The last (offset, rating) per link is Structured Streaming state, kept across batches and
     restarts by the checkpoint.  Messages are taken in offset order within a batch; a message
     whose offset is below the link's last processed offset, arriving in a later batch, is
-    skipped rather than re-ordered.
+    skipped rather than re-ordered.  One link's messages of one micro-batch form one pandas
+    group, so bound the batch (``max_files_per_trigger``, or ``maxOffsetsPerTrigger`` for Kafka)
+    when one chain store can dominate the topic.
     """
     job = Job(spark, "stream_rating_changes", tables_dir, topic, root)
     considered = _decoded(_feed_stream(job, max_files_per_trigger)).filter(
