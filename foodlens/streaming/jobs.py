@@ -80,14 +80,14 @@ def _update_mode(job: Job, aggregated: DataFrame, name: str, trigger: dict | Non
 # --- windowed monitors ----------------------------------------------------------------------
 
 def arrivals_per_10s(spark: SparkSession, tables_dir: str, topic: str | None = None, root: str | None = None,
-                     trigger: dict | None = None) -> DataFrame:
+                     trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages per 10-second arrival window, epoch-aligned in UTC; late messages still count.
 
     No watermark: a late message must still reach its own window, so the state is one counter
     per 10-second window.
     """
     job = Job(spark, "arrivals_per_10s", tables_dir, topic, root)
-    counts = count_per_interval(_feed_stream(job), "arrived_at", "10 seconds")
+    counts = count_per_interval(_feed_stream(job, max_files_per_trigger), "arrived_at", "10 seconds")
     out = _update_mode(job, counts, "changes", trigger)
     schema = "window_start timestamp, count bigint, batch_id int"
     return _latest_rows(out.read(schema), ["window_start"])
@@ -95,11 +95,12 @@ def arrivals_per_10s(spark: SparkSession, tables_dir: str, topic: str | None = N
 
 def stream_city_counts_per_hour(spark: SparkSession, tables_dir: str, topic: str | None = None,
                                 root: str | None = None, trigger: dict | None = None,
-                                lateness: str = "10 minutes") -> DataFrame:
+                                lateness: str = "10 minutes",
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid messages per province and hour of arrival; windows stay open for ``lateness``."""
     job = Job(spark, "stream_city_counts_per_hour", tables_dir, topic, root)
     slugs = province.gazetteer_slugs(open_tables(spark, tables_dir).provinces)
-    decoded = _decoded(_feed_stream(job)).filter("valid")
+    decoded = _decoded(_feed_stream(job, max_files_per_trigger)).filter("valid")
     counts = decoded.withWatermark("arrived_at", lateness).groupBy(
         F.window("arrived_at", "1 hour").start.alias("window_start"),
         province.city_or_unknown("link", slugs).alias("city"),
@@ -111,10 +112,11 @@ def stream_city_counts_per_hour(spark: SparkSession, tables_dir: str, topic: str
 
 def stream_message_quality_per_hour(spark: SparkSession, tables_dir: str, topic: str | None = None,
                                     root: str | None = None, trigger: dict | None = None,
-                                    lateness: str = "10 minutes") -> DataFrame:
+                                    lateness: str = "10 minutes",
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Per arrival hour: total, valid, invalid (not one JSON object) and empty messages."""
     job = Job(spark, "stream_message_quality_per_hour", tables_dir, topic, root)
-    stream = _feed_stream(job)
+    stream = _feed_stream(job, max_files_per_trigger)
     valid = codec.is_object(codec.parse_text_fields("value"))
     empty = F.col("value") == ""
     counts = stream.withWatermark("arrived_at", lateness).groupBy(

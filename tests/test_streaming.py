@@ -97,3 +97,35 @@ def test_replayed_batch_is_written_once(spark, scratch_dir):
     table.write(df, 0)
     table.write(df.limit(2), 1)
     assert table.read().count() == 7
+
+
+def test_city_insights_stream_restart_counts_once(spark, scratch_dir):
+    topic = _split_topic(spark, scratch_dir, parts=3)
+    root = os.path.join(scratch_dir, "insights")
+    first = jobs.stream_city_insights(spark, FOLDER, topic=topic, root=root)
+    again = jobs.stream_city_insights(spark, FOLDER, topic=topic, root=root)
+    _same(first, again)
+    _same(again, jobs.stream_city_insights(spark, FOLDER))
+
+
+def test_index_stream_picks_up_appended_files(spark, scratch_dir):
+    index = spark.read.parquet(os.path.join(FOLDER, "restaurant_index.parquet"))
+    folder = os.path.join(scratch_dir, "index")
+    a, b = index.randomSplit([0.5, 0.5], seed=7)
+    a.write.parquet(os.path.join(folder, "crawl1"))
+    root = os.path.join(scratch_dir, "run")
+    files = folder + "/*/*.parquet"
+    jobs.index_stream_city_insights(spark, FOLDER, index_folder=files, root=root).collect()
+    b.write.parquet(os.path.join(folder, "crawl2"))
+    got = jobs.index_stream_city_insights(spark, FOLDER, index_folder=files, root=root)
+    assert_same(got, insight_jobs.CITY_INSIGHTS_SQL, FOLDER)
+
+
+def test_hourly_counts_over_several_batches(spark, scratch_dir):
+    topic = _split_topic(spark, scratch_dir, parts=4)
+    got = jobs.stream_city_counts_per_hour(spark, FOLDER, topic=topic, root=os.path.join(scratch_dir, "h"),
+                                           max_files_per_trigger=1)
+    assert_same(got, jobs.STREAM_CITY_COUNTS_PER_HOUR_SQL, FOLDER)
+    arrivals = jobs.arrivals_per_10s(spark, FOLDER, topic=topic, root=os.path.join(scratch_dir, "a"),
+                                     max_files_per_trigger=1)
+    assert_same(arrivals, jobs.ARRIVALS_PER_10S_SQL, FOLDER)
