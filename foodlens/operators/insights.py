@@ -42,17 +42,21 @@ def category_flags(name: Column, keywords: dict[str, list[str]] = CATEGORY_KEYWO
     return {cat: text.contains_any(cleaned, words) for cat, words in keywords.items()}
 
 
-def with_city(df: DataFrame, slugs: list[str], link: str = "link", out: str = "city") -> DataFrame:
-    return df.withColumn(out, province.detect_city(link, slugs))
-
-
 def rated_restaurants(index: DataFrame, slugs: list[str]) -> DataFrame:
-    """Index rows with a province, no NULL anywhere, and a rating other than '_._'.
+    """Index rows with no NULL anywhere and a rating other than '_._', with their province.
 
-    The NULL test covers every column, not only those used later; it runs before any
-    projection so that rows with a NULL in an unused column still drop out.
+    The NULL test covers every stored column, not only those used later, and runs before any
+    projection so that rows with a NULL in an unused column still drop out (the tests reach
+    the Parquet scan as pushed filters).  ``city`` is NULL when no province matches; callers
+    drop that group after aggregating, so the 63-way match is evaluated once per row.
     """
-    return with_city(index, slugs).na.drop("any").filter(F.col("rating") != UNRATED)
+    rated = index.na.drop("any").filter(F.col("rating") != UNRATED)
+    return rated.withColumn("city", province.first_contained(F.col("link"), slugs))
+
+
+def matched(per_city: DataFrame) -> DataFrame:
+    """Drop the group of rows whose link matched no province."""
+    return per_city.filter(F.col("city").isNotNull())
 
 
 def sum_categories_by_city(rows: DataFrame, keywords: dict[str, list[str]] = CATEGORY_KEYWORDS) -> DataFrame:
@@ -63,7 +67,7 @@ def sum_categories_by_city(rows: DataFrame, keywords: dict[str, list[str]] = CAT
     """
     cleaned = rows.select("city", text.name_for_matching(F.col("name")).alias("_nm"))
     sums = [F.count_if(text.contains_any(F.col("_nm"), words)).alias(f"sum_{k}") for k, words in keywords.items()]
-    return cleaned.groupBy("city").agg(*sums)
+    return matched(cleaned.groupBy("city").agg(*sums))
 
 
 def city_insights(index: DataFrame, slugs: list[str],
@@ -81,6 +85,7 @@ def city_insights_normalized(index: DataFrame, slugs: list[str],
     copies the index holds.
     """
     per_name = rated_restaurants(index, slugs).groupBy("city", "name").agg(F.count(F.lit(1)).alias("n"))
+    per_name = matched(per_name)
     flags = category_flags(text.nfc(F.col("name")), keywords)
     return per_name.groupBy("city").agg(
         *[F.sum(F.when(f, F.col("n")).otherwise(0)).cast("bigint").alias(f"sum_{k}") for k, f in flags.items()]
@@ -89,7 +94,7 @@ def city_insights_normalized(index: DataFrame, slugs: list[str],
 
 def count_by_city(index: DataFrame, slugs: list[str]) -> DataFrame:
     """Rated rows per province, as reported before the category sums."""
-    return rated_restaurants(index, slugs).groupBy("city").agg(F.count(F.lit(1)).alias("count"))
+    return matched(rated_restaurants(index, slugs).groupBy("city").agg(F.count(F.lit(1)).alias("count")))
 
 
 def city_insights_distinct(index: DataFrame, slugs: list[str],
@@ -98,7 +103,7 @@ def city_insights_distinct(index: DataFrame, slugs: list[str],
     rows = rated_restaurants(index, slugs)
     flags = category_flags(F.col("name"), keywords)
     per_link = rows.groupBy("city", "link").agg(*[F.bool_or(f).alias(k) for k, f in flags.items()])
-    return per_link.groupBy("city").agg(
+    return matched(per_link).groupBy("city").agg(
         F.count(F.lit(1)).alias("restaurants"),
         *[F.count_if(F.col(k)).alias(f"sum_{k}") for k in flags],
     )
