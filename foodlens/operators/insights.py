@@ -113,9 +113,8 @@ def mean_aspect_scores_by_city(index: DataFrame, slugs: list[str]) -> DataFrame:
     """Mean of each aspect score per province over distinct records, ignoring placeholders."""
     records = index.select(*RESTAURANT_COLUMNS).dropDuplicates(RESTAURANT_COLUMNS)
     records = records.withColumn("city", province.first_contained(F.col("link"), slugs))
-    records = records.filter(F.col("city").isNotNull())
     means = [F.avg(decimal_value(c)).alias("mean_" + c.removeprefix("score_")) for c in SCORE_COLUMNS]
-    return records.groupBy("city").agg(F.count(F.lit(1)).alias("records"), *means)
+    return matched(records.groupBy("city").agg(F.count(F.lit(1)).alias("records"), *means))
 
 
 def top_rated_per_city(index: DataFrame, slugs: list[str], k: int = 5) -> DataFrame:
@@ -126,13 +125,12 @@ def top_rated_per_city(index: DataFrame, slugs: list[str], k: int = 5) -> DataFr
     in one task.
     """
     rows = index.select("link", "rating", "review_count").filter(F.col("link").isNotNull())
-    rows = rows.withColumn("city", province.first_contained(F.col("link"), slugs))
-    rows = rows.filter(F.col("city").isNotNull())
     rows = rows.withColumn("rating_value", decimal_value("rating")).filter(F.col("rating_value").isNotNull())
-    per_link = rows.groupBy("city", "link").agg(
+    rows = rows.withColumn("city", province.first_contained(F.col("link"), slugs))
+    per_link = matched(rows.groupBy("city", "link").agg(
         F.max("rating_value").alias("rating"),
         F.coalesce(F.max("review_count"), F.lit(0)).cast("bigint").alias("reviews"),
-    )
+    ))
     w = Window.partitionBy("city").orderBy(F.desc("rating"), F.desc("reviews"), F.asc("link"))
     ranked = per_link.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("city", F.col("rank").cast("int"), "link", "rating", "reviews")
@@ -197,8 +195,8 @@ def price_range_by_city(index: DataFrame, slugs: list[str]) -> DataFrame:
     rows = index.select("link", low.alias("low"), high.alias("high")).filter(
         F.col("link").isNotNull() & F.col("low").isNotNull() & F.col("high").isNotNull()
     )
-    rows = rows.withColumn("city", province.first_contained(F.col("link"), slugs)).filter(F.col("city").isNotNull())
-    per_link = rows.groupBy("city", "link").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    rows = rows.withColumn("city", province.first_contained(F.col("link"), slugs))
+    per_link = matched(rows.groupBy("city", "link").agg(F.min("low").alias("low"), F.max("high").alias("high")))
     return per_link.groupBy("city").agg(
         F.count(F.lit(1)).alias("restaurants"),
         F.min("low").alias("min_low"),
