@@ -22,11 +22,6 @@ _INDEX_CITY = """
   FROM restaurant_index r JOIN provinces p ON contains(r.link, p.slug)
   GROUP BY r.doc_id"""
 
-_ROW_CITY = """
-  SELECT r.hit_id, arg_min(p.slug, p.pos) AS city
-  FROM search_rows r JOIN provinces p ON contains(r.link, p.slug)
-  GROUP BY r.hit_id"""
-
 _PUNCT = r"""'!"#$%&''()*+,-./:;<=>?@[\]^_`{|}~'"""
 _SPACES = "'" + " " * 32 + "'"
 

@@ -138,7 +138,6 @@ RAW_SCHEMA = "msg_offset bigint, " + ", ".join(
     f"{c} {'bigint' if c == 'review_count' else 'string'}" for c in schemas.RESTAURANT_COLUMNS
 )
 PREDICTION_SCHEMA = "msg_offset bigint, pos int, comment string, prediction double"
-REJECT_SCHEMA = "msg_offset bigint, value string"
 
 
 def ingest(spark: SparkSession, tables_dir: str, model_path: str | None = None, topic: str | None = None,
