@@ -1,9 +1,9 @@
 """Near-duplicate documents: MinHash bands, odd sketches and a final check on full sets.
 
-Every text becomes its set of word shingles.  MinHash samples of the set serve twice: groups of
-them form band keys that bring similar documents together, and all of them are folded into an
-odd sketch, a small bitmap that keeps the parity of what fell on each bit.  The population
-count of two sketches' XOR estimates the Jaccard similarity, so most false candidates fall away
+Every text becomes its set of word shingles.  MinHash values of the set, taken in groups, form
+band keys that bring similar documents together.  The set's smallest hashes are also folded into
+an odd sketch, a small bitmap that keeps the parity of what fell on each bit.  The population
+count of two sketches' XOR estimates how far the sets differ, so false candidates fall away
 before any shingle set is moved.  Links are confirmed on the full sets.
 """
 
@@ -22,14 +22,15 @@ from foodlens.llm.text_hash import mix, slices, split_words, window_hashes
 from foodlens.workspace import materialize
 
 BANDS, ROWS = 32, 4
-SKETCH_SAMPLES = 256
-SKETCH_WORDS = 8
-#: Standard deviations between the threshold and the sketch estimate at which a pair is given up.
+SKETCH_BITS = 1024
+#: Sets above this size are sketched from their smallest hashes only, about this many.
+SKETCH_SAMPLES = 4096
+#: Standard deviations above the expected XOR count at which a pair is given up.
 MARGIN = 6.0
 #: Members of a shared band key that one task compares with the rest of the key.
 BLOCK = 2000
 
-_SEEDS = mix(np.arange(1, SKETCH_SAMPLES + 1, dtype=np.uint64))
+_SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS | np.uint64(1)).astype(np.uint32)
 _SHIFTS = (_SEEDS >> np.uint64(32)).astype(np.uint32)
 
@@ -52,20 +53,17 @@ def find_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str
     features = materialize(_features(documents, id_col, text_col, shingle_words), "near_dedup", "features")
     filled = features.where("n_shingles > 0 and id is not null")
     classes = materialize(filled.groupBy("digest").agg(F.min("id").alias("rep")), "near_dedup", "classes")
-    reps = materialize(filled.join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
-                       .dropDuplicates(["id"]).select("id", "keys", "sketch"), "near_dedup", "representatives")
-
-    keyed = reps.select("id", F.explode("keys").alias("key"))
+    reps = filled.join(classes.select(F.col("rep").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    keyed = materialize(reps.select("id", F.explode("keys").alias("key")), "near_dedup", "keys")
     shared = materialize(keyed.groupBy("key").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n"))
-                         .where("n > 1"), "near_dedup", "shared_keys")
-    pairs = (keyed.join(shared, "key").where("id <> leader")
-             .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
-    sets = _ShingleSets(documents, id_col, text_col, shingle_words, percent)
-    links = sets.confirm(_similar_sketches(pairs, reps, percent), "led")
+                         .where("n > 1").drop("n"), "near_dedup", "shared_keys")
+    members = materialize(keyed.join(shared, "key"), "near_dedup", "members")
+    sets = _candidate_sets(documents, members, id_col, text_col, shingle_words)
 
+    led = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    links = _confirm(_similar_sketches(led, sets, percent), sets, percent, "led")
     merged = materialize(connected_components(links, "a", "b"), "near_dedup", "merged")
-    apart = _pairs_still_apart(keyed, shared, merged, reps, percent)
-    more = sets.confirm(apart, "apart")
+    more = _confirm(_pairs_still_apart(members, merged, sets, percent), sets, percent, "apart")
     if not more.isEmpty():
         merged = materialize(connected_components(links.unionByName(more), "a", "b"), "near_dedup", "merged")
 
@@ -96,26 +94,21 @@ def _features(documents: DataFrame, id_col: str, text_col: str, width: int) -> D
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, keys, sketches = [], [], [], []
+            counts, digests, keys = [], [], []
             for found in shingle_sets(batch.column(1), width):
                 counts.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                samples = min_hashes(found)
-                keys.append(band_keys(samples) if len(found) else [])
-                sketches.append(odd_sketch(samples) if len(found) else [])
-            longs = pa.list_(pa.int64())
+                keys.append(band_keys(min_hashes(found)) if len(found) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, longs), pa.array(sketches, longs)],
-                ["id", "n_shingles", "digest", "keys", "sketch"])
+                 pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "digest", "keys"])
 
-    return rows.mapInArrow(describe, f"id {id_type}, n_shingles bigint, digest binary, "
-                                     "keys array<bigint>, sketch array<bigint>")
+    return rows.mapInArrow(describe, f"id {id_type}, n_shingles bigint, digest binary, keys array<bigint>")
 
 
 def min_hashes(found: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of ``SKETCH_SAMPLES`` hash functions."""
-    lowest = np.full(SKETCH_SAMPLES, 0xFFFFFFFF, dtype=np.uint32)
+    """The smallest value of the set under each of the bands' hash functions."""
+    lowest = np.full(BANDS * ROWS, 0xFFFFFFFF, dtype=np.uint32)
     short = (found >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(short), 256):
         np.minimum(lowest, (short[start:start + 256, None] * _FACTORS + _SHIFTS).min(axis=0), out=lowest)
@@ -124,58 +117,90 @@ def min_hashes(found: np.ndarray) -> np.ndarray:
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
     """One key per band: equal only when all samples of the band agree."""
-    bands = samples[:BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64)
+    bands = samples.reshape(BANDS, ROWS).astype(np.uint64)
     key = np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in range(ROWS):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + bands[:, row])
     return key.view(np.int64)
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Flip one bit for every (function, minimum) sample; equal samples of two sets cancel."""
-    bits = 64 * SKETCH_WORDS
-    place = (mix(samples.astype(np.uint64) ^ _SEEDS) % np.uint64(bits)).astype(np.int64)
-    odd = (np.bincount(place, minlength=bits) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.int64)
+def odd_sketch(found: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """(halvings, samples, bitmap): flip one bit for each of the set's smallest hashes.
+
+    The samples are all hashes below a limit, which is halved until about ``SKETCH_SAMPLES``
+    remain.  What two sets share cancels in the XOR of their bitmaps.
+    """
+    halvings = max(0, math.ceil(math.log2(len(found) / SKETCH_SAMPLES)))
+    hashes = mix(found)
+    if halvings:
+        hashes = hashes[hashes >> np.uint64(64 - halvings) == 0]
+    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return halvings, len(hashes), np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def most_differing_bits(percent: int) -> int:
-    """The XOR count that a pair at the threshold exceeds only ``MARGIN`` deviations out."""
-    similar, bits = percent / 100, 64 * SKETCH_WORDS
-    differing = SKETCH_SAMPLES * (1 - similar) + MARGIN * math.sqrt(SKETCH_SAMPLES * similar * (1 - similar))
-    expected = bits / 2 * (1 - math.exp(-4 * min(differing, SKETCH_SAMPLES) / bits))
-    return math.ceil(expected + MARGIN / 2 * math.sqrt(expected))
+def _may_be_similar(left: str, right: str, percent: int) -> F.Column:
+    """Whether two sketches (structs) allow for a similarity of ``percent``.
+
+    Sets of m and n elements at the threshold differ in at most (m + n) (100 - p) / (100 + p)
+    elements.  The XOR count never exceeds that number, and for large sets it stays close to its
+    expected value, which is smaller.
+    """
+    x, y = F.col(left), F.col(right)
+    differing = (x["samples"] + y["samples"]) * ((100 - percent) / (100 + percent))
+    differing = differing + F.when(x["halvings"] > 0, MARGIN * F.sqrt(differing)).otherwise(0.0)
+    load = differing / SKETCH_BITS
+    expected = SKETCH_BITS / 2 * (1 - F.exp(-2 * load))
+    spread = SKETCH_BITS / 4 * (1 - F.exp(-4 * load)) - differing * F.exp(-4 * load)
+    most = F.least(differing, expected + MARGIN * F.sqrt(F.greatest(spread, F.lit(0.0))) + 1)
+    count = sum((F.bit_count(x["bits"][i].bitwiseXOR(y["bits"][i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    sizes = percent * F.greatest(x["size"], y["size"]) <= 100 * F.least(x["size"], y["size"])
+    return sizes & ((x["halvings"] != y["halvings"]) | (count <= most))
+
+
+def _candidate_sets(documents: DataFrame, members: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
+    """(id, sketch, shingles) of every document that shares a band key."""
+    texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = texts.join(members.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    id_type = texts.schema["id"].dataType.simpleString()
+    sketch = pa.struct([("halvings", pa.int32()), ("size", pa.int64()), ("samples", pa.int64()), ("bits", pa.list_(pa.int64()))])
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches, packed = [], []
+            for found in shingle_sets(batch.column(1), width):
+                halvings, samples, bits = odd_sketch(found) if len(found) else (0, 0, np.zeros(SKETCH_BITS // 64, np.int64))
+                sketches.append({"halvings": halvings, "size": len(found), "samples": samples, "bits": bits})
+                packed.append(found.tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, sketch), pa.array(packed, pa.binary())],
+                                             ["id", "sketch", "shingles"])
 
-def _sketches_agree(left: str, right: str, percent: int) -> F.Column:
-    differing = sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    return differing <= most_differing_bits(percent)
+    schema = f"id {id_type}, sketch struct<halvings: int, size: bigint, samples: bigint, bits: array<bigint>>, shingles binary"
+    return materialize(texts.mapInArrow(describe, schema), "near_dedup", "sets")
 
 
-def _similar_sketches(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
-    side = lambda name: reps.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+def _similar_sketches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .where(_sketches_agree("sketch_a", "sketch_b", percent)).select("a", "b"))
+            .where(_may_be_similar("sketch_a", "sketch_b", percent)).select("a", "b"))
 
 
-def _pairs_still_apart(keyed: DataFrame, shared: DataFrame, merged: DataFrame, reps: DataFrame,
-                       percent: int) -> DataFrame:
+def _pairs_still_apart(members: DataFrame, merged: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs with a common key, similar sketches and different components.
 
     Members of a key's most common component need no comparison among themselves, so only the
     others are held against all members, in blocks of ``BLOCK``.
     """
-    known = reps.join(merged.withColumnRenamed("node", "id"), "id", "left").select(
+    known = sets.select("id", "sketch").join(merged.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "sketch", F.coalesce("component", "id").alias("component"))
     known = materialize(known, "near_dedup", "known")
-    members = keyed.join(shared.select("key"), "key").join(known.select("id", "component"), "id")
-    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("m"))
+    sizes = (members.join(known.select("id", "component"), "id")
+             .groupBy("key", "component").agg(F.count(F.lit(1)).alias("m")))
     split = materialize(
         sizes.groupBy("key").agg(F.max_by("component", F.struct("m", "component")).alias("main"),
                                  F.sum("m").alias("n"), F.count(F.lit(1)).alias("parts"))
         .where("parts > 1").select("key", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")),
         "near_dedup", "split_keys")
-    inside = materialize(keyed.join(split, "key").join(known, "id"), "near_dedup", "members")
+    inside = materialize(members.select("id", "key").join(split, "key").join(known, "id"), "near_dedup", "split_members")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     every = inside.select("key", block.alias("block"), F.col("id").alias("x"), F.col("component").alias("cx"),
                           F.col("sketch").alias("sx"))
@@ -183,41 +208,24 @@ def _pairs_still_apart(keyed: DataFrame, shared: DataFrame, merged: DataFrame, r
         "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         F.col("id").alias("y"), F.col("component").alias("cy"), F.col("sketch").alias("sy"))
     found = others.join(every, ["key", "block"]).where(
-        (F.col("cx") != F.col("cy")) & _sketches_agree("sx", "sy", percent))
+        (F.col("cx") != F.col("cy")) & _may_be_similar("sx", "sy", percent))
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-class _ShingleSets:
-    """Confirms candidate pairs on the full shingle sets of the documents in them."""
-
-    def __init__(self, documents: DataFrame, id_col: str, text_col: str, width: int, percent: int):
-        self.texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-        self.width, self.percent = width, percent
-
-    def confirm(self, pairs: DataFrame, step: str) -> DataFrame:
-        pairs = materialize(pairs, "near_dedup", f"{step}_pairs")
-        if pairs.isEmpty():
-            return pairs
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = self.texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
-        width, percent = self.width, self.percent
-        id_type = texts.schema["id"].dataType.simpleString()
-
-        def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                packed = [found.tobytes() for found in shingle_sets(batch.column(1), width)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "shingles"])
-
-        def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keep = []
-                for x, y in zip(batch.column(2), batch.column(3)):
-                    left, right = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                    both = len(np.intersect1d(left, right, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(left) + len(right) - both))
-                yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-        sets = materialize(texts.mapInArrow(sets_of, f"id {id_type}, shingles binary"), "near_dedup", f"{step}_sets")
-        side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-        held = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b")
-        return materialize(held.mapInArrow(similar, f"a {id_type}, b {id_type}"), "near_dedup", f"{step}_links")
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int, step: str) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    pairs = materialize(pairs, "near_dedup", f"{step}_pairs")
+    id_type = pairs.schema["a"].dataType.simpleString()
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                left, right = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                both = len(np.intersect1d(left, right, assume_unique=True))
+                keep.append(100 * both >= percent * (len(left) + len(right) - both))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    held = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b")
+    return materialize(held.mapInArrow(similar, f"a {id_type}, b {id_type}"), "near_dedup", f"{step}_links")
