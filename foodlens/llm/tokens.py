@@ -7,7 +7,7 @@ import os
 import numpy as np
 
 #: Distinct words kept per Python worker in each of two generations.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 _open: dict[str, "WordTokenizer"] = {}
 
 
@@ -27,7 +27,8 @@ class WordTokenizer:
     """Token ids of texts for tokenizers that drop white space between words.
 
     Such a tokenizer encodes a text as the concatenation of its words' ids, so each distinct word
-    is encoded once and looked up afterwards.  Words that were not met for a while are forgotten.
+    is encoded once and looked up afterwards.  Where capitals and full stops don't change the rest
+    of a word either, its forms share one encoding.  Words not met for a while are forgotten.
     """
 
     def __init__(self, path: str):
@@ -35,30 +36,43 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
-        joined, parts = self._encode(["It was\n\tred", "It", "was", "red"])[0], self._encode(["It", "was", "red"])
-        if joined != b"".join(parts):
+        if self._encode(["It was\n\tred"]) != [b"".join(self._encode(["It", "was", "red"]))]:
             raise ValueError(f"{path} keeps white space; its words can't be encoded one by one")
+        whole, parts = self._encode(["RED1.,", "Red."]), self._encode(["red1", ".,", "red", "."])
+        self.folds = whole == [b"".join(parts[:2]), b"".join(parts[2:])]
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; many short texts go through the tokenizer in one call."""
         found = self.model.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        lengths = np.cumsum([len(e.ids) for e in found]).tolist()
+        joined = np.fromiter((i for e in found for i in e.ids), dtype="<u4").tobytes()
+        return [joined[4 * a:4 * b] for a, b in zip([0, *lengths], lengths)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Put the ids of new words into the recent generation."""
+        recent, older, parts, new = self.recent, self.older, {}, {}
+        for word in words:
+            if (ids := older.get(word)) is not None:
+                recent[word] = ids
+                continue
+            low = word.lower() if self.folds else word
+            stem = low.rstrip(b".,") if self.folds else low
+            split = (stem, low[len(stem):]) if stem[-1:].isalnum() else (low, b"")
+            parts[word] = split
+            new.update((p, None) for p in split if p and p not in recent)
+        recent.update(zip(new, self._encode([p.decode("utf-8") for p in new])))
+        for word, (stem, end) in parts.items():
+            recent[word] = recent[stem] + recent[end] if end else recent[stem]
 
     def encode(self, text: bytes) -> bytes:
         """Ids of one UTF-8 text as little-endian 32-bit numbers."""
         words = text.split()
-        recent = self.recent
-        missing = [w for w in set(words) if w not in recent]
+        missing = [w for w in set(words) if w not in self.recent]
         if missing:
-            if len(recent) > CACHED_WORDS:
-                self.older, self.recent = recent, {}
-                recent, missing = self.recent, list(set(words))
-            new = []
-            for word in missing:
-                if (ids := self.older.get(word)) is None:
-                    new.append(word)
-                else:
-                    recent[word] = ids
-            recent.update(zip(new, self._encode([w.decode("utf-8") for w in new])))
-        return b"".join([recent[w] for w in words])
+            if len(self.recent) > CACHED_WORDS:
+                self.older, self.recent = self.recent, {}
+                missing = list(set(words))
+            self._learn(missing)
+        return b"".join(map(self.recent.__getitem__, words))
