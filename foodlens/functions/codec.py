@@ -7,18 +7,13 @@ All parsing is Spark's own JSON reader, on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from foodlens.schemas import RESTAURANT, RESTAURANT_COLUMNS, SCHEME_PATTERN, WIRE_NAMES
 
-_CORRUPT = "_corrupt_record"
-
-# Every wire field as text, plus Spark's corrupt-record column to tell objects from the rest.
-TEXT_FIELDS = T.StructType(
-    [T.StructField(WIRE_NAMES[c], T.StringType(), True) for c in RESTAURANT_COLUMNS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+# Every wire field as text.
+TEXT_FIELDS = T.StructType([T.StructField(WIRE_NAMES[c], T.StringType(), True) for c in RESTAURANT_COLUMNS])
 COUNT_FIELD = T.StructType([T.StructField(WIRE_NAMES["review_count"], T.LongType(), True)])
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -27,36 +22,58 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_text_fields(value: Column | str) -> Column:
-    return F.from_json(_c(value), TEXT_FIELDS, {"columnNameOfCorruptRecord": _CORRUPT})
+_END = "~end~"
+
+
+def parse_single(value: Column | str) -> Column:
+    """The message as a variant when it is exactly one JSON value, else NULL.
+
+    Spark's parser ignores what follows the first value, so the message is parsed as the first
+    element of an array that must end with a marker.  Repeated keys are accepted.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), _c(value), F.lit(f',"{_END}"]')))
+    ends = F.try_variant_get(listed, "$[1]", "string") == _END
+    return F.when(ends, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def is_object(value: Column | str) -> Column:
+    """True when the message is exactly one JSON object (NULL gives false)."""
+    return F.coalesce(F.schema_of_variant(parse_single(value)).startswith("OBJECT"), F.lit(False))
 
 
-def is_object(parsed: Column) -> Column:
-    """True when the message parsed as one JSON object (NULL input gives false)."""
-    return parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+def _number_as_written(value: Column, name: str) -> Column:
+    """The text of the last number under ``name``, whose letters may be escaped; '' if there is none."""
+    letters = [c if ord(c) < 128 else f"(?:{c}|\\\\u(?i:{ord(c):04x}))" for c in name]
+    return F.regexp_extract(value, r'(?s).*"' + "".join(letters) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
 
 
 def decode_records(messages: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Messages to restaurant rows under English names, with a ``valid`` flag.
 
-    Invalid messages (not one JSON object) keep their row with all twelve fields NULL.
+    Invalid messages (not one JSON object) keep their row with all twelve fields NULL.  A rating
+    sent as a number keeps its spelling, such as ``5.70``.
     """
     keep = keep if keep is not None else [c for c in messages.columns if c != value]
-    parsed = parse_text_fields(value)
+    text = F.from_json(_c(value), TEXT_FIELDS)
     count = F.from_json(_c(value), COUNT_FIELD).getField(WIRE_NAMES["review_count"])
-    staged = messages.select(*keep, F.col(value).alias("_value"), parsed.alias("_p"), count.alias("_n"))
-    valid = is_object(F.col("_p"))
+    rating = F.try_variant_get(parse_single(value), f'$["{WIRE_NAMES["rating"]}"]', "variant")
+    numeric = F.schema_of_variant(rating).rlike("INT|DECIMAL|DOUBLE|FLOAT")
+    staged = messages.select(*keep, F.col(value).alias("_value"), is_object(value).alias("valid"), text.alias("_p"),
+                             count.alias("_n"), numeric.alias("_numeric"))
     fields = []
     for c in RESTAURANT_COLUMNS:
         v = F.col("_n") if c == "review_count" else F.col("_p").getField(WIRE_NAMES[c])
-        fields.append(F.when(valid, v).alias(c))
-    return staged.select(*keep, valid.alias("valid"), *fields, F.col("_value").alias(value))
+        if c == "rating":
+            v = F.when(F.col("_numeric"), _number_as_written(F.col("_value"), WIRE_NAMES[c])).otherwise(v)
+        fields.append(F.when(F.col("valid"), v).alias(c))
+    return staged.select(*keep, "valid", *fields, F.col("_value").alias(value))
 
 
 def message_reason(value: Column | str) -> Column:
     """Why a message cannot be used, or 'ok'; the first applicable reason wins."""
     value = _c(value)
-    parsed = F.try_parse_json(value)
+    parsed = parse_single(value)
     link = F.try_variant_get(parsed, "$.Link", "variant")
     link_text = F.try_variant_get(parsed, "$.Link", "string")
     count = F.try_variant_get(parsed, f'$["{WIRE_NAMES["review_count"]}"]', "variant")

@@ -7,19 +7,15 @@ stay, so loading the same file again leaves the table unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from foodlens.functions.codec import is_object
 from foodlens.operators.tables import assign_ordinal_ids
 from foodlens.sources import versioned
 
 DOCUMENT_SCHEMA = "id bigint, doc string"
 
 
-def is_json_object(col: Column) -> Column:
-    parsed = F.try_parse_json(col)
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-
-
 def upsert_by_id(current: DataFrame | None, new: DataFrame, key: str = "id") -> DataFrame:
     if current is None:
         return new
@@ -33,7 +29,7 @@ def load_documents(spark: SparkSession, path: str, table: str, report: str | Non
     ``report`` (default: ``<table>_report``).
     """
     lines = assign_ordinal_ids(spark.read.text(path))
-    checked = lines.select("id", F.col("value").alias("doc"), is_json_object("value").alias("ok"))
+    checked = lines.select("id", F.col("value").alias("doc"), is_object("value").alias("ok"))
     counts = checked.agg(
         F.count(F.lit(1)).alias("lines"), F.count_if("ok").alias("documents"), F.count_if(~F.col("ok")).alias("skipped")
     )

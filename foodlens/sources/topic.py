@@ -28,8 +28,9 @@ def read_stream(spark: SparkSession, topic: str, schema: T.StructType = schemas.
 
     File topics take the declared schema and read new files as they land.  A Kafka topic
     (``format="kafka"``, with ``subscribe``, ``kafka.bootstrap.servers`` and any credentials in
-    ``options``) is mapped onto the message schema: its offset is ``msg_offset``, its timestamp
-    ``arrived_at`` and its value, as UTF-8 text, ``value``.
+    ``options``) is mapped onto the message schema: its partition and offset together are
+    ``msg_offset`` (unique, in order within a partition), its timestamp ``arrived_at`` and its
+    value, as UTF-8 text, ``value``.
     """
     reader = spark.readStream.format(format).options(**(options or {}))
     if format in FILE_FORMATS:
@@ -39,7 +40,7 @@ def read_stream(spark: SparkSession, topic: str, schema: T.StructType = schemas.
         return reader.load(topic)
     if format == "kafka":
         raw = reader.load()
-        return raw.select(F.col("offset").alias("msg_offset"), F.col("timestamp").alias("arrived_at"),
+        return raw.select((F.col("partition") * F.lit(1 << 48) + F.col("offset")).alias("msg_offset"), F.col("timestamp").alias("arrived_at"),
                           F.col("value").cast("string").alias("value"))
     return reader.load(topic)
 

@@ -5,20 +5,20 @@ read, and writes its outputs once per micro-batch.  By default a job processes w
 available and stops (``availableNow``); a deployment passes a processing-time trigger to keep
 it running.  The returned DataFrame is the job's final table, read from its outputs.
 
-Three kinds of state are used:
-
-* Structured Streaming aggregation state for windowed monitors (with a watermark where a
-  bound on lateness is part of the job's definition);
-* per-batch partial aggregates, summed when read, for totals that must also feed side
-  outputs (rejects) from the same batch;
-* ``applyInPandasWithState`` for the per-link rating history.
+Messages may arrive in any order and in any number of batches; no job drops one for being late.
+Every batch appends what it saw in a form that can be combined in any order, and the final table
+is the combination:
+
+* counts per time window are summed when read, so a batch costs the same however long the job has
+  been running;
+* small tables (totals per province, one row per link) are merged forward from batch to batch;
+* rating changes are derived in offset order from the ratings of all batches.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from foodlens import schemas, workspace
 from foodlens.functions import codec, province
@@ -26,9 +26,8 @@ from foodlens.operators import feed as feed_ops
 from foodlens.operators import insights, scoring
 from foodlens.plans import feed as feed_sql
 from foodlens.sources import topic as topics
-from foodlens.sources import versioned
 from foodlens.sources.tables import open_tables
-from foodlens.streaming.sinks import BatchTable, count_per_interval, run_batches
+from foodlens.streaming.sinks import BatchTable, RunningTable, count_per_interval, run_batches
 
 DECODED_COLUMNS = ["msg_offset", *schemas.RESTAURANT_COLUMNS]
 
@@ -60,76 +59,61 @@ def _decoded(batch: DataFrame) -> DataFrame:
     return codec.decode_records(batch, keep=["msg_offset", "arrived_at"])
 
 
-def _latest_rows(changes: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    values = [c for c in changes.columns if c not in keys and c != order]
-    best = F.max_by(F.struct(*values), F.col(order)).alias("v")
-    return changes.groupBy(*keys).agg(best).select(*keys, "v.*")
-
+def _summed(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up partial counts; every column that is not a key is a count."""
+    return parts.groupBy(*keys).agg(*(F.sum(c).cast("bigint").alias(c) for c in parts.columns if c not in keys))
 
-def _update_mode(job: Job, aggregated: DataFrame, name: str, trigger: dict | None) -> BatchTable:
-    """Run an update-mode aggregation; the final table is each key's last emitted row."""
-    out = job.table(name)
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        out.write(df.withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-    run_batches(aggregated, handle, job.checkpoint(), trigger, output_mode="update")
-    return out
+def _windowed(job: Job, count, keys: list[str], schema: str, trigger: dict | None,
+              max_files_per_trigger: int | None) -> DataFrame:
+    """Append each batch's counts per window; late messages add to their own window at any time."""
+    parts = job.table("counts")
+    run_batches(_feed_stream(job, max_files_per_trigger), lambda batch, i: parts.write(count(batch), i),
+                job.checkpoint(), trigger)
+    return _summed(parts.read(schema), keys)
 
 
 # --- windowed monitors ----------------------------------------------------------------------
 
 def arrivals_per_10s(spark: SparkSession, tables_dir: str, topic: str | None = None, root: str | None = None,
                      trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages per 10-second arrival window, epoch-aligned in UTC; late messages still count.
-
-    No watermark: a late message must still reach its own window, so the state is one counter
-    per 10-second window.
-    """
+    """Messages per 10-second arrival window, epoch-aligned in UTC; late messages still count."""
     job = Job(spark, "arrivals_per_10s", tables_dir, topic, root)
-    counts = count_per_interval(_feed_stream(job, max_files_per_trigger), "arrived_at", "10 seconds")
-    out = _update_mode(job, counts, "changes", trigger)
-    schema = "window_start timestamp, count bigint, batch_id int"
-    return _latest_rows(out.read(schema), ["window_start"])
+    return _windowed(job, lambda batch: count_per_interval(batch, "arrived_at", "10 seconds"), ["window_start"],
+                     "window_start timestamp, count bigint", trigger, max_files_per_trigger)
 
 
 def stream_city_counts_per_hour(spark: SparkSession, tables_dir: str, topic: str | None = None,
                                 root: str | None = None, trigger: dict | None = None,
-                                lateness: str = "10 minutes",
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Valid messages per province and hour of arrival; windows stay open for ``lateness``."""
+    """Valid messages per province and hour of arrival; late messages still count."""
     job = Job(spark, "stream_city_counts_per_hour", tables_dir, topic, root)
     slugs = province.gazetteer_slugs(open_tables(spark, tables_dir).provinces)
-    decoded = _decoded(_feed_stream(job, max_files_per_trigger)).filter("valid")
-    counts = decoded.withWatermark("arrived_at", lateness).groupBy(
-        F.window("arrived_at", "1 hour").start.alias("window_start"),
-        province.city_or_unknown("link", slugs).alias("city"),
-    ).count()
-    out = _update_mode(job, counts, "changes", trigger)
-    schema = "window_start timestamp, city string, count bigint, batch_id int"
-    return _latest_rows(out.read(schema), ["window_start", "city"])
+
+    def count(batch: DataFrame) -> DataFrame:
+        return _decoded(batch).filter("valid").groupBy(
+            F.window("arrived_at", "1 hour").start.alias("window_start"), province.city_or_unknown("link", slugs).alias("city"),
+        ).agg(F.count(F.lit(1)).alias("count"))
+
+    return _windowed(job, count, ["window_start", "city"], "window_start timestamp, city string, count bigint", trigger,
+                     max_files_per_trigger)
 
 
 def stream_message_quality_per_hour(spark: SparkSession, tables_dir: str, topic: str | None = None,
                                     root: str | None = None, trigger: dict | None = None,
-                                    lateness: str = "10 minutes",
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Per arrival hour: total, valid, invalid (not one JSON object) and empty messages."""
     job = Job(spark, "stream_message_quality_per_hour", tables_dir, topic, root)
-    stream = _feed_stream(job, max_files_per_trigger)
-    valid = codec.is_object(codec.parse_text_fields("value"))
-    empty = F.col("value") == ""
-    counts = stream.withWatermark("arrived_at", lateness).groupBy(
-        F.window("arrived_at", "1 hour").start.alias("window_start")
-    ).agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(valid).alias("valid"),
-        F.count_if(~valid & ~empty).alias("invalid"),
-        F.count_if(empty).alias("empty"),
-    )
-    out = _update_mode(job, counts, "changes", trigger)
-    schema = "window_start timestamp, total bigint, valid bigint, invalid bigint, empty bigint, batch_id int"
-    return _latest_rows(out.read(schema), ["window_start"])
+
+    def count(batch: DataFrame) -> DataFrame:
+        checked = batch.select("arrived_at", codec.is_object("value").alias("ok"), (F.col("value") == "").alias("blank"))
+        return checked.groupBy(F.window("arrived_at", "1 hour").start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("total"), F.count_if("ok").alias("valid"),
+            F.count_if(~F.col("ok") & ~F.col("blank")).alias("invalid"), F.count_if("blank").alias("empty"))
+
+    return _windowed(job, count, ["window_start"],
+                     "window_start timestamp, total bigint, valid bigint, invalid bigint, empty bigint", trigger,
+                     max_files_per_trigger)
 
 
 # --- per-batch fan-out ------------------------------------------------------------------------
@@ -200,16 +184,11 @@ def stream_capped_batches(spark: SparkSession, tables_dir: str, cap: int = 10, t
     return kept.read(RAW_SCHEMA)
 
 
-def _partial_totals(job: Job, stream: DataFrame, partial, keys: list[str], sums: list[str], schema: str,
-                    trigger: dict | None, rejects: bool = False) -> DataFrame:
-    """Run per-batch partial aggregates; the totals are their sums, refreshed after each batch."""
-    parts = job.table("partials")
+def _running_totals(job: Job, stream: DataFrame, partial, keys: list[str], schema: str, trigger: dict | None,
+                    rejects: bool = False) -> DataFrame:
+    """Add each batch's partial counts to the totals of the batch before it."""
+    totals = RunningTable(job.table("totals"), schema, lambda rows: _summed(rows, keys).coalesce(1))
     bad = job.table("rejects")
-    totals_root = f"{job.root}/totals"
-
-    def totals() -> DataFrame:
-        p = parts.read(schema)
-        return p.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -217,13 +196,12 @@ def _partial_totals(job: Job, stream: DataFrame, partial, keys: list[str], sums:
             if rejects:
                 decoded = _decoded(batch)
                 bad.write(decoded.filter(~F.col("valid")).select("msg_offset", "value"), batch_id)
-            parts.write(partial(batch), batch_id)
+            totals.add(partial(batch), batch_id)
         finally:
             batch.unpersist()
-        versioned.write_version(totals().coalesce(1), totals_root)
 
     run_batches(stream, handle, job.checkpoint(), trigger)
-    return totals()
+    return totals.read()
 
 
 INSIGHT_SUMS = ["sum_cafe", "sum_lau_nuong", "sum_pho", "sum_banh_mi"]
@@ -240,8 +218,7 @@ def stream_city_insights(spark: SparkSession, tables_dir: str, topic: str | None
         decoded = _decoded(batch).filter("valid").select(*schemas.RESTAURANT_COLUMNS)
         return insights.city_insights(decoded, slugs)
 
-    return _partial_totals(job, _feed_stream(job), partial, ["city"], INSIGHT_SUMS, INSIGHT_PARTIALS, trigger,
-                           rejects=True)
+    return _running_totals(job, _feed_stream(job), partial, ["city"], INSIGHT_PARTIALS, trigger, rejects=True)
 
 
 def stream_comment_sentiment_by_city(spark: SparkSession, tables_dir: str, model_path: str | None = None,
@@ -262,7 +239,7 @@ def stream_comment_sentiment_by_city(spark: SparkSession, tables_dir: str, model
             F.count(F.lit(1)).alias("pieces"), F.count_if(F.col("prediction") == 1.0).alias("positive")
         )
 
-    return _partial_totals(job, _feed_stream(job), partial, ["city"], ["pieces", "positive"],
+    return _running_totals(job, _feed_stream(job), partial, ["city"],
                            "city string, pieces bigint, positive bigint", trigger)
 
 
@@ -272,14 +249,13 @@ def index_stream_city_insights(spark: SparkSession, tables_dir: str, index_folde
     """The flagship totals over the index folder as crawls append files to it.
 
     The checkpoint records which files were read, so a restart counts no file twice; each
-    batch's totals are a partial sum and the table is their sum.
+    batch adds its totals to those of the batch before.
     """
     job = Job(spark, "index_stream_city_insights", tables_dir, index_folder, root, table="restaurant_index")
     slugs = province.gazetteer_slugs(open_tables(spark, tables_dir).provinces)
     stream = topics.read_stream(spark, job.topic, schemas.RESTAURANT_INDEX, job.format, job.options,
                                 max_files_per_trigger=max_files_per_trigger)
-    return _partial_totals(job, stream, lambda b: insights.city_insights(b, slugs), ["city"], INSIGHT_SUMS,
-                           INSIGHT_PARTIALS, trigger)
+    return _running_totals(job, stream, lambda b: insights.city_insights(b, slugs), ["city"], INSIGHT_PARTIALS, trigger)
 
 
 # --- per-link state -----------------------------------------------------------------------------
@@ -290,103 +266,79 @@ LATEST_SCHEMA = "link string, msg_offset bigint, " + ", ".join(
 
 
 def stream_latest_by_link(spark: SparkSession, tables_dir: str, topic: str | None = None, root: str | None = None,
-                          trigger: dict | None = None) -> DataFrame:
-    """Current record per link, upserted from the stream; a smaller offset never replaces a larger one.
-
-    Each batch appends its own latest row per link to a change table; when the run stops, the
-    target table is rewritten as a new version holding the largest-offset row per link.
-    Replaying a batch or restarting adds no change twice, so the table stays the same.
-    """
+                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current record per link, upserted by every batch; a smaller offset never replaces a larger one."""
     job = Job(spark, "stream_latest_by_link", tables_dir, topic, root)
-    changes = job.table("changes")
+    table = RunningTable(job.table("table"), LATEST_SCHEMA,
+                         lambda rows: feed_ops.latest_by_link(rows.withColumn("valid", F.lit(True))))
+    run_batches(_feed_stream(job, max_files_per_trigger),
+                lambda batch, i: table.add(feed_ops.latest_by_link(_decoded(batch)), i), job.checkpoint(), trigger)
+    return table.read()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changes.write(feed_ops.latest_by_link(_decoded(batch)), batch_id)
 
-    run_batches(_feed_stream(job), handle, job.checkpoint(), trigger)
-    all_changes = changes.read(LATEST_SCHEMA).withColumn("valid", F.lit(True))
-    return versioned.replace(feed_ops.latest_by_link(all_changes), f"{job.root}/table")
+#: Offsets per range when a link's ratings are put in order; a range of one link is one group.
+OFFSET_RANGE = 100_000
 
 
-def _rating_history():
-    """State per link: the offset and rating of its last considered message."""
+def rating_changes(ratings: DataFrame, offset_range: int = OFFSET_RANGE) -> DataFrame:
+    """(msg_offset, link, old_rating, new_rating) where a link's rating differs from the one before.
 
-    def step(key, batches, state):
-        import pandas as pd
-
-        link = key[0]
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("msg_offset", kind="stable")
-        if state.exists:
-            last_offset, last_rating = state.get
-        else:
-            last_offset, last_rating = None, None
-        rows = []
-        for off, rating in zip(pdf["msg_offset"], pdf["rating"]):
-            off = int(off)
-            if last_offset is not None and off <= last_offset:
-                continue
-            if last_rating is not None and rating != last_rating:
-                rows.append((off, link, last_rating, rating))
-            last_offset, last_rating = off, rating
-        state.update((last_offset, last_rating))
-        yield pd.DataFrame(rows, columns=["msg_offset", "link", "old_rating", "new_rating"])
-
-    return step
+    Ratings are compared within ranges of offsets, and each range starts from the last rating of
+    the link's range before it, so a link with very many messages is spread over many groups.
+    """
+    ranged = ratings.withColumn("range", F.floor(F.col("msg_offset") / offset_range))
+    last = ranged.groupBy("link", "range").agg(F.max_by("rating", "msg_offset").alias("last"))
+    before = last.select("link", "range", F.lag("last").over(Window.partitionBy("link").orderBy("range")).alias("before"))
+    own = F.lag("rating").over(Window.partitionBy("link", "range").orderBy("msg_offset"))
+    compared = ranged.withColumn("own", own).join(before, ["link", "range"])
+    return compared.select("msg_offset", "link", F.coalesce("own", "before").alias("old_rating"),
+                           F.col("rating").alias("new_rating")).where("old_rating <> new_rating")
 
 
 def stream_rating_changes(spark: SparkSession, tables_dir: str, topic: str | None = None, root: str | None = None,
                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An event whenever a link's rating differs from its previous message's rating.
-
-    The last (offset, rating) per link is Structured Streaming state, kept across batches and
-    restarts by the checkpoint.  Messages are taken in offset order within a batch; a message
-    whose offset is below the link's last processed offset, arriving in a later batch, is
-    skipped rather than re-ordered.  One link's messages of one micro-batch form one pandas
-    group, so bound the batch (``max_files_per_trigger``, or ``maxOffsetsPerTrigger`` for Kafka)
-    when one chain store can dominate the topic.
+    """An event whenever a link's rating differs from its previous message's rating, in offset order.
+
+    Batches append the ratings they bring; events are derived from all of them, so a message that
+    arrives late takes its place in the order and no event depends on how the topic was cut.
     """
     job = Job(spark, "stream_rating_changes", tables_dir, topic, root)
-    considered = _decoded(_feed_stream(job, max_files_per_trigger)).filter(
-        "valid AND link IS NOT NULL AND rating IS NOT NULL"
-    ).select("link", "msg_offset", "rating")
-    events = considered.groupBy("link").applyInPandasWithState(
-        _rating_history(),
-        outputStructType="msg_offset bigint, link string, old_rating string, new_rating string",
-        stateStructType="last_offset bigint, last_rating string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    out = job.table("events")
-    run_batches(events, lambda df, b: out.write(df, b), job.checkpoint(), trigger)
-    return out.read("msg_offset bigint, link string, old_rating string, new_rating string")
+    ratings = job.table("ratings")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rated = _decoded(batch).filter("valid AND link IS NOT NULL AND rating IS NOT NULL")
+        ratings.write(rated.select("link", "msg_offset", "rating"), batch_id)
+
+    run_batches(_feed_stream(job, max_files_per_trigger), handle, job.checkpoint(), trigger)
+    return rating_changes(ratings.read("link string, msg_offset bigint, rating string"))
 
 
 def stream_dedupe_replays(spark: SparkSession, tables_dir: str, topic: str | None = None, root: str | None = None,
-                          trigger: dict | None = None, memory: str = "1 hour") -> DataFrame:
+                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each distinct non-empty message once, with its first offset and number of copies.
 
-    Two queries share the topic: one appends the first copy of each message to the
-    de-duplicated topic, remembering values only for ``memory`` of arrival time; the other
-    appends per-batch (value, first offset, copies) partials, summed when read.
+    Every batch appends the messages that no earlier batch had to the de-duplicated topic, and
+    counts the copies it saw under the message's SHA-256; only these digests are compared.
     """
     job = Job(spark, "stream_dedupe_replays", tables_dir, topic, root)
-    stream = _feed_stream(job).filter(F.col("value") != "")
-    first_copies = stream.withWatermark("arrived_at", memory).dropDuplicatesWithinWatermark(["value"])
-    q = (first_copies.writeStream.format("parquet").option("path", f"{job.root}/deduplicated_topic")
-         .option("checkpointLocation", job.checkpoint("first_copies")).trigger(**(trigger or {"availableNow": True}))
-         .start())
-    parts = job.table("copies")
+    copies, fresh = job.table("copies"), job.table("deduplicated_topic")
+    counted = "digest string, msg_offset bigint, copies bigint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parts.write(batch.groupBy("value").agg(F.min("msg_offset").alias("msg_offset"),
-                                               F.count(F.lit(1)).alias("copies")), batch_id)
-
-    run_batches(stream, handle, job.checkpoint("copies"), trigger)
-    if not trigger or trigger.get("availableNow"):
-        q.awaitTermination()
-    p = parts.read("value string, msg_offset bigint, copies bigint")
-    return p.groupBy("value").agg(F.min("msg_offset").alias("msg_offset"), F.sum("copies").cast("bigint").alias("copies")) \
-        .select("msg_offset", "value", "copies")
+        seen = batch.filter(F.col("value") != "").groupBy(F.sha2("value", 256).alias("digest")).agg(
+            F.min("msg_offset").alias("msg_offset"), F.count(F.lit(1)).alias("copies"), F.min("value").alias("value"))
+        seen = seen.persist()
+        try:
+            known = copies.read(counted, before=batch_id).select("digest")
+            fresh.write(seen.join(known, "digest", "left_anti").select("digest", "value"), batch_id)
+            copies.write(seen.drop("value"), batch_id)
+        finally:
+            seen.unpersist()
+
+    run_batches(_feed_stream(job, max_files_per_trigger), handle, job.checkpoint(), trigger)
+    totals = copies.read(counted).groupBy("digest").agg(F.min("msg_offset").alias("msg_offset"),
+                                                        F.sum("copies").cast("bigint").alias("copies"))
+    return fresh.read("digest string, value string").join(totals, "digest").select("msg_offset", "value", "copies")
 
 
 # --- reference SQL (final results over the whole topic) ----------------------------------------

@@ -36,12 +36,13 @@ class BatchTable:
         )
         return f"{batch_dir.toString()}/{attempts[0]}" if attempts else None
 
-    def has_batch(self, batch_id: int) -> bool:
-        return self._complete(self._Path(f"{self.root}/batch_id={batch_id:012d}")) is not None
+    def batch_path(self, batch_id: int) -> str | None:
+        """The complete attempt of a batch, if it has one."""
+        return self._complete(self._Path(f"{self.root}/batch_id={batch_id:012d}"))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write a batch's rows unless that batch already has a complete attempt."""
-        if self.has_batch(batch_id):
+        if self.batch_path(batch_id) is not None:
             return
         df.write.parquet(f"{self.root}/batch_id={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
@@ -57,9 +58,11 @@ class BatchTable:
                     out.append(done)
         return out
 
-    def read(self, schema: T.StructType | str | None = None) -> DataFrame:
-        """All complete batches; an empty frame of ``schema`` when there are none."""
+    def read(self, schema: T.StructType | str | None = None, before: int | None = None) -> DataFrame:
+        """All complete batches (or those ``before`` one); an empty frame of ``schema`` when there are none."""
         paths = self.paths()
+        if before is not None:
+            paths = [p for p in paths if int(p.rsplit("batch_id=", 1)[1].split("/")[0]) < before]
         if not paths:
             if schema is None:
                 raise ValueError(f"no complete batch under {self.root}")
@@ -70,6 +73,29 @@ class BatchTable:
         return reader.parquet(*paths)
 
 
+class RunningTable:
+    """A table that every batch replaces by merging its own rows into the previous state.
+
+    Each state is one batch folder, so a replayed batch finds its state written and changes
+    nothing.  Only the newest state is read; earlier ones are listed once, when the job starts.
+    """
+
+    def __init__(self, states: BatchTable, schema: T.StructType | str, merge: Callable[[DataFrame], DataFrame]):
+        self.states, self.schema, self.merge = states, schema, merge
+        self.newest = (states.paths() or [None])[-1]
+
+    def read(self) -> DataFrame:
+        spark = self.states.spark
+        return spark.read.schema(self.schema).parquet(self.newest) if self.newest else spark.createDataFrame([], self.schema)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        done = self.states.batch_path(batch_id)
+        if done is None:
+            self.states.write(self.merge(self.read().unionByName(rows)), batch_id)
+            done = self.states.batch_path(batch_id)
+        self.newest = done
+
+
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                 trigger: dict | None = None, output_mode: str = "append") -> StreamingQuery:
     """Run ``handle`` on every non-empty micro-batch; by default process what is available, then stop.
@@ -90,6 +116,6 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     return query
 
 
-def count_per_interval(stream: DataFrame, time_col: str, interval: str = "10 seconds") -> DataFrame:
-    """Messages per tumbling interval of ``time_col``, aligned to the epoch."""
-    return stream.groupBy(F.window(time_col, interval).start.alias("window_start")).count()
+def count_per_interval(rows: DataFrame, time_col: str, interval: str = "10 seconds") -> DataFrame:
+    """Rows per tumbling interval of ``time_col``, aligned to the epoch."""
+    return rows.groupBy(F.window(time_col, interval).start.alias("window_start")).agg(F.count(F.lit(1)).alias("count"))

@@ -58,18 +58,34 @@ def test_stream_final_result(spark, job, sql):
 
 
 def _split_topic(spark, scratch, parts=4):
-    """Spread the topic over several files, as a broker would deliver it over time."""
+    """Deal the topic out over several files in mixed order, one batch each."""
     feed = spark.read.parquet(os.path.join(FOLDER, "feed_messages.parquet"))
     topic = os.path.join(scratch, "topic")
-    bounds = feed.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    step = (bounds[1] - bounds[0]) // parts + 1
     for i in range(parts):
-        lo = bounds[0] + i * step
-        feed.filter((F.col("msg_offset") >= lo) & (F.col("msg_offset") < lo + step)).coalesce(1) \
-            .write.parquet(os.path.join(topic, f"part{i}"))
+        feed.filter(F.col("msg_offset") % parts == i).coalesce(1).write.parquet(os.path.join(topic, f"part{i}"))
     return topic + "/*/*.parquet"
 
 
+ANY_ORDER = [jobs.arrivals_per_10s, jobs.stream_message_quality_per_hour, jobs.stream_city_counts_per_hour,
+             jobs.stream_dedupe_replays, jobs.stream_rating_changes, jobs.stream_latest_by_link]
+
+
+@pytest.mark.parametrize("job", ANY_ORDER, ids=[j.__name__ for j in ANY_ORDER])
+def test_mixed_batches_and_a_restart_lose_nothing(spark, scratch_dir, job):
+    topic, root = _split_topic(spark, scratch_dir, parts=3), os.path.join(scratch_dir, "run")
+    sql = dict(CASES)[job]
+    for _ in range(2):
+        assert_same(job(spark, FOLDER, topic=topic, root=root, max_files_per_trigger=1), sql, FOLDER)
+
+
+def test_rating_changes_across_offset_ranges(spark):
+    rows = [("a", 1, "7.0"), ("a", 2, "7.0"), ("a", 12, "8.0"), ("a", 35, "8.0"), ("a", 36, "7.5"), ("b", 5, "1.0")]
+    ratings = spark.createDataFrame(rows, "link string, msg_offset long, rating string")
+    for size in (1, 10, 1000):
+        got = sorted(tuple(r) for r in jobs.rating_changes(ratings, size).collect())
+        assert got == [(12, "a", "7.0", "8.0"), (36, "a", "8.0", "7.5")]
+
+
 def test_ingest_restart_adds_nothing(spark, scratch_dir):
     topic = _split_topic(spark, scratch_dir)
     root = os.path.join(scratch_dir, "ingest")
@@ -81,13 +97,6 @@ def test_ingest_restart_adds_nothing(spark, scratch_dir):
     _same(again, whole)
 
 
-def test_rating_changes_across_batches(spark, scratch_dir):
-    topic = _split_topic(spark, scratch_dir, parts=3)
-    got = jobs.stream_rating_changes(spark, FOLDER, topic=topic, root=os.path.join(scratch_dir, "r"),
-                                     max_files_per_trigger=1)
-    assert_same(got, jobs.STREAM_RATING_CHANGES_SQL, FOLDER)
-
-
 def test_replayed_batch_is_written_once(spark, scratch_dir):
     from foodlens.streaming.sinks import BatchTable
 
@@ -119,13 +128,3 @@ def test_index_stream_picks_up_appended_files(spark, scratch_dir):
     b.write.parquet(os.path.join(folder, "crawl2"))
     got = jobs.index_stream_city_insights(spark, FOLDER, index_folder=files, root=root)
     assert_same(got, insight_jobs.CITY_INSIGHTS_SQL, FOLDER)
-
-
-def test_hourly_counts_over_several_batches(spark, scratch_dir):
-    topic = _split_topic(spark, scratch_dir, parts=4)
-    got = jobs.stream_city_counts_per_hour(spark, FOLDER, topic=topic, root=os.path.join(scratch_dir, "h"),
-                                           max_files_per_trigger=1)
-    assert_same(got, jobs.STREAM_CITY_COUNTS_PER_HOUR_SQL, FOLDER)
-    arrivals = jobs.arrivals_per_10s(spark, FOLDER, topic=topic, root=os.path.join(scratch_dir, "a"),
-                                     max_files_per_trigger=1)
-    assert_same(arrivals, jobs.ARRIVALS_PER_10S_SQL, FOLDER)
