@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from foodlens.operators import brands
 from foodlens.operators.listings import plan_fetches
 from foodlens.schemas import DETAIL_COLUMNS, LISTING_COLUMNS, NO_DATA, SCORE_COLUMNS
+from foodlens.workspace import materialize
 
 
 def placeholder() -> list:
@@ -62,16 +63,19 @@ def link_details(plan: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def enrich(rows: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(restaurants, rejects): every listing row whose link has a detail, and the rest.
+    """(restaurants, rejects): every listing row whose link has a detail, and every refused row.
 
-    Rejects are listing rows with a NULL link or with a link that needs a page but has no URL
-    scheme and no placeholder; ``reason`` says which.
+    Rejects are listing rows with a NULL link, and rows of a link that needs a page but has no URL
+    scheme; ``reason`` says which.  Such a link keeps its placeholder if it has one, and its rows
+    are then in both tables.  The details are stored once and joined from the files, so adaptive
+    execution can split the rows of a link that fills a large share of the listings.
     """
     plan = plan_fetches(rows)
-    details = link_details(plan, pages)
+    details = materialize(link_details(plan, pages), "enrich_listings", "details")
     with_link = rows.filter(F.col("link").isNotNull())
     restaurants = join_details(with_link.select("hit_id", *LISTING_COLUMNS), details)
-    missing = with_link.join(details.select("link"), "link", "left_anti").withColumn("reason", F.lit("rejected_link"))
+    refused = plan.filter((F.col("other_rows") > 0) & ~F.col("has_scheme")).select("link")
+    missing = with_link.join(refused, "link", "left_semi").withColumn("reason", F.lit("rejected_link"))
     null_links = rows.filter(F.col("link").isNull()).withColumn("reason", F.lit("no_link"))
     rejects = missing.unionByName(null_links)
     return restaurants, rejects

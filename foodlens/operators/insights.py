@@ -111,7 +111,8 @@ def city_insights_distinct(index: DataFrame, slugs: list[str],
 
 def mean_aspect_scores_by_city(index: DataFrame, slugs: list[str]) -> DataFrame:
     """Mean of each aspect score per province over distinct records, ignoring placeholders."""
-    records = index.select(*RESTAURANT_COLUMNS).dropDuplicates(RESTAURANT_COLUMNS)
+    others = [c for c in RESTAURANT_COLUMNS if c != "comments"]
+    records = index.select(*others, F.sha2("comments", 256).alias("comments")).distinct()
     records = records.withColumn("city", province.first_contained(F.col("link"), slugs))
     means = [F.avg(decimal_value(c)).alias("mean_" + c.removeprefix("score_")) for c in SCORE_COLUMNS]
     return matched(records.groupBy("city").agg(F.count(F.lit(1)).alias("records"), *means))

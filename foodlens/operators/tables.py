@@ -87,16 +87,3 @@ def assign_ordinal_ids(lines: DataFrame, id_col: str = "id") -> DataFrame:
     numbered = scan.join(offsets, ["_file", "_block"])
     ident = (F.col("_start") + F.col("_mid") - F.col("_mid0")).alias(id_col)
     return numbered.select(ident, *lines.columns)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give an under-split input at least one partition per core before heavy per-row work.
-
-    A large table scans into far more splits than there are cores and is returned unchanged,
-    with no shuffle.  A small one stored as a single row group would otherwise run its
-    per-row work (HTML parsing, comment splitting, tokenising) in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -25,12 +25,13 @@ def enrich_listings(spark: SparkSession, tables_dir: str, output: str | None = N
     return written
 
 
-def publish_restaurant_messages(spark: SparkSession, tables_dir: str, topic_folder: str | None = None) -> DataFrame:
+def publish_restaurant_messages(spark: SparkSession, tables_dir: str, topic_folder: str | None = None,
+                                format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Encode each enriched record as one message under the wire names and append it to a topic."""
     restaurants = enrich_listings(spark, tables_dir)
-    messages = workspace.materialize(codec.encode_records(restaurants, keep=["hit_id"]), "publish_restaurant_messages")
+    messages = codec.encode_records(restaurants, keep=["hit_id"])
     folder = topic_folder or workspace.location(spark, "publish_restaurant_messages", "topic", run_id="shared")
-    topic.publish(messages, folder)
+    topic.publish(messages, folder, format, options)
     return messages
 
 

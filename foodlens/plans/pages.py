@@ -90,8 +90,8 @@ def search_demand_by_province(spark: SparkSession, tables_dir: str) -> DataFrame
 def crawl_search_pages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Extract listings from every saved search page into a headed CSV listing folder.
 
-    The folder is written as a new version (the old output stays readable until the new one
-    is complete); the result count of each page is written beside it.
+    The folder replaces the one of an earlier run once it is complete; the result count of each
+    page is written beside it.
     """
     parsed = workspace.materialize(parsed_search_pages(spark, tables_dir), "crawl_search_pages", "parsed")
     rows = extract.search_listings(parsed)

@@ -9,7 +9,11 @@ Locations, formats and connection options all come from the command line:
 * ``--source NAME=FMT:LOC``   read table NAME with Spark format FMT from LOC
 * ``--option NAME.KEY=VALUE`` an option for that source (repeatable)
 * ``--output LOC``            where the job writes (table root, topic folder or stream root)
-* ``--model LOC``             a saved comment model for the scoring jobs
+* ``--output-format FMT``     Spark format of an index or topic output (default parquet)
+* ``--output-option K=V``     an option for it, such as a server or credentials (repeatable)
+* ``--model LOC``             a saved comment model; the scoring jobs need one
+* ``--lines LOC``             the JSON-lines file or folder that ``load_documents`` loads
+* ``--listings LOC``          a listing CSV folder to enrich instead of the ``search_rows`` table
 * ``--trigger INTERVAL``      streaming jobs: keep running with this processing-time trigger
 """
 
@@ -21,24 +25,35 @@ import json
 from pyspark.sql import SparkSession
 
 from foodlens.plans import comments, enrich, feed, insights, pages
+from foodlens.sources import documents
 from foodlens.sources.index import Store
 from foodlens.sources.tables import Tables
 from foodlens.streaming import jobs as streams
 
 
+SCORING = ("score_comments", "ingest_and_score_feed")
+
+
 def _jobs():
-    def store(out):
-        return Store(root=out) if out else None
+    def store(a):
+        if not a.output and a.output_format == "parquet":
+            return None
+        return Store(root=a.output or "", format=a.output_format, options=_pairs(a.output_option))
+
+    def topic(a):
+        return {"format": a.output_format, "options": _pairs(a.output_option)}
 
     return {
-        "city_insights": lambda s, t, a: insights.city_insights(s, t, insights=store(a.output)),
+        "city_insights": lambda s, t, a: insights.city_insights(s, t, insights=store(a)),
         "score_comments": lambda s, t, a: comments.score_comments(s, t, model_path=a.model, output=a.output),
         "train_comment_classifier": lambda s, t, a: comments.train_comment_classifier(s, t, model_path=a.output),
         "enrich_listings": lambda s, t, a: enrich.enrich_listings(s, t, output=a.output),
-        "publish_restaurant_messages": lambda s, t, a: enrich.publish_restaurant_messages(s, t, topic_folder=a.output),
+        "publish_restaurant_messages": lambda s, t, a: enrich.publish_restaurant_messages(
+            s, t, topic_folder=a.output, **topic(a)),
         "crawl_search_pages": lambda s, t, a: pages.crawl_search_pages(s, t, output=a.output),
-        "copy_index_with_constant": lambda s, t, a: feed.copy_index_with_constant(s, t, target=store(a.output)),
-        "encode_index_messages": lambda s, t, a: feed.encode_index_messages(s, t, topic=a.output),
+        "copy_index_with_constant": lambda s, t, a: feed.copy_index_with_constant(s, t, target=store(a)),
+        "encode_index_messages": lambda s, t, a: feed.encode_index_messages(s, t, topic=a.output, **topic(a)),
+        "load_documents": lambda s, t, a: documents.load_documents(s, a.lines, a.output),
         "ingest_and_score_feed": lambda s, t, a: streams.ingest_and_score_feed(
             s, t, model_path=a.model, root=a.output, trigger=_trigger(a)),
         "arrivals_per_10s": lambda s, t, a: streams.arrivals_per_10s(s, t, root=a.output, trigger=_trigger(a)),
@@ -48,6 +63,10 @@ def _jobs():
     }
 
 
+def _pairs(options: list[str]) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in options)
+
+
 def _trigger(args) -> dict | None:
     return {"processingTime": args.trigger} if args.trigger else None
 
@@ -73,13 +92,23 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--source", action="append", default=[])
     parser.add_argument("--option", action="append", default=[])
     parser.add_argument("--output")
+    parser.add_argument("--output-format", default="parquet")
+    parser.add_argument("--output-option", action="append", default=[])
+    parser.add_argument("--lines")
+    parser.add_argument("--listings")
     parser.add_argument("--model")
     parser.add_argument("--trigger")
     args = parser.parse_args(argv)
+    if args.job in SCORING and not args.model:
+        parser.error(f"{args.job} needs --model")
+    if args.job == "load_documents" and not (args.lines and args.output):
+        parser.error("load_documents needs --lines and --output")
     spark = SparkSession.builder.appName(f"foodlens-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
-    tables = Tables(spark, args.tables, parse_sources(args.source, args.option))
+    tables = Tables(spark, args.tables, parse_sources(args.source, args.option), args.listings)
     result = _jobs()[args.job](spark, tables, args)
-    print(json.dumps({"job": args.job, "columns": result.columns}))
+    print(json.dumps({"job": args.job, "columns": result.columns}), flush=True)
+    if args.trigger:
+        spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

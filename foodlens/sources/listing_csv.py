@@ -61,47 +61,34 @@ def read_listings(spark: SparkSession, path: str, with_source_file: bool = False
 
 
 def write_listings(rows: DataFrame, root: str) -> str:
-    """Write listing rows as a new version of a headed CSV folder; returns the version path."""
-    path = f"{root.rstrip('/')}/v={versioned.new_stamp()}"
-    to_wire(rows).write.options(**CSV_OPTIONS).csv(path)
-    return path
+    """Write listing rows as a headed CSV folder in place of the one at ``root``."""
+    staged = _staging(root)
+    to_wire(rows).write.options(**CSV_OPTIONS).csv(staged)
+    return versioned.put_in_place(rows.sparkSession, staged, root)
 
 
-def export_per_file(rows: DataFrame, root: str, partitions: int | None = None) -> str:
-    """Write one ``<source_file>.csv`` per listing file, rows in ``line_no`` order.
+def export_per_file(rows: DataFrame, root: str) -> str:
+    """Write one headed ``<source_file>.csv`` per listing file, in ``line_no`` order, in place of ``root``.
 
-    Rows are range-partitioned on (source_file, line_no), so no file has to fit in one task:
-    a large file spans several tasks, each writing an ordered, headed part.  A file written
-    by one task is renamed to ``<source_file>.csv``; a file written by several becomes the
-    folder ``<source_file>.csv/`` holding its parts in line order.  Either shape reads back
-    with ``read_exported``.  The output is a new version; nothing is deleted.
+    A file's rows are written by one task, as one search's results are few.  The export appears
+    under its name only when it is complete.
     """
     spark = rows.sparkSession
-    path = f"{root.rstrip('/')}/v={versioned.new_stamp()}"
-    staging = f"{path}/_parts"
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, "source_file", "line_no").sortWithinPartitions("source_file", "line_no")
+    staged = _staging(root)
+    ordered = rows.repartition("source_file").sortWithinPartitions("source_file", "line_no")
     wire = ordered.select("source_file", *[F.col(c).alias(schemas.WIRE_NAMES[c]) for c in schemas.LISTING_COLUMNS])
-    wire.write.partitionBy("source_file").options(**CSV_OPTIONS).csv(staging)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    base = Path(staging)
-    fs = base.getFileSystem(conf)
+    wire.write.partitionBy("source_file").options(**CSV_OPTIONS).csv(f"{staged}/_parts")
+    fs, base, jvm = versioned.file_system(spark, f"{staged}/_parts")
     for folder in fs.listStatus(base):
         name = folder.getPath().getName()
-        if not folder.isDirectory() or not name.startswith("source_file="):
-            continue
-        parts = sorted((s.getPath() for s in fs.listStatus(folder.getPath()) if s.getPath().getName().endswith(".csv")),
-                       key=lambda p: p.getName())
-        target = Path(path, unquote(name[len("source_file="):]) + ".csv")
-        if len(parts) == 1:
-            fs.rename(parts[0], target)
-        else:
-            fs.mkdirs(target)
-            for i, part in enumerate(parts):
-                fs.rename(part, Path(target, f"part-{i:05d}.csv"))
-    return path
+        if folder.isDirectory() and name.startswith("source_file="):
+            part = next(s.getPath() for s in fs.listStatus(folder.getPath()) if s.getPath().getName().endswith(".csv"))
+            fs.rename(part, jvm.org.apache.hadoop.fs.Path(staged, unquote(name[len("source_file="):]) + ".csv"))
+    return versioned.put_in_place(spark, staged, root)
+
+
+def _staging(root: str) -> str:
+    return f"{root.rstrip('/')}-writing-{versioned.new_stamp()}"
 
 
 def read_exported(spark: SparkSession, path: str) -> DataFrame:

@@ -14,8 +14,15 @@ from foodlens import schemas
 
 
 def publish(messages: DataFrame, topic: str, format: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Append messages (a ``value`` column and any key columns) to a topic."""
-    messages.write.format(format).options(**(options or {})).mode("append").save(topic)
+    """Append messages (a ``value`` column and any key columns) to a topic.
+
+    Formats without files, such as Kafka, name their topic and servers in ``options``.
+    """
+    writer = messages.write.format(format).options(**(options or {})).mode("append")
+    if format in FILE_FORMATS:
+        writer.save(topic)
+    else:
+        writer.save()
 
 
 FILE_FORMATS = ("parquet", "json", "csv", "text", "orc")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -22,7 +22,7 @@ def _fs(spark: SparkSession, path: str):
 
 def versions(spark: SparkSession, root: str) -> list[str]:
     """Complete versions under ``root``, oldest first."""
-    fs, p, jvm = _fs(spark, root)
+    fs, p, jvm = file_system(spark, root)
     if not fs.exists(p):
         return []
     out = []
@@ -39,6 +39,18 @@ def current(spark: SparkSession, root: str) -> str | None:
     return vs[-1] if vs else None
 
 
+def put_in_place(spark: SparkSession, staged: str, target: str) -> str:
+    """Give a finished folder its final name; an older folder there is set aside, not deleted."""
+    target = target.rstrip("/")
+    fs, path, jvm = file_system(spark, target)
+    if fs.exists(path):
+        fs.rename(path, jvm.org.apache.hadoop.fs.Path(f"{target}-replaced-{new_stamp()}"))
+    fs.mkdirs(path.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), path):
+        raise OSError(f"could not move {staged} to {target}")
+    return target
+
+
 def new_stamp() -> str:
     """Version names sort by creation time; the suffix keeps concurrent writers apart."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -17,7 +17,6 @@ is the combination:
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from foodlens import schemas, workspace
@@ -132,10 +131,10 @@ def ingest(spark: SparkSession, tables_dir: str, model_path: str | None = None,
     The model is loaded once, before the stream starts.  Each batch is decoded once and kept
     in memory while its three outputs are written, each exactly once per batch id.
     """
-    from foodlens.plans.comments import acceptance_model_path
+    from foodlens.plans.comments import scoring_model
 
     job = Job(spark, name, tables_dir, topic, root)
-    model = PipelineModel.load(model_path or acceptance_model_path(spark))
+    model = scoring_model(spark, model_path)
     raw, rejects, predictions = job.table("raw"), job.table("rejects"), job.table("predictions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -225,11 +224,11 @@ def stream_comment_sentiment_by_city(spark: SparkSession, tables_dir: str, model
                                      topic: str | None = None, root: str | None = None,
                                      trigger: dict | None = None) -> DataFrame:
     """Running positive share per province of the comments in the message stream."""
-    from foodlens.plans.comments import acceptance_model_path
+    from foodlens.plans.comments import scoring_model
 
     job = Job(spark, "stream_comment_sentiment_by_city", tables_dir, topic, root)
     slugs = province.gazetteer_slugs(open_tables(spark, tables_dir).provinces)
-    model = PipelineModel.load(model_path or acceptance_model_path(spark))
+    model = scoring_model(spark, model_path)
 
     def partial(batch: DataFrame) -> DataFrame:
         valid = _decoded(batch).filter("valid")

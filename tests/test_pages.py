@@ -178,22 +178,29 @@ def test_export_round_trip(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
-def test_export_splits_a_large_file_in_order(spark, scratch_dir):
+def test_two_exports_leave_one_file_per_search(spark, scratch_dir):
     from foodlens.sources import listing_csv
 
     # made-up listing rows: one file far larger than the others
     rows = [("big file", i, f"name {i}", "7.0", "a, b", i, f"https://x.test/{i}") for i in range(1, 3001)]
     rows += [("small", 1, None, "", " x ", None, None)]
     df = spark.createDataFrame(rows, "source_file string, line_no int, name string, rating string, address string, "
-                                     "review_count bigint, link string")
-    path = listing_csv.export_per_file(df, scratch_dir, partitions=4)
-    assert os.path.isdir(os.path.join(path, "big file.csv"))
-    assert os.path.isfile(os.path.join(path, "small.csv"))
-    lines = []
-    for part in sorted(p for p in os.listdir(os.path.join(path, "big file.csv")) if not p.startswith(".")):
-        with open(os.path.join(path, "big file.csv", part), encoding="utf-8") as f:
-            lines.extend(f.read().splitlines()[1:])
+                                     "review_count bigint, link string").repartition(4)
+    target = os.path.join(scratch_dir, "csv")
+    for _ in range(2):
+        path = listing_csv.export_per_file(df, target)
+    assert path == target and sorted(f for f in os.listdir(path) if f.endswith(".csv")) == ["big file.csv", "small.csv"]
+    with open(os.path.join(path, "big file.csv"), encoding="utf-8") as f:
+        lines = f.read().splitlines()[1:]
     assert [int(line.split(",")[0].split()[1]) for line in lines] == list(range(1, 3001))
     back = sorted(map(tuple, listing_csv.read_exported(spark, path).collect()), key=str)
-    want = sorted(((r[0], *r[2:]) for r in rows), key=str)
-    assert back == want
+    assert back == sorted(((r[0], *r[2:]) for r in rows), key=str)
+
+
+def test_two_crawls_leave_one_listing_folder(spark, scratch_dir):
+    from foodlens.plans import pages
+    from foodlens.sources import listing_csv
+
+    for _ in range(2):
+        rows = pages.crawl_search_pages(spark, os.path.join(data_root(), "sf0.001"), output=scratch_dir)
+    assert listing_csv.read_listings(spark, os.path.join(scratch_dir, "listings")).count() == rows.count()
