@@ -83,11 +83,16 @@ def _offsets() -> list[int]:
 
 
 def _start_counts() -> np.ndarray:
-    """Small counts for everything possible; only a line of the same role continues a turn."""
+    """Small counts for everything possible; only a line of the same role continues a turn.
+
+    Known speaker names are least expected inside a turn.
+    """
     start = np.full(_offsets()[-1], 0.1)
     for i, (role, opens) in enumerate(_STATES):
         if not opens:
             start[i] = 1e-9
+            names = _offsets()[2] + i * _SIZES[0]
+            start[names + 1:names + 4] = 0.01
             for j, (before, _) in enumerate(_STATES):
                 if before != role:
                     start[len(_STATES) * (1 + j) + i] = 1e-9
