@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,11 @@ class WaveletMatrix:
     def __init__(self, length: int, planes: list[bytes]):
         self.length = length
         self.planes = [np.unpackbits(np.frombuffer(p, np.uint8), count=length).astype(bool) for p in planes]
-        self.ones = [np.append(0, np.cumsum(p, dtype=np.int32)) for p in self.planes]
+
+    @cached_property
+    def ones(self) -> list[np.ndarray]:
+        """For every plane, the number of set bits before each place."""
+        return [np.append(0, np.cumsum(p, dtype=np.int32)) for p in self.planes]
 
     @staticmethod
     def pack(ids: np.ndarray, bits: int) -> list[bytes]:
@@ -41,6 +46,16 @@ class WaveletMatrix:
             ids = np.concatenate([ids[~plane], ids[plane]])
         return planes
 
+    def unpack(self) -> np.ndarray:
+        """The whole sequence; undoing the planes from the lowest up is faster than to access every place."""
+        ids = np.zeros(self.length, dtype=np.uint32)
+        for bit, plane in enumerate(reversed(self.planes)):
+            ordered, zeros = ids, self.length - np.count_nonzero(plane)
+            ids = np.empty_like(ordered)
+            ids[~plane] = ordered[:zeros]
+            ids[plane] = ordered[zeros:] | np.uint32(1 << bit)
+        return ids
+
     def _down(self, level: int, places: np.ndarray, bit: np.ndarray) -> np.ndarray:
         ones = self.ones[level]
         return np.where(bit, self.length - ones[-1] + ones[places], places - ones[places])
@@ -140,7 +155,7 @@ def document_tokens(shards: DataFrame, id_col: str = "doc_id") -> DataFrame:
             for row in range(batch.num_rows):
                 first, count, owners, lengths, planes = (c[row] for c in batch.columns)
                 count = count.as_py()
-                ids = WaveletMatrix(count, planes.as_py()).access(np.arange(count)).astype("<u4")
+                ids = WaveletMatrix(count, planes.as_py()).unpack().astype("<u4")
                 ends = np.cumsum(lengths.values.to_numpy(zero_copy_only=False))
                 starts = np.append(0, ends[:-1])
                 sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, ends)]

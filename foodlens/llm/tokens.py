@@ -8,6 +8,8 @@ import numpy as np
 
 #: Distinct words kept per Python worker in each of two generations.
 CACHED_WORDS = 500_000
+#: A control character that stands between words; texts that hold it take a slower way.
+MARK = "\x01"
 _open: dict[str, "WordTokenizer"] = {}
 
 
@@ -36,29 +38,40 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
-        if self._encode(["It was\n\tred"]) != [b"".join(self._encode(["It", "was", "red"]))]:
+        self.added = [t.content.lower().encode() for t in self.model.get_added_tokens_decoder().values()]
+        if self._encode_each(["It was\n\tred"]) != [b"".join(self._encode_each(["It", "was", "red"]))]:
             raise ValueError(f"{path} keeps white space; its words can't be encoded one by one")
-        whole, parts = self._encode(["RED1.,", "Red."]), self._encode(["red1", ".,", "red", "."])
+        whole, parts = self._encode_each(["RED1.,", "Red."]), self._encode_each(["red1", ".,", "red", "."])
         self.folds = whole == [b"".join(parts[:2]), b"".join(parts[2:])]
+        self.mark = np.frombuffer(self._encode_each([MARK])[0], "<u4")
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text; many short texts go through the tokenizer in one call."""
-        found = self.model.encode_batch_fast(texts, add_special_tokens=False)
-        lengths = np.cumsum([len(e.ids) for e in found]).tolist()
-        joined = np.fromiter((i for e in found for i in e.ids), dtype="<u4").tobytes()
-        return [joined[4 * a:4 * b] for a, b in zip([0, *lengths], lengths)]
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        found = self.model.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; all go through the tokenizer as one text with a mark between them."""
+        text = f" {MARK} ".join(words)
+        ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        marks = np.flatnonzero(ids == self.mark) if len(self.mark) == 1 else ()
+        if len(marks) != len(words) - 1:
+            return self._encode_each(words)
+        joined, ends = ids.tobytes(), (4 * marks).tolist()
+        return [joined[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(joined)])]
 
     def _learn(self, words: list[bytes]) -> None:
         """Put the ids of new words into the recent generation."""
         recent, older, parts, new = self.recent, self.older, {}, {}
+        text = b" ".join(words).lower()
+        folds = self.folds and not any(token in text for token in self.added)
         for word in words:
             if (ids := older.get(word)) is not None:
                 recent[word] = ids
                 continue
-            low = word.lower() if self.folds else word
-            stem = low.rstrip(b".,") if self.folds else low
+            low = word.lower() if folds else word
+            stem = low.rstrip(b".,") if folds else low
             split = (stem, low[len(stem):]) if stem[-1:].isalnum() else (low, b"")
             parts[word] = split
             new.update((p, None) for p in split if p and p not in recent)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from foodlens.llm import exact_dedup, mixing, near_dedup, packing, quality, repeated_passages, token_shards
-from foodlens.llm.tokens import default_tokenizer
+from foodlens.llm.tokens import default_tokenizer, open_tokenizer
 
 SCHEMA = "doc_id long, text string, source string, score string, KEPT int"
 
@@ -126,9 +126,19 @@ def test_token_shards_round_trip(spark, documents, token_ids, scratch_dir):
     assert len(got) == len(token_ids)
 
 
+def test_words_with_marks_and_added_tokens_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    tokenizer, encoder = Tokenizer.from_file(default_tokenizer()), open_tokenizer(default_tokenizer())
+    for text in ["a\x01b \x01 Red", "\x01", "<|ENDOFTEXT|> <|endoftext|> Hi.", "It'S. 12.5, Ünï. ,., a|b", " ", ""]:
+        expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert encoder.encode(text.encode()) == expected, text
+
+
 def test_wavelet_matrix_counts_and_finds():
     ids = np.random.default_rng(1).integers(0, 90, 3000).astype(np.uint16)
     matrix = token_shards.WaveletMatrix(len(ids), token_shards.WaveletMatrix.pack(ids, 16))
+    assert (matrix.unpack() == ids).all()
     assert (matrix.access(np.arange(3000)) == ids).all()
     for token in (0, 17, 89, 90, 70_000):
         assert matrix.count(token, 10, 2500) == (ids[10:2500] == token).sum()
