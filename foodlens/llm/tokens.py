@@ -61,31 +61,43 @@ class WordTokenizer:
         joined, ends = ids.tobytes(), (4 * marks).tolist()
         return [joined[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(joined)])]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         """Put the ids of new words into the recent generation."""
-        recent, older, parts, new = self.recent, self.older, {}, {}
+        if len(self.recent) > CACHED_WORDS:
+            self.older, self.recent = self.recent, {}
+        recent, older, forms, new = self.recent, self.older, [], set()
         text = b" ".join(words).lower()
         folds = self.folds and not any(token in text for token in self.added)
         for word in words:
-            if (ids := older.get(word)) is not None:
-                recent[word] = ids
+            if word in older:
+                recent[word] = older[word]
                 continue
-            low = word.lower() if folds else word
-            stem = low.rstrip(b".,") if folds else low
-            split = (stem, low[len(stem):]) if stem[-1:].isalnum() else (low, b"")
-            parts[word] = split
-            new.update((p, None) for p in split if p and p not in recent)
-        recent.update(zip(new, self._encode([p.decode("utf-8") for p in new])))
-        for word, (stem, end) in parts.items():
+            stem, end = word, b""
+            if folds:
+                low = word.lower()
+                stem = low.rstrip(b".,")
+                if stem[-1:].isalnum():
+                    end = low[len(stem):]
+                else:
+                    stem = low
+                if end or stem != word:
+                    forms.append((word, stem, end))
+                    if end and end not in recent:
+                        new.add(end)
+            if stem not in recent:
+                new.add(stem)
+        new = list(new)
+        recent.update(zip(new, self._encode(b"\n".join(new).decode("utf-8").split("\n"))))
+        for word, stem, end in forms:
             recent[word] = recent[stem] + recent[end] if end else recent[stem]
 
     def encode(self, text: bytes) -> bytes:
         """Ids of one UTF-8 text as little-endian 32-bit numbers."""
         words = text.split()
-        missing = [w for w in set(words) if w not in self.recent]
-        if missing:
-            if len(self.recent) > CACHED_WORDS:
-                self.older, self.recent = self.recent, {}
-                missing = list(set(words))
-            self._learn(missing)
-        return b"".join(map(self.recent.__getitem__, words))
+        found = list(map(self.recent.get, words))
+        gaps = [place for place, ids in enumerate(found) if ids is None]
+        if gaps:
+            self._learn({words[place] for place in gaps})
+            for place in gaps:
+                found[place] = self.recent[words[place]]
+        return b"".join(found)
