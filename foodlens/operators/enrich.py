@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from foodlens.operators import brands
-from foodlens.operators.listings import plan_fetches
+from foodlens.operators.listings import has_scheme, is_brand, plan_fetches
 from foodlens.schemas import DETAIL_COLUMNS, LISTING_COLUMNS, NO_DATA, SCORE_COLUMNS
 from foodlens.workspace import materialize
 
@@ -28,8 +28,8 @@ def placeholder() -> list:
     return [F.lit(NO_DATA).alias(c) for c in DETAIL_COLUMNS]
 
 
-def link_details(plan: DataFrame, pages: DataFrame) -> DataFrame:
-    """The detail of every planned link that gets one (placeholder or fetched).
+def link_details(placeholders: DataFrame, fetch: DataFrame, pages: DataFrame) -> DataFrame:
+    """The details of the links to ``fetch``, and placeholders for links that have nothing better.
 
     Pages are parsed once and the parsed texts written to the shared folder, because both the
     store details and the brand edges read them.
@@ -38,7 +38,7 @@ def link_details(plan: DataFrame, pages: DataFrame) -> DataFrame:
     details = brands.details_of(parsed)
     edges = brands.edges_of(parsed)
 
-    fetch = plan.filter((F.col("other_rows") > 0) & F.col("has_scheme"))
+    fetch = classify_links(fetch)
     stores = fetch.filter(~F.col("is_brand")).select("link")
     store_details = stores.join(details.withColumnRenamed("url", "link"), "link", "left").select(
         "link",
@@ -57,9 +57,7 @@ def link_details(plan: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
     fetched = store_details.unionByName(brand_details)
-    placeholders = plan.filter(F.col("zero_rows") > 0).join(fetched.select("link"), "link", "left_anti") \
-        .select("link", *placeholder())
-    return fetched.unionByName(placeholders)
+    return fetched.unionByName(placeholders.join(fetched.select("link"), "link", "left_anti"))
 
 
 def enrich(rows: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,11 +68,11 @@ def enrich(rows: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     are then in both tables.  The details are stored once and joined from the files, so adaptive
     execution can split the rows of a link that fills a large share of the listings.
     """
-    plan = plan_fetches(rows)
-    details = materialize(link_details(plan, pages), "enrich_listings", "details")
+    placeholders, to_fetch = route_by_reviews(rows)
+    fetch, refused = split_invalid_links(to_fetch)
+    details = materialize(link_details(placeholders, fetch, pages), "enrich_listings", "details")
     with_link = rows.filter(F.col("link").isNotNull())
     restaurants = join_details(with_link.select("hit_id", *LISTING_COLUMNS), details)
-    refused = plan.filter((F.col("other_rows") > 0) & ~F.col("has_scheme")).select("link")
     missing = with_link.join(refused, "link", "left_semi").withColumn("reason", F.lit("rejected_link"))
     null_links = rows.filter(F.col("link").isNull()).withColumn("reason", F.lit("no_link"))
     rejects = missing.unionByName(null_links)
@@ -83,15 +81,11 @@ def enrich(rows: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def classify_links(df: DataFrame, link: str = "link") -> DataFrame:
     """Adds ``is_brand``: the link contains the brand marker anywhere."""
-    from foodlens.operators.listings import is_brand
-
     return df.withColumn("is_brand", is_brand(F.col(link)))
 
 
 def split_invalid_links(df: DataFrame, link: str = "link") -> tuple[DataFrame, DataFrame]:
     """(valid, rejected): links with a URL scheme, and the rest (NULL links included)."""
-    from foodlens.operators.listings import has_scheme
-
     ok = F.coalesce(has_scheme(F.col(link)), F.lit(False))
     return df.filter(ok), df.filter(~ok)
 
@@ -107,11 +101,6 @@ def route_by_reviews(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return placeholders, plan.filter(F.col("other_rows") > 0).select("link")
 
 
-def keep_complete_branches(branches: DataFrame) -> DataFrame:
-    """Branches whose seven details are all real values and whose scores read as numbers."""
-    return branches.filter(brands.usable_branch())
-
-
 def join_details(listings: DataFrame, details: DataFrame) -> DataFrame:
     """Every listing row with its link's detail (inner join); duplicate listing rows stay."""
     return listings.join(details, "link", "inner").select(*listings.columns, *DETAIL_COLUMNS)

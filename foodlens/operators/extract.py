@@ -104,6 +104,13 @@ def _dom_builder():
         def handle_data(self, data):
             self.stack[-1].children.append(data)
 
+        def parse_marked_section(self, i, report=1):
+            """Read a section of an unknown kind, such as '<![x[', as a comment up to the next '>'."""
+            try:
+                return super().parse_marked_section(i, report)
+            except AssertionError:
+                return self.parse_bogus_comment(i)
+
         def finish(self):
             self.close()
             for node in self.stack[1:]:
@@ -113,10 +120,7 @@ def _dom_builder():
 
     def parse(html):
         b = Builder(html or "")
-        try:
-            b.feed(html or "")
-        except Exception:
-            pass
+        b.feed(html or "")
         return b.finish()
 
     return parse

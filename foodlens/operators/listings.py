@@ -175,7 +175,7 @@ def duplicate_keys(rows: DataFrame) -> DataFrame:
     return edges.filter(F.col("key").isNotNull())
 
 
-def group_duplicates(rows: DataFrame, max_rounds: int = 64) -> DataFrame:
+def group_duplicates(rows: DataFrame) -> DataFrame:
     """Connected components of rows linked through a shared key, labelled by their smallest hit_id.
 
     Rows and keys form a bipartite graph, so no pair of rows is ever materialised.  Each round
@@ -184,12 +184,15 @@ def group_duplicates(rows: DataFrame, max_rounds: int = 64) -> DataFrame:
     label, which halves the remaining distance along chains.  Labels are hit_ids of the same
     component and only decrease; the loop stops on the first round that changes nothing.
     Every round is checkpointed into the shared folder, so a lost executor recomputes at most
-    one round and the plan never grows.
+    one round and the plan never grows.  The smallest label per key and the group sizes are joined
+    from files: both sides of the join then shuffle anew, which lets adaptive execution split a
+    key or group that holds a large share of the rows.
     """
     edges = workspace.cut_lineage(duplicate_keys(rows))
     labels = workspace.cut_lineage(rows.select("hit_id", F.col("hit_id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "hit_id").groupBy("key").agg(F.min("label").alias("key_label"))
+        key_min = workspace.materialize(key_min, "group_duplicates", "keys")
         via_keys = edges.join(key_min, "key").groupBy("hit_id").agg(F.min("key_label").alias("key_label"))
         hopped = labels.join(via_keys, "hit_id", "left").select(
             "hit_id", "label", F.least("label", F.coalesce("key_label", "label")).alias("hop")
@@ -207,9 +210,8 @@ def group_duplicates(rows: DataFrame, max_rounds: int = 64) -> DataFrame:
         labels = updated.select("hit_id", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"grouping did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = workspace.materialize(sizes, "group_duplicates", "sizes")
     return labels.join(sizes, "label").select(
         "hit_id", F.col("label").alias("group_id"), "group_size"
     )

@@ -204,3 +204,11 @@ def test_two_crawls_leave_one_listing_folder(spark, scratch_dir):
     for _ in range(2):
         rows = pages.crawl_search_pages(spark, os.path.join(data_root(), "sf0.001"), output=scratch_dir)
     assert listing_csv.read_listings(spark, os.path.join(scratch_dir, "listings")).count() == rows.count()
+
+
+def test_unknown_marked_sections_do_not_end_a_page():
+    """The page is made up for the test: an odd declaration stands before the page's text."""
+    from foodlens.operators.extract import _dom_builder
+
+    for odd in ("<![x[ y ]>", "<![>", "<![ a>"):
+        assert _dom_builder()(f"<p>a</p>{odd}<p>b</p>").text() == "ab"
