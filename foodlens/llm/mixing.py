@@ -4,8 +4,9 @@ Each source gets a target number of words.  Its documents are all taken the same
 times, and a balanced sample of them once more.  The sample starts from equal fractional
 inclusion probabilities and moves them along directions that change neither the expected number
 of documents nor the expected number of words, until they are 0 or 1 (Deville and Tillé,
-"Efficient balanced sampling: the cube method", 2004).  Blocks of a source are moved on their
-own; only the few documents each block leaves undecided go on to the next round.
+"Efficient balanced sampling: the cube method", 2004).  A source that fits one block is decided at
+once.  Of a larger one, the longest documents are decided first, so that all others can balance
+them; those are moved in blocks, and the few that each block leaves undecided go on to the next round.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from foodlens.workspace import materialize
 
 BLOCK_DOCUMENTS = 4096
 _UNDECIDED = 1e-9
+_MOVED = "source string, row long, size long, chance double"
 
 
 def word_count(text: str) -> F.Column:
@@ -87,66 +89,89 @@ def _ratio() -> F.Column:
 
 
 def _balanced_sample(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """(row, extra = 1) for every document that is taken once more than its source's others."""
+    """(row, extra = 1) for every document that is taken once more than its source's others.
+
+    Fewer than ``BLOCK_DOCUMENTS`` documents can each hold more than that fraction of their
+    source's words, so the long documents of any source fit one block.
+    """
     chance = _ratio() - F.floor(_ratio())
-    plan = targets.select(F.col("source").alias("name"), chance.alias("chance"), "documents").where("chance > 0")
-    open_rows = (rows.where("size > 0").join(plan, F.col("source").eqNullSafe(F.col("name")))
-                 .select("source", "row", "size", "chance", "documents"))
-    most = targets.agg(F.max("documents")).first()[0] or 0
-    decided = []
-    while True:
-        last = most <= BLOCK_DOCUMENTS
+    plan = targets.select(F.col("source").alias("name"), chance.alias("chance"), "documents", "source_size").where("chance > 0")
+    large = F.col("documents") > BLOCK_DOCUMENTS
+    long = F.col("size") * BLOCK_DOCUMENTS > F.col("source_size")
+    sized = rows.where("size > 0")
+    first = _with_plan(sized, plan).where(~large | long)
+    landed = materialize(first.groupBy("source").applyInPandas(_land, _MOVED), "mixing", "landed")
+    picked = _picked(landed)
+    if plan.where(large).isEmpty():
+        return picked
+    plan = materialize(_after_long(plan.where(large), landed), "mixing", "plan")
+    open_rows = _with_plan(sized, plan).where(~long)
+    while not plan.isEmpty():
         blocks = F.ceil(F.col("documents") / BLOCK_DOCUMENTS)
-        dealt = open_rows.withColumn("block", F.pmod(F.xxhash64("row"), blocks))
-        moved = materialize(dealt.groupBy("source", "block").applyInPandas(
-            _land if last else _fly, "source string, row long, size long, chance double"), "mixing", "moved")
-        decided.append(moved.where(F.col("chance") == 1.0).select("row", F.lit(1).alias("extra")))
-        if last:
-            break
+        dealt = open_rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
+        moved = materialize(dealt.groupBy("source", "block").applyInPandas(_move, _MOVED), "mixing", "moved")
+        picked = picked.unionByName(_picked(moved))
         undecided = moved.where("chance > 0 and chance < 1")
-        left = undecided.groupBy("source").agg(F.count(F.lit(1)).alias("documents"))
-        left = materialize(left, "mixing", "left")
-        most = left.agg(F.max("documents")).first()[0] or 0
-        open_rows = undecided.join(left.withColumnRenamed("source", "name"),
-                                   F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    picked = decided[0]
-    for more in decided[1:]:
-        picked = picked.unionByName(more)
+        left = undecided.groupBy(F.col("source").alias("name")).agg(F.count(F.lit(1)).alias("documents"))
+        plan = materialize(left, "mixing", "left")
+        open_rows = undecided.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     return picked
 
 
-def _fly(block: pd.DataFrame) -> pd.DataFrame:
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("name")))
+            .select("source", "row", "size", "chance", "documents", "source_size"))
+
+
+def _picked(moved: DataFrame) -> DataFrame:
+    return moved.where(F.col("chance") == 1.0).select("row", F.lit(1).alias("extra"))
+
+
+def _after_long(plan: DataFrame, landed: DataFrame) -> DataFrame:
+    """Give the other documents of each source the chance that makes up for its long ones."""
+    done = landed.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"), F.sum(F.col("size") * F.col("chance")).alias("taken"))
+    n, words, taken = (F.coalesce(name, F.lit(0)) for name in ("n", "words", "taken"))
+    chance = (F.col("chance") * F.col("source_size") - taken) / (F.col("source_size") - words)
+    return plan.join(done, F.col("source").eqNullSafe(F.col("name")), "left").select(
+        "name", F.greatest(F.lit(0.0), F.least(F.lit(1.0), chance)).alias("chance"),
+        (F.col("documents") - n).alias("documents"), "source_size")
+
+
+def _move(block: pd.DataFrame) -> pd.DataFrame:
+    """Decide a source's last block completely, and of any other one all but a few documents."""
+    blocks = int(block["blocks"].iloc[0])
+    return _land(block) if blocks == 1 else _fly(block, max(2, BLOCK_DOCUMENTS // 2 // blocks))
+
+
+def _fly(block: pd.DataFrame, kept: int) -> pd.DataFrame:
     """Move the probabilities of a block until at most two of them are fractions.
 
-    Large documents come first, so that many small ones are left to balance them.
+    Its ``kept`` smallest documents stay as they are, to balance what is left of all blocks.
     """
     block = block.sort_values(["size", "row"], ascending=[False, True]).reset_index(drop=True)
-    block["chance"] = flight(block["size"].to_numpy(float), block["chance"].to_numpy(float))
-    return block[["source", "row", "size", "chance"]]
+    size, chance = block["size"].to_numpy(float), block["chance"].to_numpy(float).copy()
+    chance[:-kept] = flight(size[:-kept], chance[:-kept])
+    return block.assign(chance=chance)[["source", "row", "size", "chance"]]
 
 
 def _land(block: pd.DataFrame) -> pd.DataFrame:
-    """Decide a source's last block completely, so that the words taken come close to the target.
+    """Decide all documents of a block, so that the words taken come close to those expected.
 
     The larger half goes first.  Its at most two fractions are rounded, and the words this gains
     or loses move the chances of the smaller documents, which are then landed the same way.
     """
     block = block.sort_values(["size", "row"], ascending=[False, True]).reset_index(drop=True)
     size, chance = block["size"].to_numpy(float), block["chance"].to_numpy(float).copy()
-    start = 0
+    wanted, start = chance @ size, 0
     while start < len(size):
         end = min(len(size), start + max(2, (len(size) - start) // 2))
-        part = slice(start, end)
-        wanted = chance[start:] @ size[start:]
-        moved = flight(size[part], chance[part])
-        rest = np.flatnonzero((moved > 0) & (moved < 1))
-        due = moved[rest] @ size[part][rest]
-        moved[rest] = min(product((0.0, 1.0), repeat=len(rest)),
-                          key=lambda pick: abs(np.dot(pick, size[part][rest]) - due))
-        chance[part] = moved
+        chance[start:end] = flight(size[start:end], chance[start:end])
+        rest = start + np.flatnonzero((chance[start:end] > 0) & (chance[start:end] < 1))
+        due = wanted - chance @ size + chance[rest] @ size[rest]
+        chance[rest] = min(product((0.0, 1.0), repeat=len(rest)), key=lambda pick: abs(np.dot(pick, size[rest]) - due))
         if end < len(size):
-            owed = wanted - moved @ size[part] - chance[end:] @ size[end:]
-            chance[end:] = np.clip(chance[end:] + owed / size[end:].sum(), 0.0, 1.0)
+            chance[end:] = np.clip(chance[end:] + (wanted - chance @ size) / size[end:].sum(), 0.0, 1.0)
         start = end
     return block.assign(chance=chance)[["source", "row", "size", "chance"]]
 

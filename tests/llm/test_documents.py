@@ -199,6 +199,20 @@ def test_sources_reach_their_targets(documents, rows):
     assert {r.doc_id: r.taken for r in mixed.collect()} == {i: r.taken for i, r in got.items()}
 
 
+def test_mix_balances_long_documents_beside_many(spark):
+    """Made-up sizes: a source of one block and a larger one, each with a document of a fifth of its words."""
+    sizes = [("few", 20 + i * 37 % 300) for i in range(300)] + [("few", 12_000)]
+    sizes += [("many", 1 + i * 37 % 50) for i in range(9000)] + [("many", 55_000)]
+    table = spark.createDataFrame([(i, "w " * n, source) for i, (source, n) in enumerate(sizes)],
+                                  "doc_id long, text string, source string")
+    taken = {"few": 0, "many": 0}
+    target = {}
+    for r in mixing.mix_sources(table, mixing.rotating_weights(table)).collect():
+        taken[sizes[r.doc_id][0]] += r.taken
+        target[sizes[r.doc_id][0]] = r.target
+    assert all(abs(taken[s] - target[s]) <= 50 for s in taken)
+
+
 def test_flight_keeps_count_and_size():
     size = np.random.default_rng(2).integers(1, 500, 400).astype(float)
     chance = mixing.flight(size, np.full(400, 0.3))
