@@ -11,6 +11,7 @@ from foodlens.llm.packing import pack_documents
 from foodlens.llm.pseudonyms import pseudonymize
 from foodlens.llm.quality import score_quality
 from foodlens.llm.repeated_passages import drop_repeated_passages
+from foodlens.llm.source_divergence import audit_sources
 from foodlens.llm.token_shards import document_tokens, read_token_shards, write_token_shards
 from foodlens.llm.tokens import default_tokenizer
 from foodlens.llm.vector_links import link_vectors
@@ -70,3 +71,8 @@ def embedding_links(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 80% of their 4-word shingles, and which one of each stays."""
     return find_near_copies(_read(spark, tables, "documents"), shingle_words=4)
+
+
+def source_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ from one another, and the terms typical of each."""
+    return audit_sources(_read(spark, tables, "documents"))
