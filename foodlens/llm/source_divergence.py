@@ -9,14 +9,18 @@ the cells that reach the top are spelt out as terms again.
 
 from __future__ import annotations
 
-import string
+from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from foodlens.workspace import materialize
 
-#: Whatever is neither an ASCII letter nor a character outside ASCII separates terms.
-SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: UTF-8 bytes as they count for terms: A-Z in lower case, and a space for all ASCII but letters.
+_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256)).lower()
+#: Distinct terms that a task adds up before it hands them on.
+HELD_TERMS = 500_000
 #: Probabilities are whole numbers of this part of one.
 SCALE = 1_000_000_000
 
@@ -58,23 +62,39 @@ def audit_sources(documents: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def _kept_terms(rows: DataFrame, min_documents: int) -> DataFrame:
-    """(lang, term, n_lang, sources): kept terms with their count in every source that has them.
-
-    A text's terms are sorted, so that the first of equal ones marks a document of the term; counts
-    per term are added up within each task before they are shuffled.
-    """
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    terms = rows.select("lang", "source", F.array_sort(F.split(lower, SEPARATORS, -1)).alias("terms"))
-    marked = F.transform("terms", lambda t, i: F.struct(
-        t.alias("term"), (~t.eqNullSafe(F.get("terms", i - 1))).alias("first")))
-    counts = (terms.select("lang", "source", F.inline(marked)).where("term <> ''")
-              .groupBy("lang", "source", "term").agg(F.count(F.lit(1)).alias("n"), F.count_if("first").alias("docs")))
-    return (counts.groupBy("lang", "term")
+    """(lang, term, n_lang, sources): kept terms with their count in every source that has them."""
+    return (rows.mapInArrow(_count_terms, "lang string, source string, term string, n bigint, docs bigint")
+            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+            .groupBy("lang", "term")
             .agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("docs"),
                  F.array_sort(F.collect_list(F.struct("source", "n"))).alias("sources"))
             .where(F.col("docs") >= min_documents).drop("docs"))
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each term, and documents with it, per group; handed on when ``HELD_TERMS`` are held."""
+    held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+
+    def close() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (counts, documents) in held.items():
+            size = len(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * size, pa.string()), pa.array([source] * size, pa.string()),
+                 pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64()),
+                 pa.array([documents[term] for term in counts], pa.int64())], ["lang", "source", "term", "n", "docs"])
+        held.clear()
+
+    for batch in batches:
+        for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            terms = text.as_buffer().to_pybytes().translate(_LETTERS).split()
+            counts, documents = held.setdefault((lang, source), (Counter(), Counter()))
+            counts.update(terms)
+            documents.update(set(terms))
+        if sum(len(counts) for counts, _ in held.values()) > HELD_TERMS:
+            yield from close()
+    yield from close()
+
+
 def _share(count: Column | str, total: str, terms: str = "v") -> Column:
     """1 + floor(SCALE (count + 1) / (total + terms)) as a bigint; no step can overflow."""
     count = F.col(count) if isinstance(count, str) else count
