@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from foodlens.llm.rows import column_named, unused_name
+
 ROUNDS = 8
 #: What each kind looks like; a match that fails its check (card digit, octet, calendar) stays.
 PATTERNS = {
@@ -30,21 +32,24 @@ def pseudonymize(documents: DataFrame, key: str, text_col: str = "text", count_c
 
     Keeps all rows and columns; ``text_col`` holds the new text and ``count_col`` (replaced if it
     exists) the number of values exchanged.  Texts without such values, empty and NULL texts stay
-    as they are, with a count of 0.  The permutations depend on ``key`` alone; it appears in
+    as they are, with a count of 0; repeated rows get equal results.  The permutations depend on ``key`` alone; it appears in
     query plans, so keep plans and event logs as private as the key.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    text_col, found_col = column_named(documents, text_col), unused_name(documents, "found")
     text = F.col(text_col)
     hits = F.regexp_extract_all(text, F.lit(f"({_ANY})".replace(r"\1", r"\2")), F.lit(1))
     found = F.when(text.rlike(_ANY), F.transform(hits, lambda hit: F.struct(hit.alias("old"), _pseudonym(hit, key).alias("new"))))
     columns = [c for c in documents.columns if c.lower() != count_col.lower()]
-    marked = documents.select(*columns, found.alias("_found"))
+    marked = documents.select(*columns, found.alias(found_col))
     between = F.split(text, _ANY, -1)
     joined = F.array_join(F.transform(between, lambda part, i: F.concat(
-        part, F.coalesce(F.get(F.col("_found.new"), i), F.lit("")))), "")
-    changed = F.size(F.filter("_found", lambda f: f["old"] != f["new"]))
+        part, F.coalesce(F.get(F.col(found_col)["new"], i), F.lit("")))), "")
+    changed = F.size(F.filter(found_col, lambda f: f["old"] != f["new"]))
     return marked.select(
-        *(F.when(F.col("_found").isNull(), text).otherwise(joined).alias(c) if c == text_col else F.col(c) for c in columns),
-        F.when(F.col("_found").isNull(), 0).otherwise(changed).alias(count_col))
+        *(F.when(F.col(found_col).isNull(), text).otherwise(joined).alias(c) if c == text_col else F.col(c) for c in columns),
+        F.when(F.col(found_col).isNull(), 0).otherwise(changed).alias(count_col))
 
 
 def _pseudonym(hit: Column, key: str) -> Column:

@@ -58,10 +58,11 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, id_col: str, text
                       training_rows: int) -> np.ndarray:
     """Feature weights, followed by the intercept and slope that turn a margin into a score."""
     sample = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-              .select(F.col(id_col), F.col(label_col).cast("int").alias("_label"))
+              .select(F.col(id_col), F.col(label_col).cast("int"))
               .dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(training_rows))
-    rows = (documents.join(F.broadcast(sample), id_col)
-            .select(F.xxhash64(id_col).alias("place"), "_label", F.coalesce(text_col, F.lit("")).alias("text")))
+    texts = documents.select(id_col, F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = (texts.join(F.broadcast(sample.toDF("labelled", "label")), F.col(id_col) == F.col("labelled"))
+            .select(F.xxhash64(id_col).alias("place"), "label", "text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

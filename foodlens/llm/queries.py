@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foodlens.llm.exact_dedup import find_exact_copies
@@ -27,9 +29,12 @@ def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     return find_exact_copies(_read(spark, tables, "documents"))
 
 
-def pseudonymous_texts(spark: SparkSession, tables: str, key: str = "change me") -> DataFrame:
-    """All texts with personal numbers, dates and e-mail names replaced by keyed pseudonyms."""
-    return pseudonymize(_read(spark, tables, "documents"), key).select("doc_id", "text", "n_replaced")
+def pseudonymous_texts(spark: SparkSession, tables: str, key: str | None = None) -> DataFrame:
+    """All texts with personal numbers, dates and e-mail names replaced by keyed pseudonyms.
+
+    Without a ``key`` each call draws one of its own, so its pseudonyms match no other call's.
+    """
+    return pseudonymize(_read(spark, tables, "documents"), key or secrets.token_hex(32)).select("doc_id", "text", "n_replaced")
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

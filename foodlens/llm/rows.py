@@ -16,6 +16,11 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def column_named(df: DataFrame, name: str) -> str:
+    """The spelling of the column that Spark reads as ``name``."""
+    return name if name in df.columns else next(c for c in df.columns if c.lower() == name.lower())
+
+
 def number_rows(df: DataFrame, job: str) -> tuple[DataFrame, str]:
     """``df`` with a unique number per row, and the number's column.
 

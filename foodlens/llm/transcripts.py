@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,32 +24,48 @@ MARKERS = {
     "assistant": {"assistant", "ai", "bot", "answer", "a", "agent", "model", "response"},
 }
 _KNOWN = {name: place + 1 for place, role in enumerate(ROLES) for name in MARKERS[role]}
-_MARKER = re.compile(r"^[\s#*<|\[>(]*([^\W\d_](?:[\w .'-]{0,28}\w)?)[\s*|\])>]*(?::[\s*]*|(?<=[|\]>])\s*)")
+_MARKER = re.compile(r"^[\s#*<|\[>(]*([^\W\d_](?:[\w .'-]{0,28}\w)?)[\s*|\])>]*(?::(?!//)[\s*]*|(?<=[|\]>])\s*)")
 #: How many values each observation takes: marker kind (none, a known role, first or second new
 #: name, any other), blank line before, question, length.
 _SIZES = (7, 2, 2, 4)
 _STATES = [(role, opens) for role in range(len(ROLES)) for opens in (True, False)]
 
 
-def observe(text: str) -> tuple[list[str], np.ndarray]:
-    """Non-blank lines without their speaker markers, and one row of observations for each."""
+class Line(NamedTuple):
+    """A non-blank line with the blank lines before it, the name it starts with, and what follows that."""
+
+    whole: str
+    name: str | None
+    body: str
+
+
+def observe(text: str) -> tuple[list[Line], np.ndarray]:
+    """The non-blank lines, and one row of observations for each."""
     names: dict[str, int] = {}
-    lines, seen, blank = [], [], False
+    lines, seen, blank = [], [], ""
     for line in re.split(r"\r\n|[\r\n]", text):
         if not line.strip():
-            blank = True
+            blank += line + "\n"
             continue
         found, kind = _MARKER.match(line), 0
         if found:
             name = found[1].lower()
             kind = _KNOWN.get(name) or min(6, 4 + names.setdefault(name, len(names)))
-        body = line[found.end():] if found else line
-        seen.append((kind, int(blank), int(line.rstrip().endswith("?")), min(3, len(line) // 80)))
-        lines.append(body.strip())
-        blank = False
+        seen.append((kind, int(bool(blank)), int(line.rstrip().endswith("?")), min(3, len(line) // 80)))
+        lines.append(Line(blank + line, found and found[1].lower(), line[found.end():] if found else line))
+        blank = ""
     return lines, np.array(seen, dtype=np.int64).reshape(-1, len(_SIZES))
 
 
+def _speakers(names: list[str | None]) -> set[str | None]:
+    """Which of the names that turns open with are speakers.
+
+    A name that is none of the usual ones and opens a single turn, where others open without any, is
+    taken for text, such as "Ingredients: flour".
+    """
+    return {name for name in names if name in _KNOWN or names.count(name) > 1 or None not in names}
+
+
 def fit_transcript_model(labelled: DataFrame, text_col: str = "text", states_col: str = "states") -> np.ndarray:
     """Count transitions and observations over transcripts with known lines.
 
@@ -133,7 +150,8 @@ def format_transcripts(transcripts: DataFrame, model: np.ndarray, id_col: str =
     """Split transcripts into turns and render them.
 
     Returns one row per input row: the id, ``turns`` (role and text), and ``rendered``, where each
-    turn fills ``template``.  NULL, empty and blank texts have no turns and render as the empty
+    turn fills ``template``.  Only a line that opens a turn loses its speaker's name; the others keep
+    their text, indentation and the blank lines before them.  NULL, empty and blank texts have no turns and render as the empty
     text.  A text without any marker still gets the turns that the model finds likeliest.  Repeated
     rows and ids are formatted one by one; other columns are ignored.
     """
@@ -150,12 +168,13 @@ def format_transcripts(transcripts: DataFrame, model: np.ndarray, id_col: str =
                 turns: list[tuple[str, list[str]]] = []
                 if lines:
                     path = viterbi(first, moves, sum(t[:, seen[:, i]].T for i, t in enumerate(tables)))
+                    speakers = _speakers([line.name for state, line in zip(path, lines) if _STATES[state][1]])
                     for state, line in zip(path, lines):
                         role, opens = _STATES[state]
                         if opens or not turns:
                             turns.append((ROLES[role], []))
-                        turns[-1][1].append(line)
-                found.append([{"role": role, "text": "\n".join(own).strip()} for role, own in turns])
+                        turns[-1][1].append(line.body if opens and line.name in speakers else line.whole)
+                found.append([{"role": role, "text": "\n".join(own).strip("\r\n")} for role, own in turns])
             rendered = ["".join(template.format(**turn) for turn in turns) for turns in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, turn_type), pa.array(rendered, pa.string())],
                                              [id_col, "turns", "rendered"])

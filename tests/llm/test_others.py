@@ -1,5 +1,7 @@
 """Vectors, personal data, transcripts and the whole pipeline, on small rows made up for the test."""
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +73,45 @@ def test_transcripts_recover_roles(spark):
     assert [t.role for t in got[3].turns] == ["user", "assistant"] and len(got[4].turns) == 1
 
 
+def test_transcripts_keep_text_that_looks_like_a_speaker(spark):
+    # made-up chats
+    chats = [(i, f"{a}how is it, {i}?\n{b}it is fine\nand dry\n{a}thanks", ["user+", "assistant+", "assistant", "user+"])
+             for i, (a, b) in enumerate([("User: ", "Assistant: "), ("Q: ", "A: "), ("\n", "\n")] * 5)]
+    model = transcripts.fit_transcript_model(spark.createDataFrame(chats, "conv_id long, text string, states array<string>"))
+    answer = "mix these:\nIngredients: flour\n    1 egg\n\thttps://example.org/a\nthen wait"
+    text = f"User: how do I bake?\nAssistant: {answer}\nUser: thanks"
+    plain = "Ingredients: flour\n\nis that all?\n\nhttps://example.org/a"
+    long = "User: " + "word " * 50_000 + "\nAssistant: " + "line\n" * 20_000 + "end"
+    rows = spark.createDataFrame([(1, text), (2, plain), (3, long)], "conv_id long, text string")
+    got = [[(t.role, t.text) for t in r.turns] for r in transcripts.format_transcripts(rows, model).collect()]
+    assert "\n".join(t for _, t in got[0]) == f"how do I bake?\n{answer}\nthanks"
+    assert "".join(t for _, t in got[1]).replace("\n", "") == plain.replace("\n", "")
+    # The blank lines of a turn stay; here no state opens a turn but the first.
+    lines, _ = transcripts.observe("User: a\n\n  \n  b\nc")
+    assert [line.whole for line in lines] == ["User: a", "\n  \n  b", "c"] and lines[0].body == "a"
+    assert sum(len(t.split()) for _, t in got[2]) == 70_001
+    assert transcripts.format_transcripts(rows.limit(0), model).collect() == []
+
+
+def test_viterbi_finds_the_best_of_all_paths():
+    rng = np.random.default_rng(3)
+    for _ in range(20):
+        first, moves, chances = rng.normal(size=3), rng.normal(size=(3, 3)), rng.normal(size=(5, 3))
+        score = lambda path: first[path[0]] + sum(moves[a, b] for a, b in zip(path, path[1:])) + sum(
+            line[s] for line, s in zip(chances, path))
+        assert transcripts.viterbi(first, moves, chances) == list(max(itertools.product(range(3), repeat=5), key=score))
+
+
+def test_pseudonyms_read_columns_as_spark_does(spark):
+    # made-up card number
+    rows = spark.createDataFrame([("4111 1111 1111 1111", 1), (None, 2), ("", 3)], "TEXT string, _found int")
+    got = [tuple(r) for r in pseudonyms.pseudonymize(rows, "made-up key").collect()]
+    assert got[0][0] != "4111 1111 1111 1111" and got == [(got[0][0], 1, 1), (None, 2, 0), ("", 3, 0)]
+    assert pseudonyms.pseudonymize(rows.limit(0), "made-up key").collect() == []
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymize(rows, "")
+
+
 def test_pipeline_stages_keep_columns(spark, scratch_dir):
     import corpus_pipeline
 
