@@ -42,31 +42,31 @@ def is_object(value: Column | str) -> Column:
     return F.coalesce(F.schema_of_variant(parse_single(value)).startswith("OBJECT"), F.lit(False))
 
 
-def _number_as_written(value: Column, name: str) -> Column:
-    """The text of the last number under ``name``, whose letters may be escaped; '' if there is none."""
-    letters = [c if ord(c) < 128 else f"(?:{c}|\\\\u(?i:{ord(c):04x}))" for c in name]
-    return F.regexp_extract(value, r'(?s).*"' + "".join(letters) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+#: From the last match on, everything up to the next number that is not part of a string, and the number.
+_NEXT_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def quote_numbers(value: Column) -> Column:
+    """JSON text with its numbers as strings, so that a parser keeps their spelling."""
+    return F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"')
 
 
 def decode_records(messages: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Messages to restaurant rows under English names, with a ``valid`` flag.
 
     Invalid messages (not one JSON object) keep their row with all twelve fields NULL.  A rating
-    sent as a number keeps its spelling, such as ``5.70``.
+    sent as a number keeps its spelling, such as ``5.70``.  Fields are read at the top level only.
+
+    Rows pass through a generator, so that filters on the decoded columns are not evaluated by
+    parsing the message again for each of them.
     """
     keep = keep if keep is not None else [c for c in messages.columns if c != value]
-    text = F.from_json(_c(value), TEXT_FIELDS)
     count = F.from_json(_c(value), COUNT_FIELD).getField(WIRE_NAMES["review_count"])
-    rating = F.try_variant_get(parse_single(value), f'$["{WIRE_NAMES["rating"]}"]', "variant")
-    numeric = F.schema_of_variant(rating).rlike("INT|DECIMAL|DOUBLE|FLOAT")
-    staged = messages.select(*keep, F.col(value).alias("_value"), is_object(value).alias("valid"), text.alias("_p"),
-                             count.alias("_n"), numeric.alias("_numeric"))
-    fields = []
-    for c in RESTAURANT_COLUMNS:
-        v = F.col("_n") if c == "review_count" else F.col("_p").getField(WIRE_NAMES[c])
-        if c == "rating":
-            v = F.when(F.col("_numeric"), _number_as_written(F.col("_value"), WIRE_NAMES[c])).otherwise(v)
-        fields.append(F.when(F.col("valid"), v).alias(c))
+    parsed = F.struct(is_object(value).alias("valid"), F.from_json(quote_numbers(_c(value)), TEXT_FIELDS).alias("_p"),
+                      count.alias("_n"))
+    staged = messages.select(*keep, F.col(value).alias("_value"), F.inline(F.array(parsed)))
+    fields = [F.when(F.col("valid"), F.col("_n") if c == "review_count" else F.col("_p").getField(WIRE_NAMES[c])).alias(c)
+              for c in RESTAURANT_COLUMNS]
     return staged.select(*keep, "valid", *fields, F.col("_value").alias(value))
 
 

@@ -49,6 +49,12 @@ def usable_branch() -> Column:
     return ok
 
 
+def exact_mean(score: Column) -> Column:
+    """The mean of decimal texts as a double: summed as decimals, so that no order changes its last digit."""
+    value = score.try_cast("decimal(20,8)")
+    return (F.sum(value) / F.count(value).cast("decimal(10,0)")).cast("double")
+
+
 def rollup(branches: DataFrame, brand_links: DataFrame) -> DataFrame:
     """Per brand: branch counts, comments in branch order, mean scores and the last price."""
     b = branches.withColumn("usable", usable_branch())
@@ -57,7 +63,7 @@ def rollup(branches: DataFrame, brand_links: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_branches"),
         F.count_if("usable").cast("int").alias("n_used"),
         F.array_join(F.transform(ordered, lambda s: s["comments"]), COMMENT_SEP).alias("_comments"),
-        *[F.avg(F.when(F.col("usable"), decimal_value(c))).alias(c) for c in SCORE_COLUMNS],
+        *[exact_mean(F.when(F.col("usable"), F.col(c))).alias(c) for c in SCORE_COLUMNS],
         F.max_by("price_range", F.when(F.col("usable"), F.col("branch_pos"))).alias("_price"),
     )
     out = brand_links.join(per_brand, "link", "left")

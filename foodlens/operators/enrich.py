@@ -35,9 +35,11 @@ def link_details(placeholders: DataFrame, fetch: DataFrame, pages: DataFrame) ->
     store details and the brand edges read them.
     """
     parsed = brands.parsed_once(pages, "enrich_listings")
-    details = brands.details_of(parsed)
-    edges = brands.edges_of(parsed)
+    return choose_details(placeholders, fetch, brands.details_of(parsed), brands.edges_of(parsed))
 
+
+def choose_details(placeholders: DataFrame, fetch: DataFrame, details: DataFrame, edges: DataFrame) -> DataFrame:
+    """One detail per link, from the ``details`` of stored pages and the ``edges`` of brand pages."""
     fetch = classify_links(fetch)
     stores = fetch.filter(~F.col("is_brand")).select("link")
     store_details = stores.join(details.withColumnRenamed("url", "link"), "link", "left").select(

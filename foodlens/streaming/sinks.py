@@ -40,11 +40,16 @@ class BatchTable:
         """The complete attempt of a batch, if it has one."""
         return self._complete(self._Path(f"{self.root}/batch_id={batch_id:012d}"))
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write a batch's rows unless that batch already has a complete attempt."""
+    def write(self, df: DataFrame, batch_id: int, by: str | None = None) -> None:
+        """Write a batch's rows unless that batch already has a complete attempt.
+
+        ``by`` names a column whose values get folders of their own; a value with very many rows is
+        written by several tasks.
+        """
         if self.batch_path(batch_id) is not None:
             return
-        df.write.parquet(f"{self.root}/batch_id={batch_id:012d}/attempt={uuid.uuid4().hex}")
+        writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+        writer.parquet(f"{self.root}/batch_id={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
     def paths(self) -> list[str]:
         base = self._Path(self.root)
@@ -67,10 +72,10 @@ class BatchTable:
             if schema is None:
                 raise ValueError(f"no complete batch under {self.root}")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
+        reader = self.spark.read.option("basePath", self.root)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        return reader.parquet(*paths).drop("batch_id", "attempt")
 
 
 class RunningTable:
