@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from foodlens.functions import text
-from foodlens.schemas import NO_DATA, SCORE_COLUMNS, SITE_ROOT
+from foodlens.schemas import BRAND_MARKER, NO_DATA, SCORE_COLUMNS, SITE_ROOT
 
 SEARCH_PARSED = (
     "page_id bigint, url string, first_line string, "
@@ -214,6 +214,52 @@ def _shop_parser():
     return run
 
 
+def _review_parser():
+    parse = _dom_builder()
+
+    def run(batches):
+        import pandas as pd
+
+        def first(node, name):
+            return next((d for d in node.descendants() if name in d.classes()), None) if node is not None else None
+
+        def text(node):
+            return node.text() if node is not None else None
+
+        for pdf in batches:
+            pages = []
+            for html in pdf["html"]:
+                found = []
+                for item in parse(html).descendants():
+                    if "review-item" in item.classes():
+                        stars, body = first(item, "ru-stars"), first(item, "rd-des")
+                        span = next((d for d in body.descendants() if d.tag == "span"), None) if body is not None else None
+                        found.append({"reviewer": text(first(item, "ru-name")), "date": text(first(item, "ru-time")),
+                                      "score": stars.attrs.get("data-v") if stars is not None else None, "comment": text(span)})
+                pages.append(found)
+            yield pd.DataFrame({"url": pdf["url"], "reviews": pages})
+
+    return run
+
+
+def store_reviews(pages: DataFrame) -> DataFrame:
+    """(url, pos, reviewer, review_date, score, comment): every review on every distinct store page.
+
+    ``pos`` counts a page's reviews from 0.  A missing part is NULL, and so is a date that the
+    calendar does not have; no review is left out.
+    """
+    stores = pages.where(~F.col("url").contains(BRAND_MARKER)).select("url", "html")
+    parsed = stores.mapInPandas(_review_parser(), (
+        "url string, reviews array<struct<reviewer:string,date:string,score:string,comment:string>>")).dropDuplicates(["url"])
+    rows = parsed.select("url", F.posexplode("reviews").alias("pos", "r"))
+    day = text.strip_outer_space("r.date")
+    iso = F.regexp_replace(day, r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$2-$1")
+    return rows.select(
+        "url", "pos", text.strip_outer_space("r.reviewer").alias("reviewer"),
+        F.when(day.rlike(r"^\d{2}/\d{2}/\d{4}$"), iso.try_cast("date")).alias("review_date"),
+        F.col("r.score").try_cast("double").alias("score"), F.col("r.comment").alias("comment"))
+
+
 def parse_search_pages(pages: DataFrame) -> DataFrame:
     """Search pages (page_id, url, html) reduced to the count line and the result blocks."""
     return pages.select("page_id", "url", "html").mapInPandas(_search_parser(), SEARCH_PARSED)

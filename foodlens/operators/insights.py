@@ -9,6 +9,9 @@ repeated copies before the shuffle.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from foodlens.functions import province, text
@@ -32,6 +35,32 @@ def decimal_value(col: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
+def rating_weights(index: DataFrame) -> list[tuple[str, float | None, int]]:
+    """(term, weight, records): least squares of the rating on the five aspect scores.
+
+    Copies of a record count once, and only records with six decimal numbers do.  Tasks add up exact
+    products of decimals; the driver gets one row of sums and solves six equations.  Of equally good
+    fits it takes the one with the smallest weights.
+    """
+    columns = ["rating", *SCORE_COLUMNS]
+    numbers = [F.when(F.col(c).rlike(DECIMAL_TEXT), F.col(c).try_cast("decimal(15,6)")).alias(c) for c in columns]
+    records = index.select(*RESTAURANT_COLUMNS).distinct().select(*numbers).na.drop("any")
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    sums = records.agg(F.count(F.lit(1)), *(F.sum(c) for c in columns), *(F.sum(F.col(a) * F.col(b)) for a, b in pairs)).first()
+    terms, n = ["intercept", *(c.removeprefix("score_") for c in SCORE_COLUMNS)], sums[0]
+    if not n:
+        return [(term, None, 0) for term in terms]
+    total = dict(zip(columns, map(Fraction, sums[1:])))
+    spread = {}
+    for (a, b), products in zip(pairs, sums[1 + len(columns):]):
+        spread[a, b] = spread[b, a] = float(Fraction(products) - total[a] * total[b] / n)
+    left = np.array([[spread[a, b] for b in SCORE_COLUMNS] for a in SCORE_COLUMNS])
+    weights = np.linalg.lstsq(left, np.array([spread["rating", a] for a in SCORE_COLUMNS]), rcond=1e-12)[0]
+    mean = {c: float(total[c] / n) for c in columns}
+    intercept = mean["rating"] - sum(w * mean[c] for w, c in zip(weights, SCORE_COLUMNS))
+    return [(term, float(weight), n) for term, weight in zip(terms, [intercept, *weights])]
+
+
 def flag(name: Column, words: list[str]) -> Column:
     """1 when the cleaned, lower-cased name contains one of ``words``, else 0 (also for NULL)."""
     return text.contains_any(text.name_for_matching(name), words).cast("int")

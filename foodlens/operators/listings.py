@@ -153,6 +153,24 @@ def plan_fetches(rows: DataFrame) -> DataFrame:
     return per_link.withColumn("action", action)
 
 
+def crawl_frontier(rows: DataFrame, edges: DataFrame, pages: DataFrame) -> DataFrame:
+    """The urls that listings or brand pages need and that no stored page answers with status 200.
+
+    ``listing_rows`` and ``branch_entries`` count who asks for a url; ``http_status`` is that of the
+    page stored for it, NULL when there is none.
+    """
+    plan = plan_fetches(rows).select(
+        F.col("link").alias("url"), (F.col("zero_rows") + F.col("other_rows")).alias("listing_rows"),
+        F.col("action").isin("store", "brand").alias("listed"))
+    branches = edges.where("branch_link IS NOT NULL").groupBy(F.col("branch_link").alias("url")).agg(
+        F.count(F.lit(1)).alias("branch_entries"))
+    needed = plan.join(branches, "url", "full_outer").where("listed OR branch_entries > 0")
+    stored = pages.groupBy("url").agg(F.max(F.col("http_status") == 200).alias("fetched"), F.max("http_status").alias("http_status"))
+    missing = needed.join(stored, "url", "left").where("fetched IS NOT TRUE")
+    return missing.select("url", is_brand(F.col("url")).alias("is_brand"), "http_status",
+                          *(F.coalesce(c, F.lit(0)).alias(c) for c in ("listing_rows", "branch_entries")))
+
+
 def union_listing_sources(csv_rows: DataFrame, index_rows: DataFrame) -> DataFrame:
     """Bag union on the listing columns, matched by name; other columns are dropped."""
     a = csv_rows.select(F.lit("csv").alias("source"), *LISTING_COLUMNS)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foodlens import workspace
 from foodlens.functions import codec
 from foodlens.operators import enrich as ops
+from foodlens.operators import extract
+from foodlens.schemas import RESTAURANT_COLUMNS
 from foodlens.sources import listing_csv, topic, versioned
-from foodlens.sources.tables import open_tables
+from foodlens.sources.tables import Tables, open_tables
 
 
 def enrich_listings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -41,3 +43,22 @@ def export_listings_csv(spark: SparkSession, tables_dir: str, output: str | None
     out = output or workspace.location(spark, "export_listings_csv", "csv")
     path = listing_csv.export_per_file(rows, out)
     return listing_csv.read_exported(spark, path)
+
+
+def crawl_enrich_publish(spark: SparkSession, tables_dir: str, output: str | None = None,
+                         topic_folder: str | None = None) -> DataFrame:
+    """From saved search pages to restaurant messages in a topic, by way of a listing CSV folder.
+
+    Every message carries the id of its run, so the run reads back its own messages only and those
+    of earlier runs stay.  Returns these messages, decoded.
+    """
+    t, run_id = open_tables(spark, tables_dir), workspace.new_run_id()
+    out = output or workspace.location(spark, "crawl_enrich_publish", "output", run_id)
+    folder = listing_csv.write_listings(extract.search_listings(extract.parse_search_pages(t.search_pages)), f"{out}/listings")
+    rows = Tables(spark, t.folder, t.sources, listings=folder).search_rows
+    restaurants, rejects = ops.enrich(rows, t.shop_pages)
+    versioned.write_version(rejects, f"{out}/rejects")
+    messages = topic_folder or workspace.location(spark, "crawl_enrich_publish", "topic", run_id="shared")
+    topic.publish(codec.encode_records(restaurants).withColumn("run_id", F.lit(run_id)), messages)
+    own = spark.read.schema("value string, run_id string").parquet(messages).where(F.col("run_id") == run_id)
+    return codec.decode_records(own, keep=[]).select(*RESTAURANT_COLUMNS)

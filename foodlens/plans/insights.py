@@ -145,6 +145,12 @@ def city_insights_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.city_insights_normalized(index, slugs)
 
 
+def aspect_rating_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each aspect score adds to a restaurant's overall rating."""
+    weights = ops.rating_weights(open_tables(spark, tables_dir).restaurant_index)
+    return spark.createDataFrame(weights, "term string, weight double, records bigint")
+
+
 def mean_aspect_scores_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     index, slugs = _index_and_slugs(spark, tables_dir)
     return ops.mean_aspect_scores_by_city(index, slugs)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foodlens import workspace
 from foodlens.functions import province
-from foodlens.operators import brands, extract
+from foodlens.functions.text import replace_punctuation
+from foodlens.operators import brands, extract, listings, scoring
 from foodlens.schemas import BRAND_MARKER
+from foodlens.plans.comments import scoring_model
 from foodlens.sources import listing_csv, versioned
 from foodlens.sources.tables import open_tables
 
@@ -108,3 +110,31 @@ def concat_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extracted.unionByName(saved, allowMissingColumns=True).select(
         "page_id", "pos", "hit_id", "source_file", "line_no", "name", "rating", "address", "review_count", "link"
     )
+
+
+def pages_to_fetch(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The pages that the next crawl still has to fetch, written as a new version of the crawler's list."""
+    t = open_tables(spark, tables_dir)
+    frontier = listings.crawl_frontier(t.search_rows, brands.branch_edges(t.shop_pages), t.shop_pages)
+    return versioned.replace(frontier, output or workspace.location(spark, "pages_to_fetch", "urls"))
+
+
+def build_review_table(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                       output: str | None = None) -> DataFrame:
+    """Single reviews with reviewer, date, score, text and class, in place of the table's last version."""
+    model = scoring_model(spark, model_path)
+    reviews = extract.store_reviews(open_tables(spark, tables_dir).shop_pages)
+    cleaned = reviews.withColumn("cleaned", F.coalesce(replace_punctuation("comment"), F.lit("")))
+    scored = scoring.classify(cleaned, model, keep=reviews.columns, comment="cleaned")
+    table = scored.withColumn("prediction", F.when(F.col("comment").isNotNull(), F.col("prediction")))
+    return versioned.replace(table, output or workspace.location(spark, "build_review_table", "reviews"))
+
+
+def review_dates_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews and distinct reviewers per province and month; NULL where a review has no valid date."""
+    t = open_tables(spark, tables_dir)
+    reviews = extract.store_reviews(t.shop_pages).select(
+        province.city_or_unknown("url", province.gazetteer_slugs(t.provinces)).alias("city"),
+        F.trunc("review_date", "month").alias("month"), F.when(F.col("reviewer") != "", F.col("reviewer")).alias("reviewer"))
+    return reviews.groupBy("city", "month").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_distinct("reviewer").alias("reviewers"))

@@ -12,16 +12,18 @@ is the combination:
 * counts per time window are summed when read, so a batch costs the same however long the job has
   been running;
 * small tables (totals per province, one row per link) are merged forward from batch to batch;
-* rating changes are derived in offset order from the ratings of all batches.
+* rating changes are written by each batch from the last rating per link; a late message corrects
+  the change after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foodlens import schemas, workspace
 from foodlens.functions import codec, province
 from foodlens.operators import feed as feed_ops
+from foodlens.operators import history
 from foodlens.operators import insights, scoring
 from foodlens.plans import feed as feed_sql
 from foodlens.sources import topic as topics
@@ -82,20 +84,47 @@ def arrivals_per_10s(spark: SparkSession, tables_dir: str, topic: str | None = N
                      "window_start timestamp, count bigint", trigger, max_files_per_trigger)
 
 
+#: How long after its end a window may still change before it is reported as settled.
+LATENESS = "5 minutes"
+WINDOW_STATE = "window_start timestamp, city string, count bigint, latest timestamp, report string"
+
+
+def settle_windows(rows: DataFrame) -> DataFrame:
+    """Add a batch's hourly counts (``report`` = 'new') to those before, and say what to report.
+
+    A window settles when a message arrives ``LATENESS`` after its end.  A count that grows after
+    that is reported as corrected.
+    """
+    lateness = F.expr(f"INTERVAL {LATENESS}")
+    before, now = rows.agg(F.max(F.when(F.col("report") != "new", F.col("latest"))) - lateness, F.max("latest") - lateness).first()
+    ended = lambda moment: F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 hour") <= F.lit(moment).cast("timestamp"), F.lit(False))
+    merged = rows.groupBy("window_start", "city").agg(
+        F.sum("count").cast("bigint").alias("count"), F.max("latest").alias("latest"), F.max(F.col("report") == "new").alias("grown"))
+    report = (F.when(ended(before), F.when(F.col("grown"), "corrected").otherwise("reported"))
+              .when(ended(now), "settled").otherwise("open"))
+    return merged.select("window_start", "city", "count", "latest", report.alias("report")).coalesce(1)
+
+
 def stream_city_counts_per_hour(spark: SparkSession, tables_dir: str, topic: str | None = None,
                                 root: str | None = None, trigger: dict | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Valid messages per province and hour of arrival; late messages still count."""
+    """Valid messages per province and hour of arrival; late messages still count.
+
+    After each batch the ``reports`` table gets the windows that settled and corrections of those
+    that had settled before.
+    """
     job = Job(spark, "stream_city_counts_per_hour", tables_dir, topic, root)
     slugs = province.gazetteer_slugs(open_tables(spark, tables_dir).provinces)
+    windows, reports = RunningTable(job.table("windows"), WINDOW_STATE, settle_windows), job.table("reports")
 
-    def count(batch: DataFrame) -> DataFrame:
-        return _decoded(batch).filter("valid").groupBy(
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        windows.add(_decoded(batch).where("valid").groupBy(
             F.window("arrived_at", "1 hour").start.alias("window_start"), province.city_or_unknown("link", slugs).alias("city"),
-        ).agg(F.count(F.lit(1)).alias("count"))
+        ).agg(F.count(F.lit(1)).alias("count"), F.max("arrived_at").alias("latest"), F.lit("new").alias("report")), batch_id)
+        reports.write(windows.read().where("report IN ('settled', 'corrected')").drop("latest"), batch_id)
 
-    return _windowed(job, count, ["window_start", "city"], "window_start timestamp, city string, count bigint", trigger,
-                     max_files_per_trigger)
+    run_batches(_feed_stream(job, max_files_per_trigger), handle, job.checkpoint(), trigger)
+    return windows.read().select("window_start", "city", "count")
 
 
 def stream_message_quality_per_hour(spark: SparkSession, tables_dir: str, topic: str | None = None,
@@ -275,69 +304,97 @@ def stream_latest_by_link(spark: SparkSession, tables_dir: str, topic: str | Non
     return table.read()
 
 
-#: Offsets per range when a link's ratings are put in order; a range of one link is one group.
-OFFSET_RANGE = 100_000
+RATINGS = "link string, msg_offset bigint, rating string, bucket int"
+RATING_EVENTS = "msg_offset bigint, link string, old_rating string, new_rating string, batch bigint"
+#: Folders by a hash of the link that ratings are kept in.
+LINK_BUCKETS = 32
 
 
-def rating_changes(ratings: DataFrame, offset_range: int = OFFSET_RANGE) -> DataFrame:
-    """(msg_offset, link, old_rating, new_rating) where a link's rating differs from the one before.
+def rating_events(fresh: DataFrame, known: DataFrame, offset_range: int = history.OFFSET_RANGE) -> DataFrame:
+    """Events that ``fresh`` ratings cause, given what was ``known`` of their links around them.
 
-    Ratings are compared within ranges of offsets, and each range starts from the last rating of
-    the link's range before it, so a link with very many messages is spread over many groups.
+    That is one for each fresh rating that differs from the one before, and one for each known rating
+    that now follows a fresh one; of the latter, ``old_rating`` may equal ``new_rating``, which takes
+    an earlier event back.
     """
-    ranged = ratings.withColumn("range", F.floor(F.col("msg_offset") / offset_range))
-    last = ranged.groupBy("link", "range").agg(F.max_by("rating", "msg_offset").alias("last"))
-    before = last.select("link", "range", F.lag("last").over(Window.partitionBy("link").orderBy("range")).alias("before"))
-    own = F.lag("rating").over(Window.partitionBy("link", "range").orderBy("msg_offset"))
-    compared = ranged.withColumn("own", own).join(before, ["link", "range"])
-    return compared.select("msg_offset", "link", F.coalesce("own", "before").alias("old_rating"),
-                           F.col("rating").alias("new_rating")).where("old_rating <> new_rating")
+    both = fresh.withColumn("fresh", F.lit(True)).unionByName(known.withColumn("fresh", F.lit(False)))
+    compared = history.with_previous(both, F.struct("rating", "fresh"), "previous", offset_range)
+    events = compared.where("previous IS NOT NULL").where(
+        "(fresh AND previous.rating <> rating) OR (NOT fresh AND previous.fresh)")
+    return events.select("msg_offset", "link", F.col("previous.rating").alias("old_rating"), F.col("rating").alias("new_rating"))
 
 
 def stream_rating_changes(spark: SparkSession, tables_dir: str, topic: str | None = None, root: str | None = None,
                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """An event whenever a link's rating differs from its previous message's rating, in offset order.
 
-    Batches append the ratings they bring; events are derived from all of them, so a message that
-    arrives late takes its place in the order and no event depends on how the topic was cut.
+    The last rating of every link is state, and each batch writes its events.  Only where a message
+    is older than its link's last one are the link's earlier ratings looked up, and the event after it
+    is written anew; the latest event of an offset counts.
     """
     job = Job(spark, "stream_rating_changes", tables_dir, topic, root)
-    ratings = job.table("ratings")
+    ratings, events = job.table("ratings"), job.table("events")
+    newest = lambda rows: rows.groupBy("link").agg(F.max("msg_offset").alias("msg_offset"), F.max_by("rating", "msg_offset").alias("rating"))
+    last = RunningTable(job.table("last"), "link string, msg_offset bigint, rating string", newest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rated = _decoded(batch).filter("valid AND link IS NOT NULL AND rating IS NOT NULL")
-        ratings.write(rated.select("link", "msg_offset", "rating"), batch_id)
+        rated = _decoded(batch).where("valid AND link IS NOT NULL AND rating IS NOT NULL").select("link", "msg_offset", "rating")
+        bucket = F.pmod(F.xxhash64("link"), F.lit(LINK_BUCKETS)).cast("int")
+        ratings.write(rated.withColumn("bucket", bucket), batch_id, by="bucket")
+        fresh = spark.read.schema(RATINGS).parquet(ratings.batch_path(batch_id))
+        if events.batch_path(batch_id) is None:
+            first = fresh.groupBy("link", "bucket").agg(F.min("msg_offset").alias("first"))
+            state = last.read().join(first, "link")
+            late = workspace.materialize(state.where("first < msg_offset").select("link", "bucket"), "stream_rating_changes", "late")
+            buckets = [row[0] for row in late.select("bucket").distinct().collect()]
+            earlier = ratings.read(RATINGS, before=batch_id).where(F.col("bucket").isin(buckets))
+            known = state.where("first > msg_offset").select("link", "msg_offset", "rating").unionByName(
+                earlier.join(late, ["link", "bucket"], "left_semi").drop("bucket"))
+            events.write(rating_events(fresh.drop("bucket"), known).withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+        last.add(fresh.drop("bucket"), batch_id)
 
     run_batches(_feed_stream(job, max_files_per_trigger), handle, job.checkpoint(), trigger)
-    return rating_changes(ratings.read("link string, msg_offset bigint, rating string"))
+    current = events.read(RATING_EVENTS).groupBy("msg_offset").agg(
+        F.max_by(F.struct("link", "old_rating", "new_rating"), "batch").alias("e"))
+    return current.select("msg_offset", "e.*").where("old_rating <> new_rating")
+
+
+#: Days around a batch's arrivals within which its messages are compared with earlier ones.
+REPLAY_DAYS = 2
 
 
 def stream_dedupe_replays(spark: SparkSession, tables_dir: str, topic: str | None = None, root: str | None = None,
                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each distinct non-empty message once, with its first offset and number of copies.
 
-    Every batch appends the messages that no earlier batch had to the de-duplicated topic, and
-    counts the copies it saw under the message's SHA-256; only these digests are compared.
+    Every batch appends the messages that are new to the de-duplicated topic, and counts the copies it
+    saw under the message's SHA-256 and week of arrival.  Only digests from weeks within
+    ``REPLAY_DAYS`` of the batch's own messages are compared, so a message that returns after a longer
+    time may be appended again; the final table still has it once.
     """
     job = Job(spark, "stream_dedupe_replays", tables_dir, topic, root)
     copies, fresh = job.table("copies"), job.table("deduplicated_topic")
-    counted = "digest string, msg_offset bigint, copies bigint"
+    counted = "digest string, msg_offset bigint, copies bigint, week date"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.filter(F.col("value") != "").groupBy(F.sha2("value", 256).alias("digest")).agg(
+        seen = batch.where("value <> ''").groupBy(F.sha2("value", 256).alias("digest"), F.to_date("arrived_at").alias("day")).agg(
             F.min("msg_offset").alias("msg_offset"), F.count(F.lit(1)).alias("copies"), F.min("value").alias("value"))
         seen = seen.persist()
         try:
-            known = copies.read(counted, before=batch_id).select("digest")
-            fresh.write(seen.join(known, "digest", "left_anti").select("digest", "value"), batch_id)
-            copies.write(seen.drop("value"), batch_id)
+            near = F.array(*(F.trunc(F.date_add("day", days), "week") for days in (-REPLAY_DAYS, 0, REPLAY_DAYS)))
+            weeks = [row[0] for row in seen.select(F.explode(near)).distinct().collect()]
+            known = copies.read(counted, before=batch_id).where(F.col("week").isin(weeks)).select("digest")
+            first = seen.groupBy("digest").agg(F.min("value").alias("value"))
+            fresh.write(first.join(known, "digest", "left_anti"), batch_id)
+            copies.write(seen.withColumn("week", F.trunc("day", "week")).drop("value", "day"), batch_id, by="week")
         finally:
             seen.unpersist()
 
     run_batches(_feed_stream(job, max_files_per_trigger), handle, job.checkpoint(), trigger)
     totals = copies.read(counted).groupBy("digest").agg(F.min("msg_offset").alias("msg_offset"),
                                                         F.sum("copies").cast("bigint").alias("copies"))
-    return fresh.read("digest string, value string").join(totals, "digest").select("msg_offset", "value", "copies")
+    values = fresh.read("digest string, value string").dropDuplicates(["digest"])
+    return values.join(totals, "digest").select("msg_offset", "value", "copies")
 
 
 # --- reference SQL (final results over the whole topic) ----------------------------------------

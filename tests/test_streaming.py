@@ -78,11 +78,11 @@ def test_mixed_batches_and_a_restart_lose_nothing(spark, scratch_dir, job):
         assert_same(job(spark, FOLDER, topic=topic, root=root, max_files_per_trigger=1), sql, FOLDER)
 
 
-def test_rating_changes_across_offset_ranges(spark):
+def test_rating_events_across_offset_ranges(spark):
     rows = [("a", 1, "7.0"), ("a", 2, "7.0"), ("a", 12, "8.0"), ("a", 35, "8.0"), ("a", 36, "7.5"), ("b", 5, "1.0")]
     ratings = spark.createDataFrame(rows, "link string, msg_offset long, rating string")
     for size in (1, 10, 1000):
-        got = sorted(tuple(r) for r in jobs.rating_changes(ratings, size).collect())
+        got = sorted(tuple(r) for r in jobs.rating_events(ratings, ratings.limit(0), size).collect())
         assert got == [(12, "a", "7.0", "8.0"), (36, "a", "8.0", "7.5")]
 
 
