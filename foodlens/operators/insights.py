@@ -216,6 +216,13 @@ def price_bounds(price: Column) -> tuple[Column, Column]:
     return amount(1), amount(2)
 
 
+def amounts(price: Column) -> tuple[Column, Column]:
+    """The smallest and the largest amount of any price text; amounts beyond a bigint don't count."""
+    found = F.transform(F.regexp_extract_all(price, F.lit("([0-9][0-9.]*)đ"), F.lit(1)),
+                        lambda a: F.translate(a, ".", "").try_cast("bigint"))
+    return F.array_min(found), F.array_max(found)
+
+
 def price_range_by_city(index: DataFrame, slugs: list[str]) -> DataFrame:
     """Per province: restaurants with a parsed price range, and their low and high prices.
 
