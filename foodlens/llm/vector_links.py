@@ -24,6 +24,8 @@ from foodlens.workspace import materialize
 DIRECTIONS = 4
 BLOCK_VECTORS = 2048
 FANOUT = 16
+#: Blocks on each side of the square of pairs that one task compares.
+SQUARE = 8
 #: Rows of one side compared at a time within a task.
 STRIP = 256
 
@@ -207,31 +209,38 @@ def _compare(blocks: DataFrame, pairs: DataFrame, cosine: float) -> DataFrame:
     """(rep, weight, other): links of each vector within a pair of blocks.
 
     ``weight`` is the number of rows linked, ``other`` a linked vector; together the (rep, other)
-    rows of a pair connect whatever its links connect.
+    rows of a pair connect whatever its links connect.  The pairs of ``SQUARE`` by ``SQUARE`` blocks
+    are compared by one task, so a block is sent once per square and not once per pair.
     """
     id_type = blocks.schema["reps"].dataType.elementType.simpleString()
-    side = lambda name: blocks.select(F.col("block").alias(name), *(F.col(c).alias(f"{c}_{name}")
-                                                                  for c in ("reps", "copies", "codes")))
-    held = (pairs.repartition("x", "y").join(side("x"), "x").join(side("y"), "y")
-            .select("x", "y", *(f"{c}_{n}" for n in "xy" for c in ("reps", "copies", "codes"))))
+    square = [F.floor(F.col(side) / SQUARE).alias(f"square_{side}") for side in "xy"]
+    placed = pairs.select(*square, "x", "y")
+    partners = placed.groupBy("square_x", "square_y", F.col("x").alias("block")).agg(F.collect_list("y").alias("partners"))
+    others = placed.select("square_x", "square_y", F.col("y").alias("block")).distinct()
+    sent = others.join(partners, ["square_x", "square_y", "block"], "full_outer").join(
+        blocks.select("block", "reps", "copies", "codes"), "block")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
         for batch in batches:
-            for row in range(batch.num_rows):
-                x, y, reps_x, copies_x, codes_x, reps_y, copies_y, codes_y = (c[row] for c in batch.columns)
-                left, right = (_block_units(c, r) for c, r in ((codes_x, reps_x), (codes_y, reps_y)))
+            for block, partners, reps, copies, codes in zip(*(batch[name] for name in ("block", "partners", "reps", "copies", "codes"))):
+                held[block.as_py()] = (partners.as_py() or [], reps.as_py(), copies.values.to_numpy().astype(float),
+                                       _block_units(codes, reps))
+        for x, (partners, reps_x, copies_x, left) in held.items():
+            for y in partners:
+                _, reps_y, copies_y, right = held[y]
                 near = np.empty((len(left), len(right)), dtype=bool)
                 for at in range(0, len(left), STRIP):
                     near[at:at + STRIP] = left[at:at + STRIP] @ right.T >= cosine
-                same = x.as_py() == y.as_py()
+                same = x == y
                 if same:
                     np.fill_diagonal(near, False)
                 if not near.any():
                     continue
-                weights = [near @ copies_y.values.to_numpy().astype(float)]
+                weights = [near @ copies_y]
                 if not same:
-                    weights.append(near.T @ copies_x.values.to_numpy().astype(float))
-                names = reps_x.as_py() if same else reps_x.as_py() + reps_y.as_py()
+                    weights.append(near.T @ copies_x)
+                names = reps_x if same else reps_x + reps_y
                 weight = np.concatenate(weights).astype(np.int64)
                 other = _spanning(near, same)
                 own = np.flatnonzero(weight)
@@ -239,7 +248,7 @@ def _compare(blocks: DataFrame, pairs: DataFrame, cosine: float) -> DataFrame:
                     [pa.array([names[i] for i in own]), pa.array(weight[own]),
                      pa.array([names[other[i]] for i in own])], ["rep", "weight", "other"])
 
-    return held.mapInArrow(links, f"rep {id_type}, weight bigint, other {id_type}")
+    return sent.groupBy("square_x", "square_y").applyInArrow(links, f"rep {id_type}, weight bigint, other {id_type}")
 
 
 def _block_units(codes: pa.Scalar, reps: pa.Scalar) -> np.ndarray:
