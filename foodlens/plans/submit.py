@@ -28,10 +28,11 @@ from foodlens.plans import comments, enrich, feed, insights, pages
 from foodlens.sources import documents
 from foodlens.sources.index import Store
 from foodlens.sources.tables import Tables
+from foodlens.streaming import broker, enrichment, reviews
 from foodlens.streaming import jobs as streams
 
 
-SCORING = ("score_comments", "ingest_and_score_feed")
+SCORING = ("score_comments", "ingest_and_score_feed", "build_review_table", "stream_score_new_reviews")
 
 
 def _jobs():
@@ -56,6 +57,14 @@ def _jobs():
         "load_documents": lambda s, t, a: documents.load_documents(s, a.lines, a.output),
         "ingest_and_score_feed": lambda s, t, a: streams.ingest_and_score_feed(
             s, t, model_path=a.model, root=a.output, trigger=_trigger(a)),
+        "build_review_table": lambda s, t, a: pages.build_review_table(s, t, model_path=a.model, output=a.output),
+        "crawl_enrich_publish": lambda s, t, a: enrich.crawl_enrich_publish(
+            s, t, output=a.output, topic_folder=a.output and f"{a.output}/topic"),
+        "backfill_index_from_topic": lambda s, t, a: feed.backfill_index_from_topic(s, t, added=a.output),
+        "enrich_listings_stream": lambda s, t, a: enrichment.enrich_listings_stream(s, t, root=a.output, trigger=_trigger(a)),
+        "stream_score_new_reviews": lambda s, t, a: reviews.stream_score_new_reviews(
+            s, t, model_path=a.model, root=a.output, trigger=_trigger(a)),
+        "ingest_broker_topic": lambda s, t, a: broker.ingest_broker_topic(s, t, root=a.output, trigger=_trigger(a)),
         "arrivals_per_10s": lambda s, t, a: streams.arrivals_per_10s(s, t, root=a.output, trigger=_trigger(a)),
         "stream_city_insights": lambda s, t, a: streams.stream_city_insights(s, t, root=a.output, trigger=_trigger(a)),
         "index_stream_city_insights": lambda s, t, a: streams.index_stream_city_insights(
