@@ -1,16 +1,16 @@
 """Near-duplicate documents: MinHash bands, odd sketches and a final check on full sets.
 
 Every text becomes its set of word shingles.  MinHash values of the set, taken in groups, form
-band keys that bring similar documents together.  The set's smallest hashes are also folded into
-an odd sketch, a small bitmap that keeps the parity of what fell on each bit.  The population
-count of two sketches' XOR estimates how far the sets differ, so false candidates fall away
-before any shingle set is moved.  Links are confirmed on the full sets.
+band keys that bring similar documents together.  Further MinHash samples are folded into an odd
+sketch, a small bitmap that keeps the parity of what fell on each bit (Mitzenmacher, Pagh and
+Pham, "Efficient Estimation for High Similarities using Odd Sketches", 2014).  The population
+count of two sketches' XOR estimates how far the samples differ, so false candidates fall away
+while only sketches move.  Links are confirmed on the full sets of the pairs that remain.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +22,10 @@ from foodlens.llm.text_hash import mix, slices, split_words, window_hashes
 from foodlens.workspace import materialize
 
 BANDS, ROWS = 32, 4
-SKETCH_BITS = 1024
-#: Sets above this size are sketched from their smallest hashes only, about this many.
-SKETCH_SAMPLES = 4096
-#: Standard deviations above the expected XOR count at which a pair is given up.
+SKETCH_BITS = 2048
+#: Bins of the hash function whose smallest value per bin is a sample for the sketch.
+SAMPLE_BINS = 4096
+#: Standard deviations above the expected difference at which a pair is given up.
 MARGIN = 6.0
 #: Members of a shared band key that one task compares with the rest of the key.
 BLOCK = 2000
@@ -50,20 +50,21 @@ def find_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str
     been merged, members of one key that are still apart are compared with each other.  Two sets
     at 80% similarity share no key with a probability of about 5e-8.
     """
-    features = materialize(_features(documents, id_col, text_col, shingle_words), "near_dedup", "features")
+    texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    features = materialize(_features(texts, shingle_words), "near_dedup", "features")
     filled = features.where("n_shingles > 0 and id is not null")
     classes = materialize(filled.groupBy("digest").agg(F.min("id").alias("rep")), "near_dedup", "classes")
     reps = filled.join(classes.select(F.col("rep").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    keyed = materialize(reps.select("id", F.explode("keys").alias("key")), "near_dedup", "keys")
+    reps = materialize(reps.select("id", "keys", "sketch"), "near_dedup", "representatives")
+    sketches, keyed = reps.select("id", "sketch"), reps.select("id", F.explode("keys").alias("key"))
     shared = materialize(keyed.groupBy("key").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n"))
                          .where("n > 1").drop("n"), "near_dedup", "shared_keys")
     members = materialize(keyed.join(shared, "key"), "near_dedup", "members")
-    sets = _candidate_sets(documents, members, id_col, text_col, shingle_words)
 
     led = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = _confirm(_similar_sketches(led, sets, percent), sets, percent, "led")
+    links = _confirm(_similar_sketches(led, sketches, percent), texts, shingle_words, percent, "led")
     merged = materialize(connected_components(links, "a", "b"), "near_dedup", "merged")
-    more = _confirm(_pairs_still_apart(members, merged, sets, percent), sets, percent, "apart")
+    more = _confirm(_pairs_still_apart(members, merged, sketches, percent), texts, shingle_words, percent, "apart")
     if not more.isEmpty():
         merged = materialize(connected_components(links.unionByName(more), "a", "b"), "near_dedup", "merged")
 
@@ -88,22 +89,27 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.uint64)
 
 
-def _features(documents: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    rows = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
+def _features(texts: DataFrame, width: int) -> DataFrame:
+    """(id, n_shingles, digest, keys, sketch) of every row; the digest stands for the whole set."""
+    id_type = texts.schema["id"].dataType.simpleString()
+    sketch = pa.struct([("size", pa.int64()), ("samples", pa.int64()), ("bits", pa.list_(pa.int64()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, keys = [], [], []
+            counts, digests, keys, sketches = [], [], [], []
             for found in shingle_sets(batch.column(1), width):
+                samples, bits = odd_sketch(found)
                 counts.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 keys.append(band_keys(min_hashes(found)) if len(found) else [])
+                sketches.append({"size": len(found), "samples": samples, "bits": bits})
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "digest", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, sketch)],
+                ["id", "n_shingles", "digest", "keys", "sketch"])
 
-    return rows.mapInArrow(describe, f"id {id_type}, n_shingles bigint, digest binary, keys array<bigint>")
+    return texts.mapInArrow(describe, f"id {id_type}, n_shingles bigint, digest binary, keys array<bigint>, "
+                                      "sketch struct<size: bigint, samples: bigint, bits: array<bigint>>")
 
 
 def min_hashes(found: np.ndarray) -> np.ndarray:
@@ -124,73 +130,61 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def odd_sketch(found: np.ndarray) -> tuple[int, int, np.ndarray]:
-    """(halvings, samples, bitmap): flip one bit for each of the set's smallest hashes.
+def odd_sketch(found: np.ndarray) -> tuple[int, np.ndarray]:
+    """(samples, bitmap): the set's MinHash samples, each of which flips one bit.
 
-    The samples are all hashes below a limit, which is halved until about ``SKETCH_SAMPLES``
-    remain.  What two sets share cancels in the XOR of their bitmaps.
+    One hash function deals the set out to ``SAMPLE_BINS`` bins, and the smallest value of every
+    bin that is not empty is a sample (one-permutation MinHash).  Samples that two sets share
+    cancel in the XOR of their bitmaps.
     """
-    halvings = max(0, math.ceil(math.log2(len(found) / SKETCH_SAMPLES)))
-    hashes = mix(found)
-    if halvings:
-        hashes = hashes[hashes >> np.uint64(64 - halvings) == 0]
-    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return halvings, len(hashes), np.packbits(odd.astype(np.uint8)).view(np.int64)
+    hashes = np.sort(mix(found))
+    bins = hashes // np.uint64((1 << 64) // SAMPLE_BINS)
+    samples = hashes[np.append(True, bins[1:] != bins[:-1])] if len(hashes) else hashes
+    odd = np.bincount((samples % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return len(samples), np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _may_be_similar(left: str, right: str, percent: int) -> F.Column:
     """Whether two sketches (structs) allow for a similarity of ``percent``.
 
-    Sets of m and n elements at the threshold differ in at most (m + n) (100 - p) / (100 + p)
-    elements.  The XOR count never exceeds that number, and for large sets it stays close to its
-    expected value, which is smaller.
+    At the threshold, sets of m and n elements have (m + n) / (1 + p) elements in all, of which
+    the share p is common.  Of the bins that these fill, the share p is expected to hold a sample
+    of both sets, and all other samples differ.  No more can differ than the sets' own
+    differences and the elements that are no sample.  The XOR count never exceeds the number of
+    differing samples, and where many fall on the same bits it stays close to its expected value.
+    Sets of many thousands fill the bitmap, so more of their false candidates pass.
     """
-    x, y = F.col(left), F.col(right)
-    differing = (x["samples"] + y["samples"]) * ((100 - percent) / (100 + percent))
-    differing = differing + F.when(x["halvings"] > 0, MARGIN * F.sqrt(differing)).otherwise(0.0)
+    x, y, p = F.col(left), F.col(right), percent / 100
+    union = (x["size"] + y["size"]) / (1 + p)
+    empty = F.exp(-union / SAMPLE_BINS)
+    filled = SAMPLE_BINS * (1 - empty)
+    deviation = 2 * F.sqrt(F.greatest(F.lit(0.0), p * p * SAMPLE_BINS * empty * (1 - (1 + union / SAMPLE_BINS) * empty)
+                                      + p * (1 - p) * filled * (1 - filled / union)))
+    samples = x["samples"] + y["samples"]
+    differing = F.least(union * (1 - p) + x["size"] + y["size"] - samples,
+                        samples - 2 * p * filled + MARGIN * deviation + 1)
     load = differing / SKETCH_BITS
     expected = SKETCH_BITS / 2 * (1 - F.exp(-2 * load))
     spread = SKETCH_BITS / 4 * (1 - F.exp(-4 * load)) - differing * F.exp(-4 * load)
     most = F.least(differing, expected + MARGIN * F.sqrt(F.greatest(spread, F.lit(0.0))) + 1)
     count = sum((F.bit_count(x["bits"][i].bitwiseXOR(y["bits"][i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
     sizes = percent * F.greatest(x["size"], y["size"]) <= 100 * F.least(x["size"], y["size"])
-    return sizes & ((x["halvings"] != y["halvings"]) | (count <= most))
+    return sizes & (count <= most + 1e-6)
 
 
-def _candidate_sets(documents: DataFrame, members: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """(id, sketch, shingles) of every document that shares a band key."""
-    texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.join(members.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    sketch = pa.struct([("halvings", pa.int32()), ("size", pa.int64()), ("samples", pa.int64()), ("bits", pa.list_(pa.int64()))])
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sketches, packed = [], []
-            for found in shingle_sets(batch.column(1), width):
-                halvings, samples, bits = odd_sketch(found) if len(found) else (0, 0, np.zeros(SKETCH_BITS // 64, np.int64))
-                sketches.append({"halvings": halvings, "size": len(found), "samples": samples, "bits": bits})
-                packed.append(found.tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, sketch), pa.array(packed, pa.binary())],
-                                             ["id", "sketch", "shingles"])
-
-    schema = f"id {id_type}, sketch struct<halvings: int, size: bigint, samples: bigint, bits: array<bigint>>, shingles binary"
-    return materialize(texts.mapInArrow(describe, schema), "near_dedup", "sets")
-
-
-def _similar_sketches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+def _similar_sketches(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    side = lambda name: sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     return (pairs.join(side("b"), "b").join(side("a"), "a")
             .where(_may_be_similar("sketch_a", "sketch_b", percent)).select("a", "b"))
 
 
-def _pairs_still_apart(members: DataFrame, merged: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _pairs_still_apart(members: DataFrame, merged: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs with a common key, similar sketches and different components.
 
     Members of a key's most common component need no comparison among themselves, so only the
     others are held against all members, in blocks of ``BLOCK``.
     """
-    known = sets.select("id", "sketch").join(merged.withColumnRenamed("node", "id"), "id", "left").select(
+    known = sketches.join(merged.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "sketch", F.coalesce("component", "id").alias("component"))
     known = materialize(known, "near_dedup", "known")
     sizes = (members.join(known.select("id", "component"), "id")
@@ -212,11 +206,18 @@ def _pairs_still_apart(members: DataFrame, merged: DataFrame, sets: DataFrame, p
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int, step: str) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int, step: str) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough; only texts of ``pairs`` are moved."""
     pairs = materialize(pairs, "near_dedup", f"{step}_pairs")
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near_dedup", f"{step}_ids")
+    texts = texts.join(ids, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
     id_type = pairs.schema["a"].dataType.simpleString()
 
+    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -226,6 +227,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int, step: str) -> Data
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    sets = materialize(texts.mapInArrow(collect_sets, f"id {id_type}, shingles binary"), "near_dedup", f"{step}_sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
     held = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b")
     return materialize(held.mapInArrow(similar, f"a {id_type}, b {id_type}"), "near_dedup", f"{step}_links")
