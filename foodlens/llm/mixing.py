@@ -21,7 +21,7 @@ from foodlens.workspace import materialize
 
 BLOCK_DOCUMENTS = 4096
 _UNDECIDED = 1e-9
-_MOVED = "source string, row long, size long, chance double"
+_MOVED = "source string, row long, draw long, size long, chance double"
 
 
 def word_count(text: str) -> F.Column:
@@ -64,11 +64,13 @@ def mix_sources(documents: DataFrame, weights: DataFrame, id_col: str = "doc_id"
     ``weights`` holds one row (source, weight) per source; a source without one, or with a weight
     that is not positive, is not taken.  NULL is a source of its own.  Returns one row per input
     row: the id, ``size`` (words), ``source_size``, ``target`` and ``taken`` (words taken, repeats
-    counted; always a multiple of the size).  Documents without words are never taken.  Equal
-    input gives equal output; rows that repeat an id are decided one by one.
+    counted; always a multiple of the size).  Documents without words are never taken.  Ids and
+    texts alone settle the draws, so equal rows give equal output in any order and file layout;
+    rows that repeat an id are decided one by one.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                            word_count(text_col).alias("size"), F.monotonically_increasing_id().alias("row"))
+                            word_count(text_col).alias("size"), F.xxhash64(id_col, text_col).alias("draw"),
+                            F.monotonically_increasing_id().alias("row"))
     rows = materialize(rows, "mixing", "sizes")
     totals = rows.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count(F.when(F.col("size") > 0, 1)).alias("documents"))
@@ -108,7 +110,7 @@ def _balanced_sample(rows: DataFrame, targets: DataFrame) -> DataFrame:
     open_rows = _with_plan(sized, plan).where(~long)
     while not plan.isEmpty():
         blocks = F.ceil(F.col("documents") / BLOCK_DOCUMENTS)
-        dealt = open_rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
+        dealt = open_rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("draw"), "blocks"))
         moved = materialize(dealt.groupBy("source", "block").applyInPandas(_move, _MOVED), "mixing", "moved")
         picked = picked.unionByName(_picked(moved))
         undecided = moved.where("chance > 0 and chance < 1")
@@ -120,7 +122,7 @@ def _balanced_sample(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
     return (rows.join(plan, F.col("source").eqNullSafe(F.col("name")))
-            .select("source", "row", "size", "chance", "documents", "source_size"))
+            .select("source", "row", "draw", "size", "chance", "documents", "source_size"))
 
 
 def _picked(moved: DataFrame) -> DataFrame:
@@ -149,10 +151,10 @@ def _fly(block: pd.DataFrame, kept: int) -> pd.DataFrame:
 
     Its ``kept`` smallest documents stay as they are, to balance what is left of all blocks.
     """
-    block = block.sort_values(["size", "row"], ascending=[False, True]).reset_index(drop=True)
+    block = block.sort_values(["size", "draw"], ascending=[False, True]).reset_index(drop=True)
     size, chance = block["size"].to_numpy(float), block["chance"].to_numpy(float).copy()
     chance[:-kept] = flight(size[:-kept], chance[:-kept])
-    return block.assign(chance=chance)[["source", "row", "size", "chance"]]
+    return block.assign(chance=chance)[["source", "row", "draw", "size", "chance"]]
 
 
 def _land(block: pd.DataFrame) -> pd.DataFrame:
@@ -161,7 +163,7 @@ def _land(block: pd.DataFrame) -> pd.DataFrame:
     The larger half goes first.  Its at most two fractions are rounded, and the words this gains
     or loses move the chances of the smaller documents, which are then landed the same way.
     """
-    block = block.sort_values(["size", "row"], ascending=[False, True]).reset_index(drop=True)
+    block = block.sort_values(["size", "draw"], ascending=[False, True]).reset_index(drop=True)
     size, chance = block["size"].to_numpy(float), block["chance"].to_numpy(float).copy()
     wanted, start = chance @ size, 0
     while start < len(size):
@@ -173,7 +175,7 @@ def _land(block: pd.DataFrame) -> pd.DataFrame:
         if end < len(size):
             chance[end:] = np.clip(chance[end:] + (wanted - chance @ size) / size[end:].sum(), 0.0, 1.0)
         start = end
-    return block.assign(chance=chance)[["source", "row", "size", "chance"]]
+    return block.assign(chance=chance)[["source", "row", "draw", "size", "chance"]]
 
 
 def flight(size: np.ndarray, chance: np.ndarray) -> np.ndarray:

@@ -87,6 +87,23 @@ def test_near_copies(documents, rows, width):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (want[i] == i) for i, r in got.items())
 
 
+def test_sketches_let_every_similar_pair_pass(spark):
+    rng, pairs = np.random.default_rng(4), []
+    for n in (1, 4, 9, 45, 200, 900, 4000, 20_000, 90_000):
+        for common in (0.8, 0.5):
+            for extra in (0.0, 0.5, 1.0):
+                both, left = int(np.ceil(common * n)), round(extra * (n - int(np.ceil(common * n))))
+                every = rng.integers(0, 1 << 63, n).astype(np.uint64)
+                sets = every[:both + left], np.append(every[:both], every[both + left:])
+                sides = [(len(s), *near_dedup.odd_sketch(s)) for s in sets]
+                pairs.append((n, common, *[(size, samples, bits.tolist()) for size, samples, bits in sides]))
+    sketch = "struct<size: bigint, samples: bigint, bits: array<bigint>>"
+    table = spark.createDataFrame(pairs, f"n int, common double, x {sketch}, y {sketch}")
+    passed = table.select("n", "common", near_dedup._may_be_similar("x", "y", 80).alias("passed")).collect()
+    assert all(r.passed for r in passed if r.common == 0.8)
+    assert not any(r.passed for r in passed if r.common == 0.5 and 9 <= r.n <= 4000)
+
+
 def test_repeated_passages(documents, rows):
     seen, want = {}, {}
     for i, text, *_ in rows:
@@ -126,6 +143,19 @@ def test_token_shards_round_trip(spark, documents, token_ids, scratch_dir):
     assert len(got) == len(token_ids)
 
 
+def test_token_shards_answer_lookups(spark, documents, token_ids, scratch_dir):
+    path = os.path.join(scratch_dir, "shards")
+    token_shards.write_token_shards(documents, path, default_tokenizer(), shard_tokens=3000)
+    shards, every = token_shards.read_token_shards(spark, path), np.concatenate([token_ids[i] for i in sorted(token_ids)])
+    places = [0, 1, 2999, 3000, 3001, len(every) // 2, len(every) - 1]
+    got = token_shards.tokens_at(shards, [*places, -1, len(every)]).collect()
+    assert {r.place: r.token for r in got} == {p: every[p] for p in places} and len(got) == len(places)
+    tokens = [1, int(every[0]), int(every[5000]), 49_000, 1 << 20]
+    assert {r.token: r.n for r in token_shards.count_tokens(shards, tokens).collect()} == {t: (every == t).sum() for t in tokens}
+    found = sorted((r.token, r.place) for r in token_shards.find_tokens(shards, tokens).collect())
+    assert found == sorted((t, p) for t in tokens for p in np.flatnonzero(every == t).tolist())
+
+
 def test_words_with_marks_and_added_tokens_encode_like_whole_texts():
     from tokenizers import Tokenizer
 
@@ -135,14 +165,16 @@ def test_words_with_marks_and_added_tokens_encode_like_whole_texts():
         assert encoder.encode(text.encode()) == expected, text
 
 
-def test_wavelet_matrix_counts_and_finds():
-    ids = np.random.default_rng(1).integers(0, 90, 3000).astype(np.uint16)
-    matrix = token_shards.WaveletMatrix(len(ids), token_shards.WaveletMatrix.pack(ids, 16))
+@pytest.mark.parametrize("length, largest", [(3000, 90), (1024, 70_000), (511, 2), (512, 1), (1, 300), (0, 1)])
+def test_wavelet_matrix_counts_and_finds(length, largest):
+    ids = np.random.default_rng(1).integers(0, largest, length).astype(np.uint32)
+    matrix = token_shards.WaveletMatrix(len(ids), *token_shards.WaveletMatrix.pack(ids))
     assert (matrix.unpack() == ids).all()
-    assert (matrix.access(np.arange(3000)) == ids).all()
-    for token in (0, 17, 89, 90, 70_000):
-        assert matrix.count(token, 10, 2500) == (ids[10:2500] == token).sum()
-        assert (matrix.find(token, 10, 2500) == np.flatnonzero(ids[10:2500] == token) + 10).all()
+    assert (matrix.access(np.arange(length)) == ids).all()
+    low, high = length // 5, length - length // 7
+    for token in {0, 17, largest - 1, largest, 1 << 20, *ids[:5].tolist()}:
+        assert matrix.count(token, low, high) == (ids[low:high] == token).sum()
+        assert matrix.find(token, low, high).tolist() == (np.flatnonzero(ids[low:high] == token) + low).tolist()
 
 
 def test_packed_pieces_fill_sequences_without_gaps(documents, token_ids):
@@ -196,7 +228,9 @@ def test_sources_reach_their_targets(documents, rows):
         assert abs(sum(r.taken for r in own) - target[source]) <= max(r.size for r in own)
         assert all(r.size == sizes[r.doc_id] and 0 <= r.taken <= 3 * r.size for r in own)
         assert all(r.taken % r.size == 0 for r in own if r.size)
-    assert {r.doc_id: r.taken for r in mixed.collect()} == {i: r.taken for i, r in got.items()}
+    moved = documents.repartition(5, "text")
+    again = mixing.mix_sources(moved, mixing.rotating_weights(moved)).collect()
+    assert {r.doc_id: r.taken for r in again} == {i: r.taken for i, r in got.items()}
 
 
 def test_mix_balances_long_documents_beside_many(spark):
