@@ -22,10 +22,10 @@ from foodlens.llm.text_hash import mix, slices, split_words, window_hashes
 from foodlens.workspace import materialize
 
 BANDS, ROWS = 32, 4
-SKETCH_BITS = 2048
+SKETCH_BITS = 1024
 #: Bins of the hash function whose smallest value per bin is a sample for the sketch.
-SAMPLE_BINS = 4096
-#: Standard deviations above the expected difference at which a pair is given up.
+SAMPLE_BINS = 1 << 16
+#: Standard deviations above the expected XOR count at which a pair is given up.
 MARGIN = 6.0
 #: Members of a shared band key that one task compares with the rest of the key.
 BLOCK = 2000
@@ -144,36 +144,37 @@ def odd_sketch(found: np.ndarray) -> tuple[int, np.ndarray]:
     return len(samples), np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _numbers(sketch: str, name: str) -> list[F.Column]:
+    """A sketch as plain number columns, which a join reads much faster for each pair than a struct."""
+    column = F.col(sketch)
+    return [column["size"].alias(f"{name}_size"), column["samples"].alias(f"{name}_samples"),
+            *(column["bits"][i].alias(f"{name}_{i}") for i in range(SKETCH_BITS // 64))]
+
+
 def _may_be_similar(left: str, right: str, percent: int) -> F.Column:
-    """Whether two sketches (structs) allow for a similarity of ``percent``.
-
-    At the threshold, sets of m and n elements have (m + n) / (1 + p) elements in all, of which
-    the share p is common.  Of the bins that these fill, the share p is expected to hold a sample
-    of both sets, and all other samples differ.  No more can differ than the sets' own
-    differences and the elements that are no sample.  The XOR count never exceeds the number of
-    differing samples, and where many fall on the same bits it stays close to its expected value.
-    Sets of many thousands fill the bitmap, so more of their false candidates pass.
+    """Whether two sketches, each in the columns of ``_numbers``, allow for a similarity of ``percent``.
+
+    Sets of m and n elements at the threshold differ in at most (m + n) (100 - p) / (100 + p)
+    elements.  No more samples than these and the elements that are no sample can differ.  The XOR
+    count never exceeds the number of differing samples, and where many fall on the same bits it
+    stays close to its expected value.  Sets of many thousands fill the bitmap, so more of their
+    false candidates pass.
     """
-    x, y, p = F.col(left), F.col(right), percent / 100
-    union = (x["size"] + y["size"]) / (1 + p)
-    empty = F.exp(-union / SAMPLE_BINS)
-    filled = SAMPLE_BINS * (1 - empty)
-    deviation = 2 * F.sqrt(F.greatest(F.lit(0.0), p * p * SAMPLE_BINS * empty * (1 - (1 + union / SAMPLE_BINS) * empty)
-                                      + p * (1 - p) * filled * (1 - filled / union)))
-    samples = x["samples"] + y["samples"]
-    differing = F.least(union * (1 - p) + x["size"] + y["size"] - samples,
-                        samples - 2 * p * filled + MARGIN * deviation + 1)
+    x, y = F.col(f"{left}_size"), F.col(f"{right}_size")
+    unsampled = x + y - F.col(f"{left}_samples") - F.col(f"{right}_samples")
+    differing = (x + y) * ((100 - percent) / (100 + percent)) + unsampled
     load = differing / SKETCH_BITS
     expected = SKETCH_BITS / 2 * (1 - F.exp(-2 * load))
     spread = SKETCH_BITS / 4 * (1 - F.exp(-4 * load)) - differing * F.exp(-4 * load)
-    most = F.least(differing, expected + MARGIN * F.sqrt(F.greatest(spread, F.lit(0.0))) + 1)
-    count = sum((F.bit_count(x["bits"][i].bitwiseXOR(y["bits"][i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    sizes = percent * F.greatest(x["size"], y["size"]) <= 100 * F.least(x["size"], y["size"])
-    return sizes & (count <= most + 1e-6)
+    count = sum((F.bit_count(F.col(f"{left}_{i}").bitwiseXOR(F.col(f"{right}_{i}"))) for i in range(SKETCH_BITS // 64)),
+                F.lit(0))
+    sizes = (percent * x <= 100 * y) & (percent * y <= 100 * x)
+    return (sizes & (count <= differing + 1e-6)
+            & (count <= expected + MARGIN * F.sqrt(F.greatest(spread, F.lit(0.0))) + 1))
 
 
 def _similar_sketches(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    side = lambda name: sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    side = lambda name: sketches.select(F.col("id").alias(name), *_numbers("sketch", f"sketch_{name}"))
     return (pairs.join(side("b"), "b").join(side("a"), "a")
             .where(_may_be_similar("sketch_a", "sketch_b", percent)).select("a", "b"))
 
@@ -197,10 +198,10 @@ def _pairs_still_apart(members: DataFrame, merged: DataFrame, sketches: DataFram
     inside = materialize(members.select("id", "key").join(split, "key").join(known, "id"), "near_dedup", "split_members")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     every = inside.select("key", block.alias("block"), F.col("id").alias("x"), F.col("component").alias("cx"),
-                          F.col("sketch").alias("sx"))
+                          *_numbers("sketch", "sx"))
     others = inside.where("component <> main").select(
         "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.col("id").alias("y"), F.col("component").alias("cy"), F.col("sketch").alias("sy"))
+        F.col("id").alias("y"), F.col("component").alias("cy"), *_numbers("sketch", "sy"))
     found = others.join(every, ["key", "block"]).where(
         (F.col("cx") != F.col("cy")) & _may_be_similar("sx", "sy", percent))
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()

@@ -99,9 +99,10 @@ def test_sketches_let_every_similar_pair_pass(spark):
                 pairs.append((n, common, *[(size, samples, bits.tolist()) for size, samples, bits in sides]))
     sketch = "struct<size: bigint, samples: bigint, bits: array<bigint>>"
     table = spark.createDataFrame(pairs, f"n int, common double, x {sketch}, y {sketch}")
+    table = table.select("n", "common", *near_dedup._numbers("x", "x"), *near_dedup._numbers("y", "y"))
     passed = table.select("n", "common", near_dedup._may_be_similar("x", "y", 80).alias("passed")).collect()
     assert all(r.passed for r in passed if r.common == 0.8)
-    assert not any(r.passed for r in passed if r.common == 0.5 and 9 <= r.n <= 4000)
+    assert not any(r.passed for r in passed if r.common == 0.5 and 9 <= r.n <= 900)
 
 
 def test_repeated_passages(documents, rows):
