@@ -4,24 +4,27 @@ Pieces are placed from the longest to the shortest, each into the open sequence
 gap that still holds it.  Pieces of one length, and sequences with one gap, are interchangeable,
 so a round places all pieces of a length at once: it looks up the next larger gap, hands the
 pieces out by their rank, updates the gaps and repeats.  The rounds need only the number of
-pieces per length, which is at most ``capacity`` numbers whatever the size of the corpus; ranking
-the pieces and placing them is done by all tasks.
+pieces per length, which is at most ``capacity`` numbers whatever the size of the corpus.  All
+tasks take part in sorting the pieces by length, which ranks them, and in placing them.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from foodlens.llm.rows import unused_name
 from foodlens.llm.tokens import open_tokenizer
 from foodlens.workspace import materialize
 
+#: ``monotonically_increasing_id`` keeps the row's place in its task in this many lower bits.
+TASK_BITS = 33
+
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -65,19 +68,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") ->
 
     A piece whose length is NULL or outside that range gets NULL for both.
     """
-    ranked = materialize(_rank_in_task(pieces, length_col), "packing", "pieces")
-    counts = ranked.groupBy("_task", length_col).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(length_col).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    first = counts.withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    first = materialize(first, "packing", "ranks")
+    ranked, size, place = _sort_by_length(pieces, capacity, length_col)
+    # The rows are sorted, so this has at most one row per length and one more per task.
+    task = F.shiftright(place, TASK_BITS).cast("int")
+    counts = ranked.groupBy(task, size).count().collect()
     sizes = np.zeros(capacity + 1, dtype=np.int64)
-    fits = F.col(length_col).between(1, capacity)
-    for length, n in first.where(fits).groupBy(length_col).agg(F.sum("_n")).collect():
-        sizes[length] = n
-    rounds = best_fit_rounds(sizes, capacity)
-    keyed = ranked.join(first.drop("_n"), ["_task", length_col], "left")
-    numbered = keyed.select(*pieces.columns, (F.col("_first") + F.col("_place")).alias("_rank"))
-    return _place(numbered, rounds, capacity, length_col)
+    in_task = np.zeros(max((t for t, _, _ in counts), default=-1) + 1, dtype=np.int64)
+    for number, length, n in counts:
+        sizes[length] += n
+        in_task[number] += n
+    before_task = np.cumsum(in_task) - in_task
+    longer = sizes[::-1].cumsum()[::-1] - sizes
+    steps = best_fit_rounds(sizes, capacity)
+    located = _locate(steps, before_task, longer)(F.col(size), F.col(place))
+    at = unused_name(ranked, "at")
+    placed = ranked.select(*pieces.columns, located.alias(at))
+    return placed.select(*pieces.columns, f"{at}.sequence_id", f"{at}.offset")
 
 
 def best_fit_rounds(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -122,49 +128,36 @@ def best_fit_rounds(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(steps, dtype=np.int64).reshape(-1, 5)
 
 
-def _rank_in_task(pieces: DataFrame, length_col: str) -> DataFrame:
-    """Number the pieces of each length within every task."""
-    from pyspark.sql.types import IntegerType, LongType, StructType
-
-    schema = StructType([*pieces.schema.fields]).add("_task", IntegerType()).add("_place", LongType())
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, met = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
-            place = []
-            for length in batch.column(batch.schema.get_field_index(length_col)).to_pylist():
-                place.append(met[length])
-                met[length] += 1
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([task] * batch.num_rows, pa.int32()), pa.array(place, pa.int64())],
-                [*batch.schema.names, "_task", "_place"])
+def _sort_by_length(pieces: DataFrame, capacity: int, length_col: str) -> tuple[DataFrame, str, str]:
+    """Store the pieces from long to short, with the names of two new columns.
 
-    return pieces.mapInArrow(rank, schema)
+    The first is the length, 0 where it is not valid; the second holds the task in its upper bits
+    and the row's place in that task below them.  Pieces of one length may spread over many tasks.
+    """
+    stored = materialize(pieces, "packing", "pieces")
+    size, tie, place = (unused_name(pieces, name) for name in ("size", "tie", "place"))
+    length = F.when(F.col(length_col).between(1, capacity), F.col(length_col)).otherwise(0).cast("int")
+    keyed = stored.select("*", length.alias(size), F.monotonically_increasing_id().alias(tie))
+    ordered = keyed.orderBy(F.desc(size), tie).drop(tie)
+    return materialize(ordered.select("*", F.monotonically_increasing_id().alias(place)), "packing", "sorted"), size, place
 
 
-def _place(numbered: DataFrame, rounds: np.ndarray, capacity: int, length_col: str) -> DataFrame:
-    """Look up every piece's step by its length and rank."""
-    order = np.lexsort((rounds[:, 1], rounds[:, 0]))
-    length, rank, sequence, offset, each = rounds[order].T
-    begins = np.searchsorted(length, np.arange(capacity + 2))
-    first_ranks = [rank[a:b] for a, b in zip(begins[:-1], begins[1:])]
+def _locate(steps: np.ndarray, before_task: np.ndarray, longer: np.ndarray) -> Callable[..., Column]:
+    """A function that looks up every piece's step by its length and its rank among equal lengths."""
+    length, rank, sequence, offset, each = steps[np.lexsort((steps[:, 1], steps[:, 0]))].T
+    begins = np.searchsorted(length, np.arange(len(longer) + 1))
 
     @F.arrow_udf("struct<sequence_id: bigint, offset: bigint>")
-    def locate(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
-        own, at = (c.fill_null(0).to_numpy(zero_copy_only=False) for c in (lengths, ranks))
-        valid = (own >= 1) & (own <= capacity)
-        step = np.zeros(len(own), dtype=np.int64)
-        for size in np.unique(own[valid]):
+    def locate(sizes: pa.Array, places: pa.Array) -> pa.Array:
+        own, at = (c.to_numpy(zero_copy_only=False) for c in (sizes, places))
+        ranks = before_task[at >> TASK_BITS] + (at & (1 << TASK_BITS) - 1) - longer[own]
+        found = np.zeros((2, len(own)), dtype=np.int64)
+        for size in np.unique(own[own > 0]):
             here = own == size
-            step[here] = begins[size] + np.searchsorted(first_ranks[size], at[here], "right") - 1
-        if not len(length):
-            step_rows = [np.zeros(len(own), np.int64)] * 2
-        else:
-            local = at - rank[step]
-            step_rows = [sequence[step] + local // each[step], offset[step] + local % each[step] * own]
-        return pa.StructArray.from_arrays([pa.array(v, pa.int64(), mask=~valid) for v in step_rows],
-                                          ["sequence_id", "offset"])
-
-    columns = [c for c in numbered.columns if c != "_rank"]
-    placed = numbered.select(*columns, locate(F.col(length_col).cast("bigint"), F.col("_rank")).alias("_at"))
-    return placed.select(*columns, "_at.sequence_id", "_at.offset")
+            first, last = begins[size], begins[size + 1]
+            step = first + np.searchsorted(rank[first:last], ranks[here], "right") - 1
+            local = ranks[here] - rank[step]
+            found[:, here] = sequence[step] + local // each[step], offset[step] + local % each[step] * size
+        return pa.StructArray.from_arrays([pa.array(v, mask=own == 0) for v in found], ["sequence_id", "offset"])
+
+    return locate

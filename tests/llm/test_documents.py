@@ -191,6 +191,20 @@ def test_packed_pieces_fill_sequences_without_gaps(documents, token_ids):
     assert max(ends.values()) <= 512 and len(ends) <= 1.1 * sum(pieces.values()) / 512 + 1
 
 
+def test_pieces_of_one_length_spread_over_tasks(spark):
+    lengths = [7] * 3000 + [3] * 900 + [10, 1, 1, None, 0, 11, -2]
+    random.Random(1).shuffle(lengths)
+    pieces = spark.createDataFrame([(n, "x", i) for i, n in enumerate(lengths)], "length int, size string, place int")
+    got = packing.pack_pieces(pieces, 10).collect()
+    assert sorted((r.place, r.length, r.size) for r in got) == [(i, n, "x") for i, n in enumerate(lengths)]
+    ends = {}
+    for r in sorted((r for r in got if r.sequence_id is not None), key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) == 10 and len(ends) == 3001
+    assert all((r.sequence_id is None) == (r.offset is None) == (r.length not in range(1, 11)) for r in got)
+
+
 def test_bulk_rounds_equal_best_fit_decreasing():
     for seed in range(20):
         rng = random.Random(seed)
