@@ -52,7 +52,7 @@ class WaveletMatrix:
             inside = np.bitwise_count(packed.view(np.uint64)).reshape(-1, BLOCK_WORDS).sum(axis=1, dtype=np.int32)
             planes.append(packed.tobytes())
             ranks.append((np.cumsum(inside, dtype=np.int32) - inside).astype("<i4").tobytes())
-            ids = np.concatenate([ids[~plane], ids[plane]])
+            ids = np.concatenate([ids[np.flatnonzero(~plane)], ids[np.flatnonzero(plane)]])
         return planes, ranks
 
     def unpack(self) -> np.ndarray:
@@ -61,8 +61,8 @@ class WaveletMatrix:
         for bit, (packed, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             plane = np.unpackbits(packed.view(np.uint8), count=self.length).astype(bool)
             ordered, ids = ids, np.empty_like(ids)
-            ids[~plane] = ordered[:zeros]
-            ids[plane] = ordered[zeros:] | np.uint32(1 << bit)
+            ids[np.flatnonzero(~plane)] = ordered[:zeros]
+            ids[np.flatnonzero(plane)] = ordered[zeros:] | np.uint32(1 << bit)
         return ids
 
     def _ones_before(self, level: int, places: np.ndarray) -> np.ndarray:
