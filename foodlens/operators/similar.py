@@ -12,7 +12,7 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from foodlens.schemas import SCORE_COLUMNS
@@ -36,7 +36,7 @@ def nearest_by_scores(restaurants: DataFrame, k: int = 5) -> DataFrame:
     scores = F.array(*(F.col(c).try_cast("double") for c in SCORE_COLUMNS))
     rated = materialize(restaurants.where(usable).select("link", "city", scores.alias("scores")), "similar", "rated")
     blocks = materialize(_blocks(rated, k), "similar", "blocks")
-    found = _pairs(blocks).mapInPandas(_nearest(k), "city string, scores array<double>, distance double, link string")
+    found = _pairs(blocks).mapInArrow(_nearest(k), "city string, scores array<double>, distance double, link string")
     order = Window.partitionBy("city", "scores").orderBy("distance", "link")
     near = (found.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k + 1)
             .groupBy("city", "scores").agg(F.sort_array(F.collect_list(F.struct("distance", "link"))).alias("near")))
@@ -69,14 +69,18 @@ def _blocks(rated: DataFrame, k: int) -> DataFrame:
         F.array(*(F.min(F.col("scores")[i]) for i in axes)).alias("low"),
         F.array(*(F.max(F.col("scores")[i]) for i in axes)).alias("high"))
 
-    @F.pandas_udf("double")
-    def reach(scores: pd.Series, counts: pd.Series) -> pd.Series:
-        return pd.Series([_reach(np.stack(s), np.asarray(n), k + 1) for s, n in zip(scores, counts)], dtype="float64")
+    @F.arrow_udf("double")
+    def reach(scores: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.array([_reach(_matrix(s.values), n.values.to_numpy(), k + 1) for s, n in zip(scores, counts)], pa.float64())
 
     blocks = blocks.select("city", "block", "members.scores", "members.links", "low", "high")
     return blocks.withColumn("reach", reach("scores", F.transform("links", F.size)))
 
 
+def _matrix(scores: pa.ListArray) -> np.ndarray:
+    return scores.flatten().to_numpy().reshape(len(scores), -1)
+
+
 def _distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.round(((some[:, None, :] - others[None, :, :]) ** 2).sum(axis=2), DECIMALS)
 
@@ -105,17 +109,24 @@ def _pairs(blocks: DataFrame) -> DataFrame:
 
 
 def _nearest(k: int):
-    """For each vector of a block, the first ``k + 1`` links of the other block by distance and link."""
+    """For each vector of a block, the first ``k + 1`` links of the other block by distance and link.
+
+    A batch holds many blocks, so only one pair of them at a time leaves its Arrow form.
+    """
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in batch.itertuples():
-                distances, rows = _distances(np.stack(pair.scores), np.stack(pair.other_scores)), []
+            for city, own, others, links in zip(*(batch[c] for c in ("city", "scores", "other_scores", "links"))):
+                distances, names = _distances(_matrix(own.values), _matrix(others.values)), links.as_py()
                 last = min(k, distances.shape[1] - 1)
                 limits = np.partition(distances, last, axis=1)[:, last]
-                for scores, own, limit in zip(pair.scores, distances, limits):
-                    found = sorted((own[i], link) for i in np.flatnonzero(own <= limit) for link in pair.links[i])
-                    rows += [(pair.city, scores, distance, link) for distance, link in found[:k + 1]]
-                yield pd.DataFrame(rows, columns=["city", "scores", "distance", "link"])
+                rows = []
+                for place, (away, limit) in enumerate(zip(distances, limits)):
+                    found = sorted((away[i], link) for i in np.flatnonzero(away <= limit) for link in names[i])
+                    rows += [(place, distance, link) for distance, link in found[:k + 1]]
+                places, found, near = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([city.as_py()] * len(rows), pa.string()), own.values.take(pa.array(places)),
+                     pa.array(found, pa.float64()), pa.array(near, pa.string())], ["city", "scores", "distance", "link"])
 
     return compare

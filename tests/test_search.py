@@ -1,6 +1,8 @@
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from foodlens.operators import search, similar
@@ -51,3 +53,20 @@ def test_nearest_equals_comparing_all(spark, monkeypatch, bits):
         want |= {(link, rank, other, city, distance) for rank, (distance, other) in enumerate(others[:5], 1)}
     assert {tuple(r) for r in similar.nearest_by_scores(table).collect()} == want
     assert similar.nearest_by_scores(table.limit(0)).count() == 0
+
+
+def test_memory_does_not_grow_with_the_blocks_of_a_batch():
+    scores, links = [[float(i % 10), 1.0, 2.0, 3.0, 4.0] for i in range(64)], [[f"link{i}"] for i in range(64)]
+
+    def peak(pairs):
+        batch = pa.RecordBatch.from_pydict({"city": ["a"] * pairs, "scores": [scores] * pairs,
+                                            "other_scores": [scores] * pairs, "links": [links] * pairs})
+        tracemalloc.start()
+        found = sum(part.num_rows for part in similar._nearest(5)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found == 64 * 6 * pairs
+        return most
+
+    peak(1)
+    assert peak(40) < 2 * peak(2)
