@@ -1,30 +1,61 @@
 """Page extraction: search result pages, store pages and brand pages.
 
 Each page is parsed once, on the executors, by the standard library's ``html.parser`` inside
-``mapInPandas``.  The parse step only reduces a page to arrays of raw texts; the rules that turn
-them into fields (slicing off tail blocks, placeholders, joining, casting) are native Spark
-expressions.  Parsing runs before any shuffle, so raw HTML never crosses the network: only
-the much smaller extracted rows do.
+``mapInArrow``, a few pages at a time.  The parse step only reduces a page to arrays of raw
+texts; the rules that turn them into fields (slicing off tail blocks, placeholders, joining,
+casting) are native Spark expressions.  Parsing runs before any shuffle, so raw HTML never
+crosses the network: only the much smaller extracted rows do.
 
 The parse functions are closures with no reference to this package, so Python workers need
-only the standard library and pandas.
+only the standard library and PyArrow.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from foodlens.functions import text
 from foodlens.schemas import BRAND_MARKER, NO_DATA, SCORE_COLUMNS, SITE_ROOT
 
-SEARCH_PARSED = (
-    "page_id bigint, url string, first_line string, "
-    "blocks array<struct<status:string,name:string,address:string,stats:string,link:string>>"
-)
-SHOP_PARSED = (
-    "url string, http_status int, rd array<string>, points array<string>, has_price boolean, "
-    "price_spans array<string>, entries array<struct<ok:boolean,href:string>>"
-)
+#: Pages that a task parses or fetches before it hands them on.
+PART = 200
+
+
+def _structs(*names: str) -> pa.DataType:
+    return pa.list_(pa.struct([(name, pa.string()) for name in names]))
+
+
+_TEXTS = pa.list_(pa.string())
+#: Columns of parsed pages, by their Spark and their Arrow types.
+SEARCH_PARSED = {
+    "page_id": ("bigint", pa.int64()), "url": ("string", pa.string()), "first_line": ("string", pa.string()),
+    "blocks": ("array<struct<status:string,name:string,address:string,stats:string,link:string>>",
+               _structs("status", "name", "address", "stats", "link")),
+}
+SHOP_PARSED = {
+    "url": ("string", pa.string()), "http_status": ("int", pa.int32()), "rd": ("array<string>", _TEXTS),
+    "points": ("array<string>", _TEXTS), "has_price": ("boolean", pa.bool_()), "price_spans": ("array<string>", _TEXTS),
+    "entries": ("array<struct<ok:boolean,href:string>>", pa.list_(pa.struct([("ok", pa.bool_()), ("href", pa.string())]))),
+}
+
+
+def _parse_pages(pages: DataFrame, parser, columns: dict[str, tuple[str, pa.DataType]]) -> DataFrame:
+    """Apply ``parser`` to ``PART`` pages at a time, as lists by column name.
+
+    Only these pages and their texts are Python objects, so a task's memory depends neither on its
+    number of pages nor on how many share an Arrow batch.
+    """
+    size, schema = PART, pa.schema([(name, kind) for name, (_, kind) in columns.items()])
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, size):
+                yield pa.RecordBatch.from_pydict(parser(batch.slice(start, size).to_pydict()), schema)
+
+    return pages.mapInArrow(run, ", ".join(f"{name} {kind}" for name, (kind, _) in columns.items()))
 
 
 def _dom_builder():
@@ -129,12 +160,10 @@ def _dom_builder():
 def _search_parser():
     parse = _dom_builder()
 
-    def run(batches):
+    def run(pages):
         import re
         from urllib.parse import urljoin
 
-        import pandas as pd
-
         def squash(s):
             return re.sub(r"\s+", " ", s).strip()
 
@@ -144,34 +173,33 @@ def _search_parser():
                     return d
             return None
 
-        for pdf in batches:
-            lines, blocks = [], []
-            for url, html in zip(pdf["url"], pdf["html"]):
-                root = parse(html)
-                count = first(root, lambda d: "result-status-count" in d.classes())
-                if count is None:
-                    lines.append(None)
-                else:
-                    child = next((c for c in count.children if not isinstance(c, str)), None)
-                    lines.append(squash((child or count).text()))
-                page = []
-                for d in root.descendants():
-                    if d.tag == "div" and d.attrs.get("class") == "row-view-right":
-                        status = first(d, lambda e: "status" in e.classes())
-                        h2 = first(d, lambda e: e.tag == "h2")
-                        addr = first(d, lambda e: "result-address" in e.classes())
-                        stats = first(d, lambda e: "stats" in e.classes())
-                        anchor = first(h2, lambda e: e.tag == "a") if h2 else None
-                        href = anchor.attrs.get("href") if anchor is not None else None
-                        page.append({
-                            "status": squash(status.text()) if status else None,
-                            "name": squash(h2.text()) if h2 else None,
-                            "address": squash(addr.text()) if addr else None,
-                            "stats": squash(stats.text()) if stats else None,
-                            "link": urljoin(url or "", href) if href is not None else None,
-                        })
-                blocks.append(page)
-            yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"], "first_line": lines, "blocks": blocks})
+        lines, blocks = [], []
+        for url, html in zip(pages["url"], pages["html"]):
+            root = parse(html)
+            count = first(root, lambda d: "result-status-count" in d.classes())
+            if count is None:
+                lines.append(None)
+            else:
+                child = next((c for c in count.children if not isinstance(c, str)), None)
+                lines.append(squash((child or count).text()))
+            page = []
+            for d in root.descendants():
+                if d.tag == "div" and d.attrs.get("class") == "row-view-right":
+                    status = first(d, lambda e: "status" in e.classes())
+                    h2 = first(d, lambda e: e.tag == "h2")
+                    addr = first(d, lambda e: "result-address" in e.classes())
+                    stats = first(d, lambda e: "stats" in e.classes())
+                    anchor = first(h2, lambda e: e.tag == "a") if h2 else None
+                    href = anchor.attrs.get("href") if anchor is not None else None
+                    page.append({
+                        "status": squash(status.text()) if status else None,
+                        "name": squash(h2.text()) if h2 else None,
+                        "address": squash(addr.text()) if addr else None,
+                        "stats": squash(stats.text()) if stats else None,
+                        "link": urljoin(url or "", href) if href is not None else None,
+                    })
+            blocks.append(page)
+        return {"page_id": pages["page_id"], "url": pages["url"], "first_line": lines, "blocks": blocks}
 
     return run
 
@@ -179,37 +207,34 @@ def _search_parser():
 def _shop_parser():
     parse = _dom_builder()
 
-    def run(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            out = {k: [] for k in ["rd", "points", "has_price", "price_spans", "entries"]}
-            for html in pdf["html"]:
-                root = parse(html)
-                rd, points, price, entries = [], [], None, []
-                for d in root.descendants():
-                    cls = d.classes()
-                    if "rd-des" in cls:
-                        span = next((e for e in d.descendants() if e.tag == "span"), None)
-                        rd.append(span.text() if span is not None else None)
-                    if d.tag == "div" and "microsite-top-points" in cls:
-                        span = next((e for e in d.descendants() if e.tag == "span"), None)
-                        points.append(span.text() if span is not None else None)
-                    if price is None and d.tag == "span" and d.attrs.get("itemprop") == "priceRange":
-                        price = d
-                    if "ldc-item-h-name" in cls:
-                        markup = html[d.start:d.end] if d.end is not None else html[d.start:]
-                        ok = 'target="_blank"' in markup and "{{Model.Url}}" not in markup
-                        anchor = next((e for e in d.descendants() if e.tag == "a"), None)
-                        entries.append({"ok": ok, "href": anchor.attrs.get("href") if anchor is not None else None})
-                out["rd"].append(rd)
-                out["points"].append(points)
-                out["has_price"].append(price is not None)
-                out["price_spans"].append(
-                    [e.text() for e in price.descendants() if e.tag == "span"] if price is not None else []
-                )
-                out["entries"].append(entries)
-            yield pd.DataFrame({"url": pdf["url"], "http_status": pdf["http_status"], **out})
+    def run(pages):
+        out = {k: [] for k in ["rd", "points", "has_price", "price_spans", "entries"]}
+        for html in pages["html"]:
+            root = parse(html)
+            rd, points, price, entries = [], [], None, []
+            for d in root.descendants():
+                cls = d.classes()
+                if "rd-des" in cls:
+                    span = next((e for e in d.descendants() if e.tag == "span"), None)
+                    rd.append(span.text() if span is not None else None)
+                if d.tag == "div" and "microsite-top-points" in cls:
+                    span = next((e for e in d.descendants() if e.tag == "span"), None)
+                    points.append(span.text() if span is not None else None)
+                if price is None and d.tag == "span" and d.attrs.get("itemprop") == "priceRange":
+                    price = d
+                if "ldc-item-h-name" in cls:
+                    markup = html[d.start:d.end] if d.end is not None else html[d.start:]
+                    ok = 'target="_blank"' in markup and "{{Model.Url}}" not in markup
+                    anchor = next((e for e in d.descendants() if e.tag == "a"), None)
+                    entries.append({"ok": ok, "href": anchor.attrs.get("href") if anchor is not None else None})
+            out["rd"].append(rd)
+            out["points"].append(points)
+            out["has_price"].append(price is not None)
+            out["price_spans"].append(
+                [e.text() for e in price.descendants() if e.tag == "span"] if price is not None else []
+            )
+            out["entries"].append(entries)
+        return {"url": pages["url"], "http_status": pages["http_status"], **out}
 
     return run
 
@@ -262,12 +287,12 @@ def store_reviews(pages: DataFrame) -> DataFrame:
 
 def parse_search_pages(pages: DataFrame) -> DataFrame:
     """Search pages (page_id, url, html) reduced to the count line and the result blocks."""
-    return pages.select("page_id", "url", "html").mapInPandas(_search_parser(), SEARCH_PARSED)
+    return _parse_pages(pages.select("page_id", "url", "html"), _search_parser(), SEARCH_PARSED)
 
 
 def parse_shop_pages(pages: DataFrame) -> DataFrame:
     """Store and brand pages (url, http_status, html) reduced to their raw texts."""
-    return pages.select("url", "http_status", "html").mapInPandas(_shop_parser(), SHOP_PARSED)
+    return _parse_pages(pages.select("url", "http_status", "html"), _shop_parser(), SHOP_PARSED)
 
 
 # --- rules over the parsed texts ---------------------------------------------------------
@@ -330,18 +355,22 @@ def attach_pages(urls: DataFrame, pages: DataFrame | None = None, fetch=None) ->
 
     With stored ``pages`` the URLs are joined to them (missing pages are NULL).  With a
     ``fetch(url) -> (status, html)`` function instead, the distinct URLs are fetched on the
-    executors in Arrow batches.
+    executors, and handed on after every ``PART`` pages.
     """
     distinct = urls.select("url").filter(F.col("url").isNotNull()).distinct()
     if fetch is None:
         stored = pages.select("url", "http_status", "html").dropDuplicates(["url"])
         return distinct.join(stored, "url", "left")
 
+    size = PART
+
     def run(batches):
         import pandas as pd
 
         for pdf in batches:
-            got = [fetch(u) for u in pdf["url"]]
-            yield pd.DataFrame({"url": pdf["url"], "http_status": [g[0] for g in got], "html": [g[1] for g in got]})
+            for start in range(0, len(pdf), size):
+                urls = pdf["url"].iloc[start:start + size]
+                got = [fetch(u) for u in urls]
+                yield pd.DataFrame({"url": urls, "http_status": [g[0] for g in got], "html": [g[1] for g in got]})
 
     return distinct.mapInPandas(run, "url string, http_status int, html string")

@@ -1,6 +1,7 @@
 import os
 import re
 
+import pyarrow as pa
 import pytest
 
 from foodlens.operators import brands, extract
@@ -212,3 +213,12 @@ def test_unknown_marked_sections_do_not_end_a_page():
 
     for odd in ("<![x[ y ]>", "<![>", "<![ a>"):
         assert _dom_builder()(f"<p>a</p>{odd}<p>b</p>").text() == "ab"
+
+
+def test_pages_are_parsed_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(extract, "PART", 3)
+    seen = {"n": ("int", pa.int32())}
+    pages = _shop(spark, [(f"u{i}", 200, STORE) for i in range(10)]).coalesce(1)
+    sizes = extract._parse_pages(pages, lambda part: {"n": [len(part["url"])]}, seen).collect()
+    assert sorted(r.n for r in sizes) == [1, 3, 3, 3]
+    assert len(extract.store_details(extract.parse_shop_pages(pages)).where("score_location = '7.0'").collect()) == 10
