@@ -38,6 +38,11 @@ SHOP_PARSED = {
     "points": ("array<string>", _TEXTS), "has_price": ("boolean", pa.bool_()), "price_spans": ("array<string>", _TEXTS),
     "entries": ("array<struct<ok:boolean,href:string>>", pa.list_(pa.struct([("ok", pa.bool_()), ("href", pa.string())]))),
 }
+REVIEWS_PARSED = {
+    "url": ("string", pa.string()),
+    "reviews": ("array<struct<reviewer:string,date:string,score:string,comment:string>>",
+                _structs("reviewer", "date", "score", "comment")),
+}
 
 
 def _parse_pages(pages: DataFrame, parser, columns: dict[str, tuple[str, pa.DataType]]) -> DataFrame:
@@ -242,27 +247,24 @@ def _shop_parser():
 def _review_parser():
     parse = _dom_builder()
 
-    def run(batches):
-        import pandas as pd
-
+    def run(pages):
         def first(node, name):
             return next((d for d in node.descendants() if name in d.classes()), None) if node is not None else None
 
         def text(node):
             return node.text() if node is not None else None
 
-        for pdf in batches:
-            pages = []
-            for html in pdf["html"]:
-                found = []
-                for item in parse(html).descendants():
-                    if "review-item" in item.classes():
-                        stars, body = first(item, "ru-stars"), first(item, "rd-des")
-                        span = next((d for d in body.descendants() if d.tag == "span"), None) if body is not None else None
-                        found.append({"reviewer": text(first(item, "ru-name")), "date": text(first(item, "ru-time")),
-                                      "score": stars.attrs.get("data-v") if stars is not None else None, "comment": text(span)})
-                pages.append(found)
-            yield pd.DataFrame({"url": pdf["url"], "reviews": pages})
+        reviews = []
+        for html in pages["html"]:
+            found = []
+            for item in parse(html).descendants():
+                if "review-item" in item.classes():
+                    stars, body = first(item, "ru-stars"), first(item, "rd-des")
+                    span = next((d for d in body.descendants() if d.tag == "span"), None) if body is not None else None
+                    found.append({"reviewer": text(first(item, "ru-name")), "date": text(first(item, "ru-time")),
+                                  "score": stars.attrs.get("data-v") if stars is not None else None, "comment": text(span)})
+            reviews.append(found)
+        return {"url": pages["url"], "reviews": reviews}
 
     return run
 
@@ -274,8 +276,7 @@ def store_reviews(pages: DataFrame) -> DataFrame:
     calendar does not have; no review is left out.
     """
     stores = pages.where(~F.col("url").contains(BRAND_MARKER)).select("url", "html")
-    parsed = stores.mapInPandas(_review_parser(), (
-        "url string, reviews array<struct<reviewer:string,date:string,score:string,comment:string>>")).dropDuplicates(["url"])
+    parsed = _parse_pages(stores, _review_parser(), REVIEWS_PARSED).dropDuplicates(["url"])
     rows = parsed.select("url", F.posexplode("reviews").alias("pos", "r"))
     day = text.strip_outer_space("r.date")
     iso = F.regexp_replace(day, r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$2-$1")

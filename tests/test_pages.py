@@ -222,3 +222,10 @@ def test_pages_are_parsed_in_small_parts(spark, monkeypatch):
     sizes = extract._parse_pages(pages, lambda part: {"n": [len(part["url"])]}, seen).collect()
     assert sorted(r.n for r in sizes) == [1, 3, 3, 3]
     assert len(extract.store_details(extract.parse_shop_pages(pages)).where("score_location = '7.0'").collect()) == 10
+
+
+def test_reviews_of_many_pages_are_read_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(extract, "PART", 2)
+    review = '<div class="review-item"><div class="rd-des"><span>{}</span></div></div>'
+    pages = _shop(spark, [(f"u{i}", 200, review.format(i)) for i in range(7)]).coalesce(1)
+    assert {(r.url, r.comment) for r in extract.store_reviews(pages).collect()} == {(f"u{i}", str(i)) for i in range(7)}
