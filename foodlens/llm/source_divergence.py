@@ -62,8 +62,12 @@ def audit_sources(documents: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def _kept_terms(rows: DataFrame, min_documents: int) -> DataFrame:
-    """(lang, term, n_lang, sources): kept terms with their count in every source that has them."""
+    """(lang, term, n_lang, sources): kept terms with their count in every source that has them.
+
+    Tasks have added up their own counts, so all counts of a term move once, to one place.
+    """
     return (rows.mapInArrow(_count_terms, "lang string, source string, term string, n bigint, docs bigint")
+            .repartition("lang", "term")
             .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
             .groupBy("lang", "term")
             .agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("docs"),
@@ -79,9 +83,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (lang, source), (counts, documents) in held.items():
             size = len(counts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * size, pa.string()), pa.array([source] * size, pa.string()),
+                [pa.repeat(lang, size), pa.repeat(source, size),
                  pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64()),
-                 pa.array([documents[term] for term in counts], pa.int64())], ["lang", "source", "term", "n", "docs"])
+                 pa.array(list(map(documents.__getitem__, counts)), pa.int64())], ["lang", "source", "term", "n", "docs"])
         held.clear()
 
     for batch in batches:
@@ -132,19 +136,33 @@ def _pair_values(kept: DataFrame, used: DataFrame, groups: DataFrame) -> DataFra
     If f(a, b) is the difference for counts a and b, the sum over all terms is V f(0, 0), plus
     f(a, 0) - f(0, 0) for each term of the source, plus f(0, b) - f(0, 0) for each term of the other,
     plus f(a, b) - f(a, 0) - f(0, b) + f(0, 0) for each term of both.  So terms that a source lacks
-    are never listed for it.
+    are never listed for it.  Two sources that share a term meet once, for both directions.
     """
+    none = F.lit(0).cast("bigint")
+    shares = groups.select("lang", "source", "all_source", "v", _share(none, "all_source").alias("p0")).where("v > 0")
     alike = kept.groupBy("lang", "sources").agg(F.count(F.lit(1)).alias("terms"))
-    one = alike.select("lang", "terms", "sources", F.inline("sources"))
-    two = one.select("lang", "terms", "source", F.col("n").alias("a"), F.inline(F.transform(
-        "sources", lambda s: F.struct(s["source"].alias("item"), s["n"].alias("b"))))).where("source <> item")
-    both = two.groupBy("lang", "source", "item", "a", "b").agg(F.sum("terms").alias("terms"))
+    one = (alike.select("lang", "terms", "sources", F.inline("sources")).join(shares, ["lang", "source"])
+           .select("lang", "terms", "sources", "source", _share("n", "all_source").alias("p"), "p0"))
+    later = F.filter("sources", lambda s: s["source"] > F.col("source"))
+    two = one.select("lang", "terms", "source", "p", "p0", F.inline(F.transform(
+        later, lambda s: F.struct(s["source"].alias("item"), s["n"].alias("b")))))
+    others = shares.select("lang", F.col("source").alias("item"), "all_source", "v", F.col("p0").alias("q0"))
+    met = two.join(others, ["lang", "item"]).withColumn("q", _share("b", "all_source"))
+
+    def added(p: str, q: str) -> Column:
+        p, p0, q, q0 = (F.col(c) for c in (p, f"{p}0", q, f"{q}0"))
+        parts = [_difference(x, y).cast("decimal(38,0)") for x, y in ((p, q), (p, q0), (p0, q), (p0, q0))]
+        return F.sum(F.col("terms") * (parts[0] - parts[1] - parts[2] + parts[3]))
+
+    both = met.groupBy("lang", "source", "item").agg(added("p", "q").alias("there"), added("q", "p").alias("back"))
+    both = both.select("lang", F.inline(F.array(
+        F.struct("source", "item", F.col("there").alias("value")),
+        F.struct(F.col("item").alias("source"), F.col("source").alias("item"), F.col("back").alias("value")))))
 
     this = groups.select("lang", "source", "all_source", "v")
     other = groups.select("lang", F.col("source").alias("item"), F.col("all_source").alias("all_item"))
     pairs = materialize(this.join(other, "lang").where("source <> item"), "source_divergence", "pairs")
     counts = used.groupBy("lang", "source", "n").agg(F.count(F.lit(1)).alias("terms"))
-    none = F.lit(0).cast("bigint")
     first = counts.select("lang", "source", F.col("n").alias("a"), none.alias("b"), "terms").join(pairs, ["lang", "source"])
     second = counts.select("lang", F.col("source").alias("item"), none.alias("a"), F.col("n").alias("b"), "terms") \
         .join(pairs, ["lang", "item"])
@@ -154,16 +172,15 @@ def _pair_values(kept: DataFrame, used: DataFrame, groups: DataFrame) -> DataFra
         return _difference(_share(a, "all_source"), _share(b, "all_item")).cast("decimal(38,0)")
 
     a, b = F.col("a"), F.col("b")
-    shares = [
+    sums = [
         (every, f(none, none)),
         (first, f(a, none) - f(none, none)),
         (second, f(none, b) - f(none, none)),
-        (both.join(pairs, ["lang", "source", "item"]), f(a, b) - f(a, none) - f(none, b) + f(none, none)),
     ]
     keys = ["lang", "source", "item"]
-    parts = [cells.groupBy(*keys).agg(F.sum(F.col("terms") * share).alias("value")) for cells, share in shares]
-    total = parts[0]
-    for part in parts[1:]:
+    parts = [cells.groupBy(*keys).agg(F.sum(F.col("terms") * share).alias("value")) for cells, share in sums]
+    total = both
+    for part in parts:
         total = total.unionByName(part)
     total = total.groupBy(*keys).agg(F.sum("value").alias("value"))
     return pairs.select(*keys).join(total, keys, "left").select(*keys, F.coalesce("value", F.lit(0)).cast("bigint").alias("value"))
